@@ -27,7 +27,7 @@ def nearest_in_time(readings: DataFrame, candidates: DataFrame, key: str, time_c
     with no candidate keep null payload and candidate time.
     """
     payload = list(payload)
-    w = Window.partitionBy(key).orderBy(cand_time)
+    w = Window.partitionBy(key).orderBy("__c")
     c = candidates.select(
         key, F.unix_micros(F.col(cand_time)).alias("__c"), F.col(cand_time).alias("__ctime"),
         *payload)

@@ -1,9 +1,10 @@
 """Join helpers.
 
-``bounded_broadcast`` broadcasts a side only after counting it: the side is
-cached, counted, and broadcast when it holds at most ``max_rows`` rows.
-Beyond that it is returned as is, and the planner falls back to a shuffle
-join, where adaptive execution splits skewed partitions.
+No side is broadcast on a guess.  Joins are written as plain equi joins and
+adaptive query execution measures each side after its shuffle stage: a side
+whose materialized size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``
+is broadcast, anything larger stays a shuffled sort-merge join, and skewed
+partitions of that join are split (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -11,18 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 1_000_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it."""
-    cached = df.cache()
-    n = cached.count()
-    return F.broadcast(cached) if n <= max_rows else cached
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner",
-                   small_right: bool = True) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null-safe equality, keeping one copy of each key.
 
     The right side's key columns are renamed first so that frames derived
@@ -31,8 +22,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner",
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    if small_right:
-        renamed = bounded_broadcast(renamed)
     cond = None
     for k in keys:
         term = F.col(k).eqNullSafe(F.col(f"__r_{k}"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import (
     DATE_ORDERS, format_rate, parse_by_order, parse_ordered_date, seconds_between,
 )
-from tidewater.operators.joins import bounded_broadcast, join_null_safe
+from tidewater.operators.joins import join_null_safe
 
 DATE_COLUMNS = ("date", "deploy_date", "recover_date")
 
@@ -92,7 +92,7 @@ def parse_receiver_dates(rx: DataFrame, votes: DataFrame | None = None) -> DataF
     """
     if votes is None:
         votes = vote_datetime_format(rx)
-    orders = bounded_broadcast(file_date_orders(votes))
+    orders = file_date_orders(votes)
     joined = rx.join(orders, "export_path", "left")
     return joined.select(
         *rx.columns,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import shortest_double_text, week_start
-from tidewater.operators.joins import bounded_broadcast
 
 N_CLASSES = 99
 # Mapped region: longitude and latitude bounds, degrees.
@@ -62,7 +61,6 @@ def merged_view(readings: DataFrame, deployments: DataFrame) -> DataFrame:
     """Readings joined with their deployment's attributes."""
     d = deployments.select("m_uid", "project", "location", "recorder_type", "recorder_id",
                            "haul_date_start", "haul_date_end")
-    d = bounded_broadcast(d)
     return readings.join(d, readings["t_uid"] == d["m_uid"], "inner").select(
         "t_uid", "t_date", "lat_dd", "lon_dd", "temp", "project", "location",
         "recorder_type", "recorder_id", "haul_date_start", "haul_date_end")

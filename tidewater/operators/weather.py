@@ -1,7 +1,9 @@
 """Weather stations and hourly air temperature, matched to sensor series.
 
-The station inventory is a small dimension table (hundreds of rows), so it
-is broadcast; the hourly table is a fact table joined by station and month.
+The station inventory is a dimension table; the hourly table is a fact
+table joined by station and month.  Every join here is an equi join, so it
+shuffles on its keys at any size and adaptive execution broadcasts a side
+only once its measured size is small.
 """
 
 from __future__ import annotations
@@ -11,12 +13,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import strip_ws
 from tidewater.functions.geo import haversine_m
-from tidewater.operators.joins import bounded_broadcast
 
 # Shift applied to hourly observation times before matching, seconds.
 WEATHER_SHIFT_SECONDS = 60
-# Upper bound on stations broadcast to every task.
-MAX_STATIONS = 200_000
 
 
 def station_inventory(stations: DataFrame) -> DataFrame:
@@ -42,16 +41,20 @@ def eligible_stations(extents: DataFrame, stations: DataFrame) -> DataFrame:
     """Stations whose hourly record starts strictly before the series' first
     year and ends in or after its last year.
 
-    The station side is bounded and broadcast; the condition is a range
-    predicate, planned as a broadcast nested-loop join streaming the series.
+    A station can only serve series whose first year lies in
+    ``(hly_first_year, hly_last_year]``, so each station is expanded to those
+    years and joined on the series' first year; the last-year test is a
+    filter.  The join is an equi join, never a nested loop over all pairs.
     """
-    st = bounded_broadcast(stations.select(
+    st = stations.where(
+        F.col("hly_first_year").isNotNull() & F.col("hly_last_year").isNotNull()
+        & (F.col("hly_last_year") > F.col("hly_first_year"))
+    ).select(
         "station_id", "hly_first_year", "hly_last_year", F.col("lat").alias("st_lat"),
-        F.col("lon").alias("st_lon")), MAX_STATIONS)
+        F.col("lon").alias("st_lon"),
+        F.explode(F.sequence(F.col("hly_first_year") + 1, F.col("hly_last_year"))).alias("first_year"))
     e = extents.withColumn("first_year", F.year("first_time")).withColumn("last_year", F.year("last_time"))
-    cond = (F.col("hly_first_year").isNotNull() & (F.col("hly_first_year") < F.col("first_year"))
-            & F.col("hly_last_year").isNotNull() & (F.col("hly_last_year") >= F.col("last_year")))
-    return e.join(st, cond, "inner")
+    return e.join(st, "first_year").where(F.col("hly_last_year") >= F.col("last_year"))
 
 
 def nearest_station(candidates: DataFrame, key: str = "t_uid") -> DataFrame:

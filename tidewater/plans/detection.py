@@ -11,16 +11,16 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import detect, weather
 from tidewater.operators.asof import nearest_in_time
-from tidewater.operators.joins import bounded_broadcast, join_null_safe
+from tidewater.operators.joins import join_null_safe
 from tidewater.operators.receivers import DEPLOYMENT_KEY
 from tidewater.operators.spline import smooth_scores as spline_smooth
 from tidewater.plans.receivers import ReceiverChain
+from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
 KEY = "t_uid"
@@ -36,8 +36,8 @@ class DetectionChain:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self.rc.readings.select("export_path", "line_no", KEY, "t_date", "temp") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(self.spark, self.rc.readings.select(
+            "export_path", "line_no", KEY, "t_date", "temp"))
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -68,19 +68,20 @@ class DetectionChain:
 
     @cached_property
     def matched(self) -> DataFrame:
-        series = bounded_broadcast(self.nearest.join(self.extents, KEY).select(
-            KEY, "station_id", "first_time", "last_time"))
+        series = self.nearest.join(self.extents, KEY).select(
+            KEY, "station_id", "first_time", "last_time")
         cands = weather.weather_candidates(self.readings, series, self.hourly, KEY)
-        return nearest_in_time(self.readings, cands, KEY, "t_date", "air_time", ["air_temp"])
+        return materialize(self.spark, nearest_in_time(
+            self.readings, cands, KEY, "t_date", "air_time", ["air_temp"]))
 
     @cached_property
     def features(self) -> DataFrame:
         stepped = detect.step_change(self.matched, KEY)
-        return detect.air_water_anomaly(stepped, KEY)
+        return materialize(self.spark, detect.air_water_anomaly(stepped, KEY))
 
     @cached_property
     def scored(self) -> DataFrame:
-        return detect.score_out_of_water(self.features).persist(StorageLevel.MEMORY_AND_DISK)
+        return detect.score_out_of_water(self.features)
 
     @cached_property
     def smoothed(self) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from tidewater.operators import receivers as rcv
 from tidewater.operators import reports
 from tidewater.operators.sequence import number_within
 from tidewater.operators.store import Store, loaded_keys as stored_keys, skip_loaded_uids
-from tidewater.session import run_dir
+from tidewater.session import materialize, run_dir
 from tidewater.sources.tables import read_table
 
 
@@ -51,17 +50,18 @@ class ReceiverChain:
 
     @cached_property
     def temps(self) -> DataFrame:
-        # Used by the deployment summary, the window count and the cut.
-        return rcv.temperature_readings(self.collapsed).persist(StorageLevel.MEMORY_AND_DISK)
+        # Read by the deployment summary, the window count and the cut:
+        # written once to the shared checkpoint folder, cutting the lineage.
+        return materialize(self.spark, rcv.temperature_readings(self.collapsed))
 
     @cached_property
     def deployments(self) -> DataFrame:
-        return rcv.receiver_deployments(self.temps).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(self.spark, rcv.receiver_deployments(self.temps))
 
     @cached_property
     def windows(self) -> DataFrame:
-        return rcv.buffer_windows(self.deployments, self.temps, self.store_meta) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(self.spark, rcv.buffer_windows(self.deployments, self.temps,
+                                                          self.store_meta))
 
     @cached_property
     def readings(self) -> DataFrame:

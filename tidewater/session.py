@@ -11,22 +11,34 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tidewater") -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE on, no UI)."""
+                  app_name: str = "tidewater", driver_memory: str = "8g") -> SparkSession:
+    """A local session configured the way the jobs expect (UTC, AQE on, no UI).
+
+    Python workers must import this package (the spline fit runs in
+    ``applyInPandas``); its parent folder is added to ``PYTHONPATH`` before
+    the JVM starts.  On a cluster, ship the package with ``--py-files``.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root] + paths)
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.executorEnv.PYTHONPATH", root)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -56,6 +68,17 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where a frame feeds several later steps: it is computed once,
+    its lineage is cut (so plans stay small), and a lost executor costs a
+    re-read of the written files rather than a recomputation.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
