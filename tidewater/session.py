@@ -54,13 +54,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    cluster names one.  Only when nothing is set, as in local tests, a fresh
-    folder is created and registered.
+    cluster names one.  Only a local session with nothing set, as in tests,
+    gets a fresh folder of its own; a cluster session must name a shared one.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext.getCheckpointDir()
     base = conf_dir or ctx_dir
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="tidewater-ckpt-")
         spark.sparkContext.setCheckpointDir(base)
     elif not ctx_dir:
@@ -68,15 +70,17 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def materialize(spark: SparkSession, df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Used where a frame feeds several later steps: it is computed once,
-    its lineage is cut (so plans stay small), and a lost executor costs a
-    re-read of the written files rather than a recomputation.
+    Used where a frame feeds several later steps: it is computed once, its
+    lineage is cut (so plans stay small), later steps read only the columns
+    they need, and a lost executor costs a re-read of the written files
+    rather than a recomputation.
     """
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
+    path = run_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
