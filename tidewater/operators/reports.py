@@ -19,8 +19,9 @@ def weekly_position_mean(readings: DataFrame) -> DataFrame:
         "lat_dd", "lon_dd", week_start(F.col("t_date")).alias("week_start")
     ).agg(F.avg("temp").alias("mean_temp"), F.count(F.lit(1)).alias("n_readings")).select(
         "lat_dd", "lon_dd",
-        F.concat_ws(",", shortest_double_text(F.col("lat_dd")),
-                    shortest_double_text(F.col("lon_dd"))).alias("pos"),
+        # Null when either coordinate is missing: half a position is no position.
+        F.concat(shortest_double_text(F.col("lat_dd")), F.lit(","),
+                 shortest_double_text(F.col("lon_dd"))).alias("pos"),
         "week_start", "mean_temp", "n_readings",
     )
 

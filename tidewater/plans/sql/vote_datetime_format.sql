@@ -1,0 +1,17 @@
+-- Per export file and date column, the field order that reads most values.
+WITH v AS (
+  SELECT export_path, 'date' AS column_name, trim(date, chr(32) || chr(9) || chr(13) || chr(10)) AS value FROM rx_export
+  UNION ALL SELECT export_path, 'deploy_date', trim(deploy_date, chr(32) || chr(9) || chr(13) || chr(10)) FROM rx_export
+  UNION ALL SELECT export_path, 'recover_date', trim(recover_date, chr(32) || chr(9) || chr(13) || chr(10)) FROM rx_export
+), c AS (
+  SELECT export_path, column_name,
+    count(*) FILTER (WHERE try_strptime(value, ['%d/%m/%Y', '%d/%m/%Y %H:%M:%S', '%d/%m/%YT%H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%YT%H:%M']) IS NOT NULL) AS dmy,
+    count(*) FILTER (WHERE try_strptime(value, ['%m/%d/%Y', '%m/%d/%Y %H:%M:%S', '%m/%d/%YT%H:%M:%S', '%m/%d/%Y %H:%M', '%m/%d/%YT%H:%M']) IS NOT NULL) AS mdy,
+    count(*) FILTER (WHERE try_strptime(value, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%dT%H:%M']) IS NOT NULL) AS ymd
+  FROM v GROUP BY export_path, column_name
+), g AS (SELECT *, greatest(dmy, mdy, ymd) AS best FROM c)
+SELECT export_path, column_name,
+  CASE WHEN best = 0 THEN NULL WHEN dmy = best THEN 'dmy' WHEN mdy = best THEN 'mdy' ELSE 'ymd' END AS date_order,
+  CAST(best AS BIGINT) AS matches,
+  best > 0 AND (CAST(dmy = best AS INTEGER) + CAST(mdy = best AS INTEGER) + CAST(ymd = best AS INTEGER)) > 1 AS tied
+FROM g
