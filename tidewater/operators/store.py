@@ -24,6 +24,8 @@ from pyspark.sql.types import (
     DoubleType, IntegerType, StringType, StructField, StructType, TimestampType,
 )
 
+from tidewater.session import materialize
+
 READINGS_SCHEMA = StructType([
     StructField("t_uid", StringType()), StructField("t_date", TimestampType()),
     StructField("lat_dd", DoubleType()), StructField("lon_dd", DoubleType()),
@@ -113,8 +115,8 @@ class Store:
         new_d = conform(deployments, DEPLOYMENTS_SCHEMA).join(
             known_d, F.col("m_uid") == F.col("k"), "left_anti")
         # Materialize both batches before the first write changes the targets.
-        new_r = new_r.checkpoint()
-        new_d = new_d.checkpoint()
+        new_r = materialize(self.spark, new_r, "append-readings")
+        new_d = materialize(self.spark, new_d, "append-deployments")
         self._write_readings(new_r, staged)
         new_d.write.mode("append").parquet(self._path("deployments", staged))
 

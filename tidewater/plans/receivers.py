@@ -24,12 +24,16 @@ from tidewater.sources.tables import read_table
 class ReceiverChain:
     """Lazily built, shared intermediate frames of the receiver load."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, rx: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._rx = rx
 
     @cached_property
     def rx(self) -> DataFrame:
+        """Export rows: the ``rx_export`` table, unless rows were passed in."""
+        if self._rx is not None:
+            return self._rx
         return read_table(self.spark, self.tables_dir, "rx_export")
 
     @cached_property
