@@ -29,15 +29,35 @@ KEY = "t_uid"
 class DetectionChain:
     """Shared frames of the detection jobs, built lazily once per call."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, readings: DataFrame | None = None,
+                 positions: DataFrame | None = None):
+        """Receiver series by default; other series may be passed in.
+
+        ``readings`` has ``export_path`` (the source file), ``line_no``,
+        ``t_uid``, ``t_date`` and ``temp``; ``positions`` has ``t_uid``,
+        ``lat`` and ``lon``, the declared position of each series.
+        """
         self.spark = spark
         self.tables_dir = tables_dir
         self.rc = ReceiverChain(spark, tables_dir)
+        self._readings = readings
+        self._positions = positions
 
     @cached_property
     def readings(self) -> DataFrame:
-        return materialize(self.spark, self.rc.readings.select(
-            "export_path", "line_no", KEY, "t_date", "temp"))
+        src = self._readings if self._readings is not None else self.rc.readings
+        return materialize(self.spark, src.select("export_path", "line_no", KEY, "t_date", "temp"))
+
+    @cached_property
+    def positions(self) -> DataFrame:
+        if self._positions is not None:
+            return self._positions.select(KEY, "lat", "lon")
+        return join_null_safe(
+            self.rc.windows.select(*DEPLOYMENT_KEY, "m_uid"),
+            self.rc.deployments.select(*DEPLOYMENT_KEY, "dep_lat", "dep_long"),
+            list(DEPLOYMENT_KEY),
+        ).select(F.col("m_uid").alias(KEY), F.col("dep_lat").alias("lat"),
+                 F.col("dep_long").alias("lon"))
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -50,13 +70,7 @@ class DetectionChain:
     @cached_property
     def extents(self) -> DataFrame:
         ext = weather.series_extents(self.readings, KEY)
-        pos = join_null_safe(
-            self.rc.windows.select(*DEPLOYMENT_KEY, "m_uid"),
-            self.rc.deployments.select(*DEPLOYMENT_KEY, "dep_lat", "dep_long"),
-            list(DEPLOYMENT_KEY),
-        ).select(F.col("m_uid").alias(KEY), F.col("dep_lat").alias("lat"),
-                 F.col("dep_long").alias("lon"))
-        return ext.join(pos, KEY, "left")
+        return ext.join(self.positions, KEY, "left")
 
     @cached_property
     def eligible(self) -> DataFrame:
