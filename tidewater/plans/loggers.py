@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import manifest as mf
 from tidewater.operators import readers as rd
+from tidewater.functions.dates import to_double
 from tidewater.session import materialize
 from tidewater.sources import files as fl
 from tidewater.sources.tables import read_table
@@ -24,20 +25,25 @@ from tidewater.sources.tables import read_table
 class LoggerChain:
     """Lazily built, shared intermediate frames of the logger loads."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, logger_files: DataFrame | None = None,
+                 store_meta: DataFrame | None = None):
+        """Tables come from ``tables_dir`` unless the dropped files or the
+        stored deployments are passed in (as an incremental load does)."""
         self.spark = spark
         self.tables_dir = tables_dir
+        self._files = logger_files
+        self._stored = store_meta
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
     @cached_property
     def logger_files(self) -> DataFrame:
-        return self.table("logger_files")
+        return self._files if self._files is not None else self.table("logger_files")
 
     @cached_property
     def store_meta(self) -> DataFrame:
-        return self.table("store_meta")
+        return self._stored if self._stored is not None else self.table("store_meta")
 
     @cached_property
     def scanned(self) -> DataFrame:
@@ -237,3 +243,87 @@ def apply_review_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mf.apply_review_windows(c.readings.select("file_id", "line_no", "t_date", "temp"),
                                    c.reviews, c.matches).select(
         "t_uid", "file_id", "line_no", "t_date", "temp", "qaqc_tag")
+
+
+# Native header lines: ``key: value`` (modern) or ``* key=value`` (legacy).
+NATIVE_LINE = r"^\*?\s*([A-Za-z][A-Za-z ]*?)\s*[:=]\s*(.*?)\s*$"
+# Sea-Bird instrument line: model, then serial number.
+SEABIRD_LINE = r"^\*\s*(\S+)\s.*SERIAL NO\.\s*(\d+)"
+
+
+def _native_value(kvs, *keys) -> "F.Column":
+    """First value of the native header whose key is one of ``keys``."""
+    hit = F.filter(kvs, lambda x: x["k"].isin(*keys))
+    return F.get(hit, 0)["v"]
+
+
+def read_native_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logger file's own header: project, recorder type and ID, span, rate,
+    and optional position, depth, notes and QAQC.
+
+    Only the lines before the body are read, without the custom block.  A
+    Minilog device name splits into type (first three dash parts) and ID
+    (fourth); Sea-Bird names model and serial on one line; other formats give
+    a serial number.  Start and end fall back to the file's first and last
+    reading; the rate is the series' recording rate.
+    """
+    c = LoggerChain(spark, tables_dir)
+    p = c.props.where(F.col("format") != "cts")
+    pre = F.filter(F.slice("lines", 1, F.greatest(F.col("hdr_idx") - 1, F.lit(0))),
+                   lambda l: ~l.contains("SCHEADER>") & ~l.rlike("^<[A-Z]+>"))
+    kvs = F.transform(F.filter(pre, lambda l: l.rlike(NATIVE_LINE)), lambda l: F.struct(
+        F.regexp_extract(l, NATIVE_LINE, 1).alias("k"), F.regexp_extract(l, NATIVE_LINE, 2).alias("v")))
+    sb = F.get(F.filter(pre, lambda l: l.rlike(SEABIRD_LINE)), 0)
+    device = _native_value(F.col("kvs"), "Source Device")
+    dev_parts = F.split(device, "-")
+
+    def ts(v):
+        return F.coalesce(F.try_to_timestamp(v, F.lit("yyyy-M-d H:m:s")),
+                          F.try_to_timestamp(v, F.lit("yyyy-M-d,H:m:s")))
+    meta = p.select("file_id", "format", kvs.alias("kvs"), sb.alias("sb")).select(
+        "file_id", "format",
+        _native_value(F.col("kvs"), "Study Description", "Study ID").alias("project"),
+        F.coalesce(F.when(device.isNotNull(), F.array_join(F.slice(dev_parts, 1, 3), "-")),
+                   _native_value(F.col("kvs"), "ID"),
+                   F.regexp_extract("sb", SEABIRD_LINE, 1)).alias("recorder_type"),
+        F.coalesce(F.get(dev_parts, 3), _native_value(F.col("kvs"), "Serial Number"),
+                   F.when(F.col("sb").isNotNull(), F.regexp_extract("sb", SEABIRD_LINE, 2))
+                   ).alias("recorder_id"),
+        ts(_native_value(F.col("kvs"), "Study Start Time", "Start Time")).alias("h_start"),
+        ts(_native_value(F.col("kvs"), "Study Stop Time", "Finish Time")).alias("h_end"),
+        to_double(_native_value(F.col("kvs"), "Latitude")).alias("lat"),
+        to_double(_native_value(F.col("kvs"), "Longitude")).alias("lon"),
+        to_double(_native_value(F.col("kvs"), "Depth")).alias("depth_m"),
+        _native_value(F.col("kvs"), "Notes").alias("notes"),
+        _native_value(F.col("kvs"), "QAQC").alias("qaqc"))
+    ext = rd.series_extent(c.readings).where(F.col("serial").isNull()).drop("serial", "n_readings")
+    rate = rd.sampling_interval(c.readings, c.props).where(F.col("serial").isNull()).drop("serial")
+    out = meta.join(ext, "file_id", "left").join(rate, "file_id", "left")
+    return out.select("file_id", "format", "project", "recorder_type", "recorder_id",
+                      F.coalesce("h_start", "start_time").alias("start_time"),
+                      F.coalesce("h_end", "end_time").alias("end_time"), "recording_rate",
+                      "lat", "lon", "depth_m", "notes", "qaqc")
+
+
+def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column-header line of each file and the 0-based cell of each quantity."""
+    return LoggerChain(spark, tables_dir).props.select(
+        "file_id", "format", "hdr_idx", "sep", "i_date", "i_time", "i_temp", "i_pressure",
+        "i_marker", "i_serial", "i_depth", "i_lat", "i_lon")
+
+
+# Spellings of the degree sign repaired in header lines, with their unit.
+DEGREE_SPELLINGS = r"(\?|\*|deg ?)([CF])\b"
+
+
+def clean_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header lines before each file's body, without the custom block, tabs or
+    doubled commas, with degree-sign spellings repaired."""
+    p = LoggerChain(spark, tables_dir).props
+    lines = p.select("file_id", "has_header", "hdr_idx",
+                     F.posexplode(F.slice("lines", 1, F.col("hdr_idx"))).alias("pos", "line"))
+    in_block = F.col("line").rlike(r"^\s*<")
+    cleaned = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.col("line"), "\t", ""),
+                                                ",,+", ","), DEGREE_SPELLINGS, "°$2")
+    return lines.where(~(F.col("has_header") & in_block)).select(
+        "file_id", (F.col("pos") + 1).cast("long").alias("line_no"), cleaned.alias("line"))

@@ -203,3 +203,26 @@ def weekly_map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = reports.weekly_map_layers(temperature_classes(spark, tables_dir))
     reports.write_map_layers(layers, run_dir(spark, "weekly-map-layers"))
     return layers
+
+
+def append_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the receiver load to the main store, twice; returns main deployments.
+
+    The second append adds nothing: rows whose deployment key is already in
+    a target table are skipped, table by table.
+    """
+    chain = ReceiverChain(spark, tables_dir)
+    store = _store(spark, chain, "append-tables")
+    readings = rcv.readings_table_columns(chain.readings)
+    for _ in range(2):
+        store.append(readings, chain.new_deployment_rows, staged=False)
+    return store.deployments(staged=False)
+
+
+def reset_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the receiver load, then empty staging; returns the (empty) staged readings."""
+    chain = ReceiverChain(spark, tables_dir)
+    store = _store(spark, chain, "reset-staging")
+    load_receivers(chain, store)
+    store.reset_staging()
+    return store.readings(staged=True)

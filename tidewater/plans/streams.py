@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.store import Store
 from tidewater.plans.receivers import ReceiverChain, load_receivers
-from tidewater.session import ensure_utc, run_dir
+from tidewater.session import ensure_utc, materialize, run_dir
 from tidewater.sources.tables import read_table
 from tidewater.streaming import ingest
 
@@ -53,3 +53,44 @@ def receiver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest.run_receiver_stream(spark, stream_table(spark, tables_dir, "rx_export"),
                                f"{base}/landed", f"{base}/checkpoint", rebuild)
     return store.readings(staged=True)
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each newly dropped logger file once through the full folder load.
+
+    Each micro-batch takes the first arrivals of paths not yet stored or
+    loaded, runs the folder load on just those files (project IDs continue
+    after every ID already stored or staged) and appends the result to the
+    staged store.  A replayed batch finds its paths already emitted and
+    loads nothing.  Returns the staged deployment rows.
+    """
+    from tidewater.plans.loggers import LoggerChain
+    from tidewater.plans.pipelines import LoggerLoad, folder_deployments
+
+    base = run_dir(spark, "incremental-ingest")
+    store_meta = read_table(spark, tables_dir, "store_meta")
+    store = Store(spark, f"{base}/store", main_base=store_meta)
+    store.reset_staging()
+    arrivals_dir = f"{base}/arrivals"
+    files_schema = read_table(spark, tables_dir, "logger_files").schema
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = store_meta.unionByName(store.deployments(staged=True))
+        emitted = ingest.read_or_empty(spark, arrivals_dir, ingest.ARRIVAL_SCHEMA)
+        new = ingest.file_arrivals_batch(batch, known, emitted)
+        new = materialize(spark, new, "arrivals-batch")
+        if new.isEmpty():
+            return
+        files = batch.join(new.select("file_id"), "file_id", "left_semi").select(*files_schema.names)
+        chain = LoggerChain(spark, tables_dir, logger_files=files, store_meta=known)
+        load = LoggerLoad(chain, folder_deployments(chain))
+        store.append(load.final_readings, load.deployment_rows, staged=True)
+        new.write.mode("append").parquet(arrivals_dir)
+
+    query = (stream_table(spark, tables_dir, "logger_files").writeStream
+             .foreachBatch(handle)
+             .option("checkpointLocation", f"{base}/checkpoint")
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return store.deployments(staged=True)
