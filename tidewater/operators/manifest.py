@@ -183,7 +183,7 @@ def worksheet_manifest(sheet: DataFrame) -> DataFrame:
         return F.try_to_timestamp(blank_to_null(F.col(c)), F.lit(SHEET_DATE_PATTERN))
 
     typed = numbered.select(
-        F.concat_ws("-", "pid", F.col("n").cast("string")).alias("m_uid"), "pid",
+        F.concat(F.col("pid"), F.lit("-"), F.col("n").cast("string")).alias("m_uid"), "pid",
         *[blank_to_null(F.col(c)).alias(c) for c in ("location", "project", "recorder_type",
                                                       "recorder_id")],
         date("start_date").alias("start_date"), date("end_date").alias("end_date"),

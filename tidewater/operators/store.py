@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -68,21 +69,15 @@ class Store:
     def _path(self, table: str, staged: bool) -> str:
         return f"{self.root.rstrip('/')}/{'staged' if staged else 'main'}/{table}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
     def _read(self, table: str, staged: bool, schema: StructType) -> DataFrame:
         path = self._path(table, staged)
-        if self._exists(path):
-            read_schema = schema
-            if table == "readings":
-                read_schema = StructType(schema.fields + [StructField("year", IntegerType()),
-                                                          StructField("month", IntegerType())])
+        read_schema = schema
+        if table == "readings":
+            read_schema = StructType(schema.fields + [StructField("year", IntegerType()),
+                                                      StructField("month", IntegerType())])
+        try:
             df = conform(self.spark.read.schema(read_schema).parquet(path), schema)
-        else:
+        except AnalysisException:
             df = self.spark.createDataFrame([], schema)
         if table == "deployments" and not staged and self.main_base is not None:
             df = conform(self.main_base, schema).unionByName(df)

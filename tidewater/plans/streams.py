@@ -27,7 +27,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     schema = read_table(spark, tables_dir, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    if ingest.is_folder(spark, path):
+    single_file = all(f.rstrip("/").endswith(f"/{name}.parquet")
+                      for f in spark.read.parquet(path).inputFiles())
+    if not single_file:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
