@@ -51,8 +51,14 @@ class LoggerChain:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Scanned files with their lines, format and header-block bounds."""
-        return fl.classify(fl.with_lines(self.scanned))
+        """Scanned files with their lines, format and header-block bounds, written once.
+
+        Format, header and parsing properties are computed in separate written
+        stages: fused into one, the plan re-derives the file's lines for each
+        property and runs several times slower.  Each stage is a pass over the
+        files with no shuffle.
+        """
+        return materialize(self.spark, fl.classify(fl.with_lines(self.scanned)), "classified-files")
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -269,7 +275,7 @@ def read_native_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     c = LoggerChain(spark, tables_dir)
     p = c.props.where(F.col("format") != "cts")
-    pre = F.filter(F.slice("lines", 1, F.greatest(F.col("hdr_idx") - 1, F.lit(0))),
+    pre = F.filter(F.slice("head", 1, F.greatest(F.col("hdr_idx") - 1, F.lit(0))),
                    lambda l: ~l.contains("SCHEADER>") & ~l.rlike("^<[A-Z]+>"))
     kvs = F.transform(F.filter(pre, lambda l: l.rlike(NATIVE_LINE)), lambda l: F.struct(
         F.regexp_extract(l, NATIVE_LINE, 1).alias("k"), F.regexp_extract(l, NATIVE_LINE, 2).alias("v")))
@@ -321,7 +327,7 @@ def clean_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     doubled commas, with degree-sign spellings repaired."""
     p = LoggerChain(spark, tables_dir).props
     lines = p.select("file_id", "has_header", "hdr_idx",
-                     F.posexplode(F.slice("lines", 1, F.col("hdr_idx"))).alias("pos", "line"))
+                     F.posexplode(F.slice("head", 1, F.col("hdr_idx"))).alias("pos", "line"))
     in_block = F.col("line").rlike(r"^\s*<")
     cleaned = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.col("line"), "\t", ""),
                                                 ",,+", ","), DEGREE_SPELLINGS, "°$2")

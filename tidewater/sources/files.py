@@ -21,6 +21,9 @@ SKIPPED_PATH_PARTS = ("ReceiverPlots", "Thumbs")
 # Lines examined to decide a file's format, and to find its header block.
 CLASSIFY_LINES = 80
 HEADER_LINES = 50
+# Leading lines kept apart from the full line array: every file-level
+# property is read from them, so the whole text is split only once.
+HEAD_LINES = 100
 
 BLOCK_START = "<SCHEADER>"
 BLOCK_END = "</SCHEADER>"
@@ -80,8 +83,13 @@ def _block_bounds(head: Column):
 
 
 def with_lines(scanned: DataFrame) -> DataFrame:
-    """Add ``lines``, the array of the file's lines."""
-    return scanned.withColumn("lines", split_lines(F.col("text")))
+    """Add ``lines``, the array of the file's lines, and ``head``, its first lines.
+
+    ``head`` comes from a split bounded to ``HEAD_LINES`` pieces, so the many
+    file-level tests never re-split the whole text.
+    """
+    head = F.slice(F.split(F.col("text"), "\r?\n", HEAD_LINES + 1), 1, HEAD_LINES)
+    return scanned.withColumn("lines", split_lines(F.col("text"))).withColumn("head", head)
 
 
 def classify(lines_df: DataFrame) -> DataFrame:
@@ -92,7 +100,7 @@ def classify(lines_df: DataFrame) -> DataFrame:
     with none matching a file is generic when its first remaining line names
     a date and a temperature column, else unknown.
     """
-    head = F.slice(F.col("lines"), 1, CLASSIFY_LINES)
+    head = F.slice(F.col("head"), 1, CLASSIFY_LINES)
     b_start, b_end = _block_bounds(head)
     has_header = (b_start > 0) & (b_end > 0)
     rest = F.when(has_header, F.filter(head, lambda l, i: ((i + 1) < b_start) | ((i + 1) > b_end))) \
@@ -142,7 +150,7 @@ def header_manifest(classified: DataFrame) -> DataFrame:
     Only the first 50 lines are searched for the block.  List tags split on
     commas (an absent tag gives an empty list); scalar tags are never split.
     """
-    head = F.slice(F.col("lines"), 1, HEADER_LINES)
+    head = F.slice(F.col("head"), 1, HEADER_LINES)
     b_start, b_end = _block_bounds(head)
     found = (b_start > 0) & (b_end > 0)
     block = F.array_join(F.slice(head, b_start, b_end - b_start + 1), "\n")
