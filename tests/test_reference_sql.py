@@ -8,6 +8,7 @@ import pytest
 
 from tidewater.plans import detection, loggers, receivers
 from tidewater.plans import receivers_sql as rs
+from tidewater.plans import worksheet_sql as ws
 
 from conftest import assert_same_rows, duck, tables_dir
 
@@ -34,6 +35,12 @@ CASES = {
     "receiver_readings": (receivers.receiver_readings, rs.RECEIVER_READINGS_SQL),
     "weekly_position_mean": (receivers.weekly_position_mean, rs.WEEKLY_POSITION_MEAN_SQL),
     "temperature_classes": (receivers.temperature_classes, rs.TEMPERATURE_CLASSES_SQL),
+    "eligible_stations": (detection.eligible_stations, rs.ELIGIBLE_STATIONS_SQL),
+    "nearest_station": (detection.nearest_station, rs.NEAREST_STATION_SQL),
+    "step_change": (detection.step_change, rs.STEP_CHANGE_SQL),
+    "read_worksheet_manifest": (loggers.read_worksheet_manifest, ws.READ_WORKSHEET_MANIFEST_SQL),
+    "match_raw_files": (loggers.match_raw_files, ws.MATCH_RAW_FILES_SQL),
+    "resolve_review_windows": (loggers.resolve_review_windows, ws.RESOLVE_REVIEW_WINDOWS_SQL),
 }
 
 

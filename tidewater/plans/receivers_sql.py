@@ -185,3 +185,43 @@ SELECT lat_dd, lon_dd, week_start, mean_temp,
   CAST(CASE WHEN hi = lo THEN 1 ELSE greatest(1, ceil((mean_temp - lo) * 99 / (hi - lo))) END AS INTEGER)
     AS temp_class
 FROM weekly, b"""
+
+
+_HAVERSINE = ("CASE WHEN p.lat IS NOT NULL AND p.lon IS NOT NULL THEN "
+              "2 * 6378137.0 * asin(least(1.0, sqrt(pow(sin(radians(s.lat - p.lat) / 2), 2) "
+              "+ cos(radians(p.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - p.lon) / 2), 2)))) END")
+
+_SERIES = """
+, positions AS (
+  SELECT w.m_uid AS t_uid, d.dep_lat AS lat, d.dep_long AS lon
+  FROM windows w JOIN deployments d ON """ + _KEY_MATCH.format(a="w", b="d") + """
+), extents AS (
+  SELECT t_uid, year(min(t_date)) AS first_year, year(max(t_date)) AS last_year
+  FROM readings GROUP BY t_uid
+), eligible AS (
+  SELECT e.t_uid, s.station_id, s.lat, s.lon
+  FROM extents e JOIN wx_stations s
+    ON s.hly_first_year IS NOT NULL AND s.hly_first_year < e.first_year
+   AND s.hly_last_year IS NOT NULL AND s.hly_last_year >= e.last_year
+)
+"""
+
+ELIGIBLE_STATIONS_SQL = RECEIVER_CHAIN + _SERIES + "SELECT t_uid, station_id FROM eligible"
+
+NEAREST_STATION_SQL = RECEIVER_CHAIN + _SERIES + f"""
+, dist AS (
+  SELECT s.t_uid, s.station_id, {_HAVERSINE} AS distance_m
+  FROM eligible s JOIN positions p ON p.t_uid = s.t_uid
+)
+SELECT t_uid, arg_min(station_id, (distance_m, station_id)) AS station_id, min(distance_m) AS distance_m
+FROM dist WHERE distance_m IS NOT NULL GROUP BY t_uid"""
+
+STEP_CHANGE_SQL = RECEIVER_CHAIN + """
+, r AS (
+  SELECT t.export_path, t.line_no, w.m_uid AS t_uid, t.reading_time AS t_date, t.data AS temp
+  FROM temps t JOIN windows w ON """ + _KEY_MATCH.format(a="t", b="w") + """
+  WHERE t.reading_time BETWEEN w.window_start AND w.window_end
+)
+SELECT export_path, line_no, t_uid, t_date,
+  CASE WHEN row_number() OVER o = 1 THEN 0.0 ELSE abs(temp - lag(temp) OVER o) END AS step
+FROM r WINDOW o AS (PARTITION BY t_uid ORDER BY t_date, export_path, line_no)"""
