@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 # Field orders of receiver and logger date text, in tie-break order.
 DATE_ORDERS = ("dmy", "mdy", "ymd")
 
-# Date layouts of each field order (Spark datetime patterns; one- or
-# two-digit day, month, hour and minute are accepted, the year has four).
-_DATE_LAYOUT = {"ymd": "yyyy-M-d", "dmy": "d/M/yyyy", "mdy": "M/d/yyyy"}
-_TIME_LAYOUTS = (" H:m:s", "'T'H:m:s", " H:m", "'T'H:m")
+# Shape of date text in each field order: day, month (one or two digits) and a
+# four-digit year, then optionally a space or 'T' and H:M or H:M:S.
+_TIME_PART = r"(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2})?)?$"
+_DATE_SHAPE = {"ymd": r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME_PART,
+               "dmy": r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME_PART,
+               "mdy": r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME_PART}
+# Position of year, month and day among the numeric fields of each order.
+_FIELD_POS = {"ymd": (0, 1, 2), "dmy": (2, 1, 0), "mdy": (2, 0, 1)}
 _WS = " \t\r\n"
 
 
@@ -43,17 +47,25 @@ def parse_ordered_date(col: Column, order: str, date_only_hour: int = 0) -> Colu
     """Parse date text in field order ``ymd``, ``dmy`` or ``mdy``.
 
     The text may carry `` HH:MM[:SS]`` or ``THH:MM[:SS]``; ``HH:MM`` has zero
-    seconds, and a value without a time gets ``date_only_hour``.  The result
-    is a UTC timestamp; text that does not match, or is not a real calendar
-    date and time, gives null.
+    seconds, and a value without a time gets ``date_only_hour``.  The text is
+    tested against the order's shape once, split into its numeric fields and
+    built with ``try_make_timestamp``, so an impossible date gives null
+    without any parse attempt that fails.  The result is a UTC timestamp.
     """
     t = strip_ws(col)
-    layout = _DATE_LAYOUT[order]
-    with_time = [F.try_to_timestamp(t, F.lit(layout + tl)) for tl in _TIME_LAYOUTS]
-    date_only = F.try_to_timestamp(t, F.lit(layout))
-    if date_only_hour:
-        date_only = date_only + F.make_dt_interval(F.lit(0), F.lit(date_only_hour))
-    return F.coalesce(*with_time, date_only)
+    parts = F.split(t, r"[^0-9]+")
+
+    def field(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+    yi, mi, di = _FIELD_POS[order]
+    has_time = F.size(parts) > 3
+    hour = F.when(has_time, field(3)).otherwise(F.lit(date_only_hour))
+    minute = F.when(has_time, field(4)).otherwise(F.lit(0))
+    second = F.coalesce(field(5), F.lit(0))
+    valid_time = (hour < 24) & (minute < 60) & (second < 60)
+    ts = F.try_make_timestamp(field(yi), field(mi), field(di), hour, minute,
+                              second.cast("decimal(16,6)"))
+    return F.when(t.rlike(_DATE_SHAPE[order]), F.when(valid_time, ts))
 
 
 def parse_by_order(col: Column, order_col: Column, date_only_hour: int = 0) -> Column:

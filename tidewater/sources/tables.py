@@ -18,7 +18,14 @@ TABLES = ("rx_export", "logger_files", "deploy_sheet", "wx_stations",
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table, turning zone-less timestamps into UTC instants."""
+    """Read one input table, turning zone-less timestamps into UTC instants.
+
+    A table stored as few large row groups scans as fewer tasks than the
+    cluster runs at once, and every stage before the first shuffle would
+    inherit that.  Such a scan is spread round-robin over the default
+    parallelism; a table already split into enough partitions (any large
+    one) is left as it is, so no shuffle is added at scale.
+    """
     ensure_utc(spark)
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     casts = [
@@ -26,4 +33,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         if isinstance(f.dataType, TimestampNTZType) else F.col(f.name)
         for f in df.schema.fields
     ]
-    return df.select(*casts)
+    df = df.select(*casts)
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
