@@ -3,7 +3,9 @@ same files, over the whole logger_files table of two scales."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
 import pytest
@@ -96,3 +98,123 @@ def test_header_manifest_matches_python(spark, scale):
                        r.end_text, r.depth_text)
            for r in loggers.read_header_manifest(spark, folder).collect()}
     assert got == want
+
+
+# A plain-Python reading of every logger format, line by line.
+
+HALIFAX = ZoneInfo("America/Halifax")
+
+
+def _cell(cells, i):
+    if i is None or i >= len(cells):
+        return None
+    v = cells[i].replace('"', "").strip(" \t\r\n")
+    return None if v in ("", "NA") else v
+
+
+def _to_utc(local, zone):
+    if local is None:
+        return None
+    if zone == "UTC":
+        return local
+    return local.replace(tzinfo=HALIFAX).astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _parse(text, pattern):
+    if text is None:
+        return None
+    try:
+        return dt.datetime.strptime(text, pattern)
+    except ValueError:
+        return None
+
+
+def read_python(fmt, path, lines, block_end):
+    def first(pred):
+        return next((i for i, l in enumerate(lines[:100]) if pred(l)), None)
+    hdr = {"minilog": first(lambda l: "Date(" in l),
+           "seabird": first(lambda l: l.startswith("start sample number")),
+           "hobo_events": first(lambda l: "Water Detect" in l),
+           "hobo_channels": first(lambda l: l.startswith("#,Date-Time")),
+           "staroddi": first(lambda l: "Date & Time" in l),
+           "cts": 0, "generic": (block_end + 1) if block_end is not None else 0}[fmt]
+    if hdr is None:
+        return []
+    head = lines[hdr]
+    sep = "," if fmt == "seabird" or "," in head else "\t"
+    names = [c.replace('"', "").strip(" \t\r\n").lower() for c in head.split(sep)]
+    fahr = ("°F" in head or "?F" in head or "*F" in head) if fmt not in ("seabird", "cts") else \
+        (fmt == "seabird" and any("deg F" in l for l in lines[:hdr + 1]))
+    pre = "\n".join(lines[:hdr + 1])
+    out = []
+    gen_order = None
+    if fmt == "generic":
+        di = next((i for i, n in enumerate(names) if "date" in n), None)
+        for l in lines[hdr + 1:]:
+            d = _cell(l.split(sep), di)
+            if d is not None:
+                gen_order = "ymd" if "-" in d else ("dmy" if "/" in d else None)
+                break
+    for n, line in enumerate(lines[hdr + 1:], start=hdr + 2):
+        c = line.split(sep)
+        temp = None
+        if fmt == "minilog":
+            m = re.search(r"\(UTC([+-]\d+(?:\.\d+)?)\)", pre)
+            local = _parse(f"{_cell(c, 0)} {_cell(c, 1)}", "%Y-%m-%d %H:%M:%S")
+            t = None if local is None else local - dt.timedelta(hours=float(m.group(1)) if m else 0)
+            temp = _cell(c, 2)
+        elif fmt == "seabird":
+            zone = "UTC" if any(l.startswith("start time") and "UTC" in l for l in lines[:hdr + 1]) else "H"
+            t = _to_utc(_parse(f"{_cell(c, 2)} {_cell(c, 3)}", "%d %b %Y %H:%M:%S"), zone)
+            temp = _cell(c, 0)
+        elif fmt == "hobo_events":
+            g = re.search(r"GMT\s*([+-])(\d{1,2}):?(\d{2})", head)
+            off = 0 if g is None else (-1 if g.group(1) == "-" else 1) * (int(g.group(2)) * 60 + int(g.group(3)))
+            local = _parse(_cell(c, 0), "%Y-%m-%d %H:%M:%S")
+            t = None if local is None else local - dt.timedelta(minutes=off)
+            temp = _cell(c, 1)
+        elif fmt == "hobo_channels":
+            t = _to_utc(_parse(_cell(c, 1), "%m/%d/%Y %H:%M:%S"), "H")
+            temp = _cell(c, 2)
+        elif fmt == "staroddi":
+            t = _to_utc(_parse(_cell(c, 0), "%m/%d/%Y %H:%M"), "H")
+            temp = _cell(c, 1)
+        elif fmt == "cts":
+            ix = {k: names.index(k) if k in names else None for k in ("date", "time", "temperature")}
+            t = _parse(f"{_cell(c, ix['date'])} {_cell(c, ix['time'])}", "%Y-%m-%d %H:%M:%S")
+            temp = _cell(c, ix["temperature"])
+        else:
+            ix = [next((i for i, nm in enumerate(names) if k in nm), None) for k in ("date", "time", "temp")]
+            d, tm = _cell(c, ix[0]), _cell(c, ix[1] if ix[1] != ix[0] else None)
+            text = d if tm is None else f"{d} {tm}"
+            pats = {"ymd": ["%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M", "%Y-%m-%d"],
+                    "dmy": ["%d/%m/%Y %H:%M:%S", "%d/%m/%Y %H:%M", "%d/%m/%Y"]}.get(gen_order, [])
+            t = next((x for x in (_parse(text, p) for p in pats) if x is not None), None)
+            t = _to_utc(t, "H")
+            temp = _cell(c, ix[2])
+        v = _num(temp) if temp is not None else None
+        if v is not None and fahr:
+            v = (v - 32) * 5 / 9
+        if t is None:
+            continue
+        if fmt in ("hobo_events", "hobo_channels", "staroddi") and v is None:
+            continue
+        out.append((n, t, None if v is None else round(v, 6)))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_union_readings_matches_python(spark, scale):
+    folder = tables_dir(scale)
+    want = set()
+    for fid, path, lines in _files(folder):
+        fmt, has_header = classify(path, lines)
+        if fmt == "unknown":
+            continue
+        b = _block(lines[:80]) if has_header else None
+        for n, t, v in read_python(fmt, path, lines, b[1] if b else None):
+            want.add((fid, n, t, v))
+    got = {(r.file_id, r.line_no, r.t_date, None if r.temp is None else round(r.temp, 6))
+           for r in loggers.union_readings(spark, folder).collect()}
+    assert len(got) == len(want)
+    assert got == want
