@@ -119,7 +119,8 @@ def week_start(ts: Column) -> Column:
 
 def shortest_double_text(col: Column) -> Column:
     """A double as the shortest decimal text that reads back to the same value."""
+    # Spark's cast already gives the shortest digits that read back to the same
+    # double; only the ".0" it appends to whole numbers is dropped.
     text = col.cast("string")
-    # Spark writes large and small magnitudes in E notation; keep plain digits.
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(
         F.regexp_replace(text, r"\.0$", ""))

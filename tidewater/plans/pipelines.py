@@ -291,8 +291,9 @@ def standardize_loggers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("depth_m", "h_depth", F.col("s.observed_depth")).alias("depth_m"), "inwater")
 
 
-def load_all_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected files of a folder load, including deployments left with no window."""
+def folder_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything a folder load refuses: files (unknown format, no header block,
+    lists that do not line up) and declared deployments left with no window."""
     c = LoggerChain(spark, tables_dir)
     load = LoggerLoad(c, folder_deployments(c))
     return mf.load_rejects(c.arrivals, c.classified, c.validity).unionByName(load.window_rejects)

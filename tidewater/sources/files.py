@@ -44,9 +44,6 @@ SCALAR_TAGS = (
     ("TZ", "tz", "America/Halifax"),
 )
 
-FORMATS = ("minilog", "seabird", "hobo_events", "hobo_channels", "staroddi", "cts", "generic")
-
-
 def decode_text(content: Column) -> Column:
     """Bytes as text: UTF-8 when the bytes are valid UTF-8, else Latin-1."""
     as_utf8 = content.cast("string")
