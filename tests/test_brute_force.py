@@ -218,3 +218,43 @@ def test_union_readings_matches_python(spark, scale):
            for r in loggers.union_readings(spark, folder).collect()}
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_allocate_project_ids_matches_python(spark, scale):
+    folder = tables_dir(scale)
+    meta = pq.read_table(f"{folder}/logger_files.parquet", columns=["file_id", "path", "received_at"])
+    arrived = dict(zip(meta.column("file_id").to_pylist(), meta.column("received_at").to_pylist()))
+    store = pq.read_table(f"{folder}/store_meta.parquet", columns=["file_s", "pid"])
+    stored_paths = set(store.column("file_s").to_pylist())
+    stored_pids = [p for p in store.column("pid").to_pylist() if p is not None]
+    first = {}
+    for fid, path, lines in _files(folder):
+        if path in stored_paths:
+            continue
+        key = (arrived[fid], fid)
+        if path not in first or key < first[path][0]:
+            first[path] = (key, fid, lines)
+    by_user = {}
+    for path, (_, fid, lines) in first.items():
+        head = lines[:50]
+        b = _block(head)
+        if b is None:
+            continue
+        block = "\n".join(head[b[0]:b[1] + 1])
+
+        def count(tag):
+            v = _tag(block, tag)
+            return 0 if v is None else len(v.split(","))
+        if count("LAT") != count("LON") or (count("ENDDATE") and count("STARTDATE") != count("ENDDATE")):
+            continue
+        user = _tag(block, "USERID") or "UNK"
+        by_user.setdefault(user, []).append((path, fid))
+    want = {}
+    for user, files in by_user.items():
+        nums = [int(m.group(1)) for p in stored_pids if (m := re.fullmatch(re.escape(user) + r"(\d+)", p))]
+        base = max(nums, default=0)
+        for i, (_, fid) in enumerate(sorted(files), 1):
+            want[fid] = f"{user}{base + i:03d}"
+    got = {r.file_id: r.pid for r in loggers.allocate_project_ids(spark, folder).collect()}
+    assert got == want

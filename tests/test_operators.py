@@ -11,7 +11,7 @@ import pytest
 from tidewater.operators import manifest as mf
 from tidewater.operators import spline
 from tidewater.operators.asof import nearest_in_time
-from tidewater.operators.sequence import number_within, previous_within
+from tidewater.operators.sequence import number_in_order, number_within, previous_within
 from tidewater.operators.store import Store
 from tidewater.session import run_dir
 
@@ -119,3 +119,16 @@ def test_store_append_and_promote_are_idempotent(spark):
 @pytest.mark.parametrize("n,expected", [(10, 10), (49, 49), (50, 50), (200, 100), (800, 140)])
 def test_knot_count(n, expected):
     assert spline.knot_count(n) in (expected - 1, expected)
+
+
+def test_number_in_order_equals_row_number(spark):
+    rnd = random.Random(3)
+    rows = [("hot", f"p{rnd.randrange(10**6):07d}", i) for i in range(3000)]
+    rows += [("cold", f"q{i}", i) for i in range(7)] + [(None, "z", 1), (None, "a", 2)]
+    df = spark.createDataFrame(rows, "g string, path string, file_id long").repartition(16)
+    got = {(r.g, r.path, r.file_id): r.seq for r in number_in_order(df, ["g"], ["path", "file_id"]).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        for i, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2])), 1):
+            want[r] = i
+    assert got == want

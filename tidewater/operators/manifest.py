@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import blank_to_null, strip_ws, to_double
 from tidewater.functions.geo import depth_factor, west_longitude
+from tidewater.operators.sequence import number_in_order
 
 # Layout of header-block dates: day/month/year, 'T', then the time.
 HEADER_DATE_PATTERN = "d/M/yyyy'T'H:m:s"
@@ -110,9 +111,10 @@ def allocate_project_ids(arrivals: DataFrame, manifest: DataFrame, validity: Dat
         validity.where(F.col("valid")).select("file_id"), "file_id", "left_semi")
     bases = _stored_numbers(stored).withColumnRenamed("prefix", "user_id")
     files = files.join(bases, "user_id", "left")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("path", "file_id"))
-    n = F.coalesce(F.col("base"), F.lit(0)) + rank
-    return files.select("file_id", F.format_string("%s%03d", F.col("user_id"), n).alias("pid"))
+    # Skew-safe numbering: one user may own a large share of the files.
+    ranked = number_in_order(files, ["user_id"], ["path", "file_id"], "rank")
+    n = F.coalesce(F.col("base"), F.lit(0)) + F.col("rank")
+    return ranked.select("file_id", F.format_string("%s%03d", F.col("user_id"), n).alias("pid"))
 
 
 def load_rejects(arrivals: DataFrame, classified: DataFrame, validity: DataFrame) -> DataFrame:

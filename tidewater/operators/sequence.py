@@ -88,3 +88,31 @@ def previous_within(df: DataFrame, group, order, time_col: str, value_cols,
         cols[f"{prefix}{c}"] = F.when(first_in_bucket, F.col(f"__carry.v_{c}")).otherwise(F.lag(c).over(w))
     cols[f"{prefix}exists"] = F.when(first_in_bucket, F.col("__carry").isNotNull()).otherwise(F.lit(True))
     return b.withColumns(cols).drop("__bucket", "__carry")
+
+
+def number_in_order(df: DataFrame, group, order, seq_col: str = "seq") -> DataFrame:
+    """Add ``seq_col``: 1, 2, ... within each group in ``order``, for any order.
+
+    No window runs over a group.  A global sort on (group, order) is range
+    partitioned, so a group holding a large share of the rows spreads over
+    many partitions.  The sorted rows are written once (fixing partition
+    order and row ids), each row's global position is its partition's
+    offset plus its index in the partition, and a group's numbers count from
+    its smallest position.  Only the per-partition counts, one row per
+    partition, pass through a single-partition running sum.
+    """
+    from tidewater.session import materialize
+
+    group, order = list(group), list(order)
+    ordered = df.orderBy(*group, *order).withColumn("__p", F.spark_partition_id()) \
+        .withColumn("__m", F.monotonically_increasing_id())
+    ordered = materialize(df.sparkSession, ordered, "ordered")
+    counts = ordered.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__p", F.coalesce(F.sum("__n").over(
+        Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    local = F.col("__m") - F.shiftleft(F.col("__p").cast("long"), 33)
+    indexed = ordered.join(offsets, "__p").withColumn("__i", F.col("__off") + local)
+    starts = indexed.groupBy(*group).agg(F.min("__i").alias("__s"))
+    out = join_null_safe(indexed, starts, group)
+    return out.withColumn(seq_col, (F.col("__i") - F.col("__s") + 1).cast("long")) \
+        .drop("__p", "__m", "__off", "__i", "__s")
