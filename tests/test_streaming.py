@@ -35,12 +35,13 @@ def test_file_arrivals_restart_emits_each_path_once(spark):
     work = tempfile.mkdtemp(prefix="arrivals-test-")
     early = files.where(F.col("received_at") < "2024-06-01")
     late = files.where(F.col("received_at") >= "2024-06-01")
-    early.write.parquet(f"{work}/drop/a")
+    # Dropped files arrive in received_at order: each group lands as one file.
+    early.coalesce(1).write.parquet(f"{work}/drop/a")
     out, ckpt = f"{work}/out", f"{work}/ckpt"
     ingest.run_file_arrivals(spark, _stream(spark, f"{work}/drop/*", files.schema), stored, out, ckpt)
     first_run = spark.read.parquet(out).count()
     # More files land; the stream restarts from its checkpoint.
-    late.write.parquet(f"{work}/drop/b")
+    late.coalesce(1).write.parquet(f"{work}/drop/b")
     ingest.run_file_arrivals(spark, _stream(spark, f"{work}/drop/*", files.schema), stored, out, ckpt)
     got = spark.read.parquet(out)
     assert got.count() == got.select("path").distinct().count()

@@ -35,6 +35,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 from tidewater.operators.joins import join_null_safe
 from tidewater.operators.sequence import number_within
+from tidewater.session import materialize
 
 SPAR = 0.25
 DEGREE = 3
@@ -221,7 +222,9 @@ def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date
     lefts = [None] + [u - F.get(F.col("__U"), i + 1 - j) for j in range(1, DEGREE + 1)]
     rights = [None] + [F.get(F.col("__U"), i + j) - u for j in range(1, DEGREE + 1)]
     basis = _basis_exprs(u, lefts, rights)
-    rows = rows.withColumn("__b", F.array(*basis)).drop("__U")
+    # Read twice (normal equations, then fitted values): written once.
+    rows = materialize(scored.sparkSession, rows.withColumn("__b", F.array(*basis)).drop("__U"),
+                       "spline-rows")
     y = F.col(value_col).cast("double")
     entries = rows.select(
         key, F.explode(F.array(*(
