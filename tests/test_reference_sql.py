@@ -35,6 +35,10 @@ CASES = {
     "receiver_readings": (receivers.receiver_readings, rs.RECEIVER_READINGS_SQL),
     "weekly_position_mean": (receivers.weekly_position_mean, rs.WEEKLY_POSITION_MEAN_SQL),
     "temperature_classes": (receivers.temperature_classes, rs.TEMPERATURE_CLASSES_SQL),
+    "ingest_receivers": (receivers.ingest_receivers, rs.INGEST_RECEIVERS_SQL),
+    "promote_staging": (receivers.promote_staging, rs.PROMOTE_STAGING_SQL),
+    "merged_view": (receivers.merged_view, rs.MERGED_VIEW_SQL),
+    "weekly_map_layers": (receivers.weekly_map_layers, rs.WEEKLY_MAP_LAYERS_SQL),
     "eligible_stations": (detection.eligible_stations, rs.ELIGIBLE_STATIONS_SQL),
     "nearest_station": (detection.nearest_station, rs.NEAREST_STATION_SQL),
     "step_change": (detection.step_change, rs.STEP_CHANGE_SQL),

@@ -176,15 +176,20 @@ SELECT lat_dd, lon_dd,
 FROM readings WHERE temp IS NOT NULL
 GROUP BY lat_dd, lon_dd, date_trunc('week', t_date)"""
 
-TEMPERATURE_CLASSES_SQL = RECEIVER_CHAIN + """
+_CLASSES = RECEIVER_CHAIN + """
 , weekly AS (
   SELECT lat_dd, lon_dd, date_trunc('week', t_date) AS week_start, avg(temp) AS mean_temp
   FROM readings WHERE temp IS NOT NULL GROUP BY lat_dd, lon_dd, date_trunc('week', t_date)
-), b AS (SELECT floor(min(mean_temp)) AS lo, ceil(max(mean_temp)) AS hi FROM weekly)
-SELECT lat_dd, lon_dd, week_start, mean_temp,
-  CAST(CASE WHEN hi = lo THEN 1 ELSE greatest(1, ceil((mean_temp - lo) * 99 / (hi - lo))) END AS INTEGER)
-    AS temp_class
-FROM weekly, b"""
+), b AS (SELECT floor(min(mean_temp)) AS lo, ceil(max(mean_temp)) AS hi FROM weekly
+), classes AS (
+  SELECT lat_dd, lon_dd, week_start, mean_temp,
+    CAST(CASE WHEN hi = lo THEN 1 ELSE greatest(1, ceil((mean_temp - lo) * 99 / (hi - lo))) END AS INTEGER)
+      AS temp_class
+  FROM weekly, b
+)
+"""
+
+TEMPERATURE_CLASSES_SQL = _CLASSES + "SELECT * FROM classes"
 
 
 _HAVERSINE = ("CASE WHEN p.lat IS NOT NULL AND p.lon IS NOT NULL THEN "
@@ -225,3 +230,54 @@ STEP_CHANGE_SQL = RECEIVER_CHAIN + """
 SELECT export_path, line_no, t_uid, t_date,
   CASE WHEN row_number() OVER o = 1 THEN 0.0 ELSE abs(temp - lag(temp) OVER o) END AS step
 FROM r WINDOW o AS (PARTITION BY t_uid ORDER BY t_date, export_path, line_no)"""
+
+
+_LABEL_RULES = (  # (test, location, project label), applied in order; the last match wins
+    ("contains(d.station_name, 'CBS')", "Cabot Strait", "OTN Cabot Strait"),
+    ("contains(d.station_name, 'HFX')", "South of Halifax", "OTN Halifax"),
+    ("contains(d.project, 'hfx')", "South of Halifax", "OTN Halifax"),
+    ("contains(d.project, 'cbs')", "Cabot Strait", "OTN Cabot Strait"),
+    ("contains(lower(d.project), 'sabmpa')", "SABMPA", "SABMPA"),
+    ("contains(d.catalognumber, 'V2LSCF')", "SABMPA", "V2LSCF"),
+)
+
+
+def _label(pick: int) -> str:
+    whens = " ".join(f"WHEN coalesce({test}, false) THEN '{rule[pick]}'"
+                     for test, *rule in reversed(_LABEL_RULES))
+    return f"CASE {whens} END"
+
+
+_STAGED = RECEIVER_CHAIN + f"""
+, staged AS (
+  SELECT w.m_uid, w.station_name AS pid, {_label(1)} AS project, {_label(0)} AS location,
+    CASE WHEN strpos(d.receiver, '-') > 0 THEN substr(d.receiver, 1, strpos(d.receiver, '-') - 1)
+         ELSE d.receiver END AS recorder_type,
+    d.rcv_serial_no AS recorder_id, d.start_time AS start_date, d.end_time AS end_date,
+    d.recording_rate, CAST(NULL AS VARCHAR) AS port, w.export_path AS file_s,
+    d.dep_lat AS m_lat_dd, d.dep_long AS m_lon_dd, CAST(NULL AS DOUBLE) AS observed_depth_meters,
+    'Celsius' AS units_for_temp, 'Temp_Only One_Day_Buffer_Exclusion' AS qaqc,
+    CAST(NULL AS VARCHAR) AS notes, w.window_start AS haul_date_start, w.window_end AS haul_date_end
+  FROM windows w JOIN deployments d ON """ + _KEY_MATCH.format(a="w", b="d") + """
+  WHERE w.m_uid IS NOT NULL AND w.m_uid NOT IN (SELECT m_uid FROM store_meta)
+)
+"""
+
+INGEST_RECEIVERS_SQL = _STAGED + "SELECT * FROM staged"
+
+PROMOTE_STAGING_SQL = _STAGED + """
+SELECT m_uid, pid, project, location, recorder_type, recorder_id, start_date, end_date,
+  recording_rate, port, file_s, m_lat_dd, m_lon_dd, observed_depth_meters, units_for_temp, qaqc,
+  notes, haul_date_start, haul_date_end
+FROM store_meta
+UNION ALL SELECT * FROM staged"""
+
+MERGED_VIEW_SQL = _STAGED + """
+SELECT r.t_uid, r.t_date, r.lat_dd, r.lon_dd, r.temp, s.project, s.location, s.recorder_type,
+  s.recorder_id, s.haul_date_start, s.haul_date_end
+FROM readings r JOIN staged s ON r.t_uid = s.m_uid"""
+
+WEEKLY_MAP_LAYERS_SQL = _CLASSES + """
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY lat_dd, lon_dd) AS INTEGER)
+    AS point_no, lat_dd, lon_dd, mean_temp, temp_class
+FROM classes WHERE lon_dd BETWEEN -70 AND -55 AND lat_dd BETWEEN 41.5 AND 49"""
