@@ -102,16 +102,24 @@ def parse_receiver_dates(rx: DataFrame, votes: DataFrame | None = None) -> DataF
     )
 
 
-def collapse_deploy_dates(parsed: DataFrame, limit: int = MAX_DEPLOY_DATES) -> DataFrame:
+def deploy_date_stats(parsed: DataFrame) -> DataFrame:
+    """Distinct deploy times and the earliest one, per export file and station."""
+    return parsed.groupBy("export_path", "station_name").agg(
+        F.countDistinct("deploy_time").alias("n_deploy_dates"),
+        F.min("deploy_time").alias("min_deploy_time"),
+    )
+
+
+def collapse_deploy_dates(parsed: DataFrame, stats: DataFrame | None = None,
+                          limit: int = MAX_DEPLOY_DATES) -> DataFrame:
     """Give stations with more than ``limit`` deploy dates in a file one date.
 
     Adds ``n_deploy_dates``, ``collapsed`` and ``effective_deploy_time``.
-    Runs over all channels, before the temperature filter.
+    Runs over all channels, before the temperature filter.  ``stats`` is
+    ``deploy_date_stats(parsed)``, possibly already written.
     """
-    stats = parsed.groupBy("export_path", "station_name").agg(
-        F.countDistinct("deploy_time").alias("n_deploy_dates"),
-        F.min("deploy_time").alias("min_deploy_time"),
-    )
+    if stats is None:
+        stats = deploy_date_stats(parsed)
     out = join_null_safe(parsed, stats, ["export_path", "station_name"], "left")
     collapsed = F.col("n_deploy_dates") > limit
     return out.withColumn("collapsed", collapsed).withColumn(

@@ -42,15 +42,25 @@ class ReceiverChain:
 
     @cached_property
     def votes(self) -> DataFrame:
-        return rcv.vote_datetime_format(self.rx)
+        """Voted date orders, three rows per export file, written once.
+
+        Written so that the join back to every export row is planned from the
+        table's real size: a broadcast when small, a shuffle join otherwise.
+        """
+        return materialize(self.spark, rcv.vote_datetime_format(self.rx), "date-votes")
 
     @cached_property
     def parsed(self) -> DataFrame:
         return rcv.parse_receiver_dates(self.rx, self.votes)
 
+    @cached_property
+    def deploy_stats(self) -> DataFrame:
+        """Deploy-date counts per export file and station, written for the same reason."""
+        return materialize(self.spark, rcv.deploy_date_stats(self.parsed), "deploy-date-stats")
+
     @cached_property
     def collapsed(self) -> DataFrame:
-        return rcv.collapse_deploy_dates(self.parsed)
+        return rcv.collapse_deploy_dates(self.parsed, self.deploy_stats)
 
     @cached_property
     def temps(self) -> DataFrame:
