@@ -27,12 +27,19 @@ from tidewater.operators.joins import join_null_safe
 ROWS_PER_BUCKET = 2_000_000
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """Write a small per-group table, so joins see its real size and broadcast it
+    instead of shuffling the large side by a possibly hot group key."""
+    from tidewater.session import materialize
+    return materialize(df.sparkSession, df, "group-stats")
+
+
 def _bucketed(df: DataFrame, group, time_col: str, rows_per_bucket: int) -> DataFrame:
-    stats = df.groupBy(*group).agg(
+    stats = _small(df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("__n"),
         F.min(F.unix_micros(F.col(time_col))).alias("__t0"),
         F.max(F.unix_micros(F.col(time_col))).alias("__t1"),
-    ).withColumn("__nb", F.ceil(F.col("__n") / F.lit(rows_per_bucket)).cast("long"))
+    ).withColumn("__nb", F.ceil(F.col("__n") / F.lit(rows_per_bucket)).cast("long")))
     out = join_null_safe(df, stats.select(*group, "__t0", "__t1", "__nb"), list(group))
     span = (F.col("__t1") - F.col("__t0") + 1).cast("double")
     raw = F.floor((F.unix_micros(F.col(time_col)) - F.col("__t0")) * F.col("__nb") / span)
@@ -51,12 +58,12 @@ def number_within(df: DataFrame, group, order, time_col: str, seq_col: str = "se
     group = list(group)
     b = _bucketed(df, group, time_col, rows_per_bucket)
     sizes = b.groupBy(*group, "__bucket").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.withColumn(
+    offsets = _small(sizes.withColumn(
         "__offset",
         F.coalesce(F.sum("__size").over(
             Window.partitionBy(*group).orderBy("__bucket")
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("__size")
+    ).drop("__size"))
     b = join_null_safe(b, offsets, group + ["__bucket"])
     rn = F.row_number().over(Window.partitionBy(*group, "__bucket").orderBy(*order))
     return b.withColumn(seq_col, (rn + F.col("__offset")).cast("long")).drop("__bucket", "__offset")
@@ -77,9 +84,9 @@ def previous_within(df: DataFrame, group, order, time_col: str, value_cols,
     b = _bucketed(df, group, time_col, rows_per_bucket)
     last = b.groupBy(*group, "__bucket").agg(
         F.max(F.struct(*order_names, *[F.col(c).alias(f"v_{c}") for c in value_cols])).alias("__last"))
-    carry = last.withColumn(
+    carry = _small(last.withColumn(
         "__carry", F.lag("__last").over(Window.partitionBy(*group).orderBy("__bucket"))
-    ).drop("__last")
+    ).drop("__last"))
     b = join_null_safe(b, carry, group + ["__bucket"], "left")
     w = Window.partitionBy(*group, "__bucket").orderBy(*order_names)
     first_in_bucket = F.row_number().over(w) == 1
