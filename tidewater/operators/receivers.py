@@ -19,6 +19,7 @@ from tidewater.functions.dates import (
     DATE_ORDERS, format_rate, parse_by_order, parse_ordered_date, seconds_between,
 )
 from tidewater.operators.joins import join_null_safe
+from tidewater.session import materialize
 
 DATE_COLUMNS = ("date", "deploy_date", "recover_date")
 
@@ -196,6 +197,9 @@ def receiver_deployments(readings: DataFrame) -> DataFrame:
         F.count_if(F.col("recover_time").isNull()).alias("n_no_recover"),
         F.count(F.lit(1)).alias("n_readings"),
     )
+    # One row per deployment, written so the lookup below broadcasts it rather
+    # than shuffling every reading by a possibly hot deployment key.
+    agg = materialize(readings.sparkSession, agg, "deployment-summary")
     # Second reading per deployment: the smallest (time, line) after the first.
     firsts = agg.select(*DEPLOYMENT_KEY, F.col("f.reading_time").alias("t1"),
                         F.col("f.line_no").alias("l1"))

@@ -194,7 +194,8 @@ def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date
     stats = base.groupBy(key).agg(
         F.min("__x").alias("__x0"), F.max("__x").alias("__x1"),
         F.countDistinct("__x").alias("__n"))
-    stats = stats.withColumn("__nk", knot_count_col(F.col("__n")))
+    stats = materialize(scored.sparkSession,
+                        stats.withColumn("__nk", knot_count_col(F.col("__n"))), "spline-stats")
     # Rank of every distinct time within its series (1-based).
     distinct_t = base.select(key, time_col, "__x").distinct()
     ranked = number_within(distinct_t, [key], [time_col], time_col, "__rank")
@@ -206,8 +207,9 @@ def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date
     k_cand = F.floor(((rank - 1) * (nk - 1) + (n - 2)) / (n - 1))
     is_knot = (1 + F.floor((n - 1) * k_cand / (nk - 1))) == rank
     knots = ranked.where(is_knot).select(key, k_cand.cast("long").alias("__k"), "__xs")
-    knot_arrays = knots.groupBy(key).agg(
-        F.sort_array(F.collect_list("__xs")).alias("__knots"))
+    # At most a few hundred knots per series; written so joins broadcast it.
+    knot_arrays = materialize(scored.sparkSession, knots.groupBy(key).agg(
+        F.sort_array(F.collect_list("__xs")).alias("__knots")), "spline-knots")
     # Interval of each distinct time: last knot index at or below its rank.
     interval = F.least(F.floor((rank * (nk - 1) + (n - 2)) / (n - 1)) - 1, nk - 2)
     ranked = ranked.withColumn("__ival", interval.cast("int"))
@@ -240,8 +242,8 @@ def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date
                              F.lit(0).alias("j"), F.col("__xs").alias("v"))
     solve_in = sums.select(key, "kind", F.col("i").cast("int"), F.col("j").cast("int"), "v") \
         .unionByName(knot_rows).withColumnRenamed(key, "__key")
-    coefs = solve_in.groupBy("__key").applyInPandas(_solve_group, _COEF_SCHEMA) \
-        .withColumnRenamed("__key", key)
+    coefs = materialize(scored.sparkSession, solve_in.groupBy("__key").applyInPandas(
+        _solve_group, _COEF_SCHEMA).withColumnRenamed("__key", key), "spline-coefficients")
     fitted_rows = join_null_safe(rows, coefs, [key])
     fitted = sum(F.get(F.col("__b"), a) * F.get(F.col("coef"), F.col("__ival") + a) for a in range(4))
     fitted_rows = fitted_rows.withColumn(out_col, fitted).drop(
