@@ -97,7 +97,10 @@ class LoggerChain:
 
     @cached_property
     def declared(self) -> DataFrame:
-        return mf.declared_windows(self.deployments, self.pids)
+        """Declared windows, one row per deployment: small, written so that the
+        cut of every reading broadcasts it instead of shuffling the readings."""
+        return materialize(self.spark, mf.declared_windows(self.deployments, self.pids),
+                           "declared-windows")
 
     @cached_property
     def declared_trimmed(self) -> DataFrame:
@@ -113,11 +116,13 @@ class LoggerChain:
         # Distinct project-ID lengths: a handful of small integers.
         lengths = [r[0] for r in self.sheet.select(F.length("pid")).where(
             F.col("pid").isNotNull()).distinct().collect()]
-        return mf.match_raw_files(self.sheet, self.logger_files, lengths)
+        return materialize(self.spark, mf.match_raw_files(self.sheet, self.logger_files, lengths),
+                           "raw-file-matches")
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return mf.resolve_review_windows(self.table("review_windows"), self.sheet)
+        return materialize(self.spark, mf.resolve_review_windows(self.table("review_windows"),
+                                                                 self.sheet), "review-windows")
 
 
 def scan_logger_files(spark: SparkSession, tables_dir: str) -> DataFrame:

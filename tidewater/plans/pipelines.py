@@ -58,7 +58,8 @@ class LoggerLoad:
     def __init__(self, chain: LoggerChain, deployments: DataFrame):
         self.c = chain
         self.spark = chain.spark
-        self.deployments = deployments.select(*DEPLOYMENT)
+        # One row per deployment, read by every step: written once.
+        self.deployments = materialize(chain.spark, deployments.select(*DEPLOYMENT), "deployments")
 
     @cached_property
     def readings(self) -> DataFrame:
