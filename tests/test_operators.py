@@ -132,3 +132,13 @@ def test_number_in_order_equals_row_number(spark):
         for i, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2])), 1):
             want[r] = i
     assert got == want
+
+
+def test_header_zones_resolve_or_become_null(spark):
+    # Made-up header values, including zone text Spark would reject.
+    rows = [(1, "America/St_Johns"), (2, "AST"), (3, "ADT"), (4, "Nonsense/Zone"), (5, "-03:00"),
+            (6, "UTC"), (7, None)]
+    df = spark.createDataFrame(rows, "file_id long, tz string")
+    got = {r.file_id: r.tz for r in mf.resolve_zone(df, "tz").collect()}
+    assert got == {1: "America/St_Johns", 2: "America/Halifax", 3: "America/Halifax", 4: None,
+                   5: "-03:00", 6: "UTC", 7: None}

@@ -28,6 +28,33 @@ EXCLUDED_NOTE = "no FSRS"
 EXCLUDED_PROJECT_PART = "was"
 # Tag of a window cut to a reviewer's choice.
 REVIEW_TAG = "Plot_Clicked_Filtered"
+# Zone abbreviations written in headers for Atlantic time (Spark reads AST as
+# Alaska and rejects ADT), mapped to the region they mean.
+ZONE_ALIASES = {"AST": "America/Halifax", "ADT": "America/Halifax", "AST/ADT": "America/Halifax"}
+# Fixed UTC offsets such as -03:00 are accepted as zones.
+OFFSET_ZONE = r"^[+-]\d{2}:\d{2}$"
+
+
+def known_zones(spark) -> DataFrame:
+    """The IANA time-zone names: a fixed list of about 600 rows."""
+    from zoneinfo import available_timezones
+    return spark.createDataFrame([(z,) for z in sorted(available_timezones())], "zone string")
+
+
+def resolve_zone(df: DataFrame, col: str) -> DataFrame:
+    """Replace zone text ``col`` by a zone Spark accepts, or null.
+
+    Atlantic abbreviations map to America/Halifax; IANA names and fixed
+    offsets pass; anything else becomes null (its times stay null) instead of
+    failing the whole job.  The zone list has a fixed size, so it is broadcast.
+    """
+    alias = F.lit(None).cast("string")
+    for short, zone in ZONE_ALIASES.items():
+        alias = F.when(F.col(col) == short, F.lit(zone)).otherwise(alias)
+    zones = F.broadcast(known_zones(df.sparkSession))
+    out = df.join(zones, df[col] == zones["zone"], "left")
+    resolved = F.coalesce(alias, F.col("zone"), F.when(F.col(col).rlike(OFFSET_ZONE), F.col(col)))
+    return out.withColumn(col, resolved).drop("zone")
 
 
 def first_arrivals(scanned: DataFrame, stored: DataFrame) -> DataFrame:
@@ -53,11 +80,13 @@ def skip_loaded_files(scanned: DataFrame, stored: DataFrame) -> DataFrame:
 def explode_deployments(manifest: DataFrame, validity: DataFrame) -> DataFrame:
     """One declared deployment per start date of each valid header.
 
-    Dates are day/month/year 'T' time in the header's zone, returned as UTC.
+    Dates are day/month/year 'T' time in the header's zone, returned as UTC
+    (null when the zone is unknown).
     Position and depth take the same entry of their lists (null beyond the
     list); depth is converted to metres and longitude forced west.
     """
     valid = manifest.join(validity.where(F.col("valid")).select("file_id"), "file_id", "left_semi")
+    valid = resolve_zone(valid, "tz")
     exploded = valid.select("*", F.posexplode_outer("start_text").alias("pos", "start_entry"))
     j = F.coalesce(F.col("pos") + 1, F.lit(1)).cast("int")
     exploded = exploded.withColumn("j", j)
