@@ -26,9 +26,11 @@ Series with fewer than four distinct times keep their raw score.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
@@ -242,6 +244,9 @@ def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date
                              F.lit(0).alias("j"), F.col("__xs").alias("v"))
     solve_in = sums.select(key, "kind", F.col("i").cast("int"), F.col("j").cast("int"), "v") \
         .unionByName(knot_rows).withColumnRenamed(key, "__key")
+    # Ship the solver by value: Python workers then need NumPy and pandas only,
+    # not this package on their import path.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     coefs = materialize(scored.sparkSession, solve_in.groupBy("__key").applyInPandas(
         _solve_group, _COEF_SCHEMA).withColumnRenamed("__key", key), "spline-coefficients")
     fitted_rows = join_null_safe(rows, coefs, [key])
