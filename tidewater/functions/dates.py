@@ -27,7 +27,7 @@ _WS = " \t\r\n"
 
 def strip_ws(col: Column) -> Column:
     """Trim leading and trailing spaces, tabs and line breaks."""
-    return F.trim(col, F.lit(_WS))
+    return F.btrim(col, F.lit(_WS))
 
 
 def blank_to_null(col: Column) -> Column:
