@@ -42,6 +42,9 @@ CASES = {
     "eligible_stations": (detection.eligible_stations, rs.ELIGIBLE_STATIONS_SQL),
     "nearest_station": (detection.nearest_station, rs.NEAREST_STATION_SQL),
     "step_change": (detection.step_change, rs.STEP_CHANGE_SQL),
+    "nearest_air_temp": (detection.nearest_air_temp, rs.NEAREST_AIR_TEMP_SQL),
+    "air_water_anomaly": (detection.air_water_anomaly, rs.AIR_WATER_ANOMALY_SQL),
+    "score_out_of_water": (detection.score_out_of_water, rs.SCORE_OUT_OF_WATER_SQL),
     "read_worksheet_manifest": (loggers.read_worksheet_manifest, ws.READ_WORKSHEET_MANIFEST_SQL),
     "match_raw_files": (loggers.match_raw_files, ws.MATCH_RAW_FILES_SQL),
     "resolve_review_windows": (loggers.resolve_review_windows, ws.RESOLVE_REVIEW_WINDOWS_SQL),

@@ -281,3 +281,62 @@ WEEKLY_MAP_LAYERS_SQL = _CLASSES + """
 SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY lat_dd, lon_dd) AS INTEGER)
     AS point_no, lat_dd, lon_dd, mean_temp, temp_class
 FROM classes WHERE lon_dd BETWEEN -70 AND -55 AND lat_dd BETWEEN 41.5 AND 49"""
+
+
+_FEATURES = RECEIVER_CHAIN + _SERIES + f"""
+, nearest AS (
+  SELECT s.t_uid, arg_min(s.station_id, ({_HAVERSINE}, s.station_id)) AS station_id
+  FROM eligible s JOIN positions p ON p.t_uid = s.t_uid
+  WHERE {_HAVERSINE} IS NOT NULL GROUP BY s.t_uid
+), r AS (
+  SELECT t.export_path, t.line_no, w.m_uid AS t_uid, t.reading_time AS t_date, t.data AS temp
+  FROM temps t JOIN windows w ON """ + _KEY_MATCH.format(a="t", b="w") + """
+  WHERE t.reading_time BETWEEN w.window_start AND w.window_end
+), hourly AS (
+  SELECT station_id, obs_time, min(air_temp) AS air_temp FROM wx_hourly GROUP BY station_id, obs_time
+), span AS (SELECT t_uid, min(t_date) AS first_t, max(t_date) AS last_t FROM r GROUP BY t_uid
+), months AS (SELECT DISTINCT t_uid, date_trunc('month', t_date) AS m FROM r
+), cands AS (
+  SELECT n.t_uid, h.obs_time + INTERVAL 1 MINUTE AS air_time, h.air_temp
+  FROM nearest n JOIN months mo ON mo.t_uid = n.t_uid
+  JOIN hourly h ON h.station_id = n.station_id AND date_trunc('month', h.obs_time) = mo.m
+  JOIN span sp ON sp.t_uid = n.t_uid
+  WHERE h.obs_time + INTERVAL 1 MINUTE BETWEEN sp.first_t AND sp.last_t
+), picked AS (
+  SELECT r.export_path, r.line_no, r.t_uid, r.t_date, r.temp,
+    arg_min({'t': c.air_time, 'v': c.air_temp},
+            (abs(epoch_us(c.air_time) - epoch_us(r.t_date)), c.air_time)) AS best
+  FROM r LEFT JOIN cands c ON c.t_uid = r.t_uid
+  GROUP BY r.export_path, r.line_no, r.t_uid, r.t_date, r.temp
+), matched AS (
+  SELECT export_path, line_no, t_uid, t_date, temp, best.t AS air_time, best.v AS air_temp FROM picked
+), means AS (
+  SELECT t_uid, temp,
+    CASE WHEN count(*) FILTER (WHERE air_temp IS NULL) = 0 THEN avg(air_temp) END AS mean_air
+  FROM matched WHERE temp IS NOT NULL GROUP BY t_uid, temp
+), feats AS (
+  SELECT m.*, m.temp - ms.mean_air AS anomaly, m.temp - m.air_temp AS difference,
+    CASE WHEN row_number() OVER o = 1 THEN 0.0 ELSE abs(m.temp - lag(m.temp) OVER o) END AS step
+  FROM matched m LEFT JOIN means ms ON ms.t_uid = m.t_uid AND ms.temp = m.temp
+  WINDOW o AS (PARTITION BY m.t_uid ORDER BY m.t_date, m.export_path, m.line_no)
+)
+"""
+
+
+def _above(col: str, limit: float) -> str:
+    return f"coalesce({col} > {limit} AND NOT isnan({col}), false)"
+
+
+NEAREST_AIR_TEMP_SQL = _FEATURES + (
+    "SELECT export_path, line_no, t_uid, t_date, air_time, air_temp FROM matched")
+
+AIR_WATER_ANOMALY_SQL = _FEATURES + (
+    "SELECT export_path, line_no, t_uid, anomaly, difference FROM feats")
+
+SCORE_OUT_OF_WATER_SQL = _FEATURES + f"""
+SELECT export_path, line_no, t_uid,
+  CAST(0.1 AS DOUBLE) + CASE WHEN {_above('temp', 18)} THEN 1 ELSE 0 END + CASE WHEN {_above('temp', 20)} THEN 2 ELSE 0 END
+      + CASE WHEN {_above('temp', 22)} THEN 3 ELSE 0 END + CASE WHEN {_above('temp', 24)} THEN 3 ELSE 0 END
+      + CASE WHEN {_above('temp', 26)} THEN 3 ELSE 0 END + CASE WHEN {_above('step', 0.25)} THEN 5 ELSE 0 END
+      + CASE WHEN {_above('anomaly', 0)} THEN 5 ELSE 0 END AS confidence
+FROM feats"""
