@@ -76,15 +76,15 @@ def usable(vector: Column) -> Column:
 
 
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: Column, k: int = 10, trees: int = 4,
-                    leaf_vectors: int = 64, search_share: float = 0.8, sample_rows: int = 20_000,
-                    seed: int = 5) -> DataFrame:
+                    leaf_vectors: int = 64, search_share: float = 0.5, search_least: int = 4_000,
+                    sample_rows: int = 20_000, seed: int = 5) -> DataFrame:
     """The ``k`` nearest other vectors found for every query, by Euclidean distance.
 
     ``vectors`` has ``id`` and ``vector``; ``queries`` is a condition on ``id``.  Splits are
     fitted to about ``sample_rows`` vectors, chosen by a hash of their id; every vector is
-    indexed.  ``search_share`` is the number of leaf entries a query opens, as a share of
-    the vectors: the higher, the better the recall and the longer the search.  Vectors
-    without structure need much of it; clustered ones little.
+    indexed.  A query opens leaves until they hold ``search_least`` entries and
+    ``search_share`` of the number of vectors: the more, the better the recall and the
+    longer the search.  Vectors without structure need much of it; clustered ones little.
 
     Vectors that are null, zero or hold null or non-finite components take no part, and
     only vectors of the same length are compared.  Repeated rows count once.  Returns
@@ -93,7 +93,7 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: Column, k:
     rows = vectors.where(usable(F.col("vector")) & F.col("id").isNotNull()).select(
         "id", F.col("vector").cast("array<double>").alias("vector"), F.size("vector").alias("width"))
     results = [search_width(spark, rows.where(F.col("width") == r["width"]), r["count"], queries, k, trees, leaf_vectors,
-                            search_share, sample_rows, seed) for r in rows.groupBy("width").count().collect()]
+                            search_share, search_least, sample_rows, seed) for r in rows.groupBy("width").count().collect()]
     empty = spark.createDataFrame([], "query_id long, rank int, id long, distance double")
     for result in results:
         empty = empty.union(result)
@@ -118,7 +118,7 @@ def leaf_groups(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def search_width(spark: SparkSession, rows: DataFrame, count: int, queries: Column, k: int, trees: int,
-                 leaf_vectors: int, search_share: float, sample_rows: int, seed: int) -> DataFrame:
+                 leaf_vectors: int, search_share: float, search_least: int, sample_rows: int, seed: int) -> DataFrame:
     """:func:`nearest_vectors` for vectors of one length."""
     chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1, sample_rows / count)) + 1
     sample = np.stack([np.asarray(r["vector"]) for r in rows.where(chosen).select("vector").collect()]
@@ -138,7 +138,7 @@ def search_width(spark: SparkSession, rows: DataFrame, count: int, queries: Colu
     first, parts = leaf_groups(sizes)
     asked = index.where(queries)
     chunks = asked.count() // BLOCK + 1
-    wanted = max(search_share * count, 2 * trees * (k + 1))
+    wanted = search_least + search_share * count
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
