@@ -14,7 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 #: Rows that one window partition of a running total is sized for.
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 10_000
 
 
 def count_words(text: Column) -> Column:

@@ -103,7 +103,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
              .withColumn("block", F.explode(F.sequence(F.floor(F.col("at") / block_words), last)))
              .withColumn("from", F.greatest("at", F.col("block") * block_words))
              .withColumn("to", F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block_words)))
-    spans = parts.join(draw_blocks(targets, block_words, shard_blocks, seed), ["source_no", "block"]).select(
+    # draws come from a row per source, but are as many as the corpus has blocks: never broadcast them
+    draws = draw_blocks(targets, block_words, shard_blocks, seed).hint("merge")
+    spans = parts.join(draws, ["source_no", "block"]).select(
         "doc_id", "text_hash", "source_no", "at", "shard", "cycle", (F.col("from") - F.col("at")).alias("start"),
         (F.col("to") - F.col("from")).alias("length"))
     return placed, spans
