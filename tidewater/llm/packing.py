@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,32 +24,47 @@ from tidewater.llm.common import running_total, spread
 from tidewater.session import materialize
 
 #: Words whose token ids a worker remembers, and the longest such word.
-CACHED_WORDS, CACHED_CHARS = 200_000, 64
+CACHED_WORDS, CACHED_CHARS = 500_000, 40
+#: Marks that the tokenizer always parts from the letters before them.
+ENDINGS = ".,;:!?*$%&#|"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def word_encoder(tokenizer: Tokenizer):
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str):
     """A function from a text to its token ids as little-endian unsigned 32-bit bytes.
 
-    For tokenizers that never join what blanks or line ends part, as those that drop
-    white space do, a text's ids are its words' ids in a row; common words are
-    remembered instead of tokenized again.
+    For tokenizers that drop white space, ignore case and part letters from punctuation: a
+    text's ids are then its words' ids in a row.  A worker remembers common words, and
+    their lower-case form without punctuation, from task to task.
     """
+    tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[str, bytes] = {"": b""}
+    bare: dict[str, bytes] = {"": b""}
+
+    def look_up(cache: dict[str, bytes], word: str, find) -> bytes:
+        ids = cache.get(word)
+        if ids is None:
+            ids = find(word)
+            if len(word) <= CACHED_CHARS:
+                if len(cache) >= CACHED_WORDS:
+                    cache.clear()
+                cache[word] = ids
+        return ids
+
+    def tokenized(word: str) -> bytes:
+        return np.asarray(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def split(word: str) -> bytes:
+        core = word.rstrip(ENDINGS)
+        if not core.isalpha() or max(core) > "\xff":  # up to there, lower case is the same everywhere
+            return tokenized(word)
+        return look_up(bare, core.lower(), tokenized) + look_up(bare, word[len(core):], tokenized)
 
     def encode(text: str) -> bytes:
-        parts = []
-        for word in text.replace("\n", " ").split(" "):
-            ids = known.get(word)
-            if ids is None:
-                ids = np.asarray(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-                if len(word) <= CACHED_CHARS:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[word] = ids
-            parts.append(ids)
-        return b"".join(parts)
+        get = known.get
+        return b"".join([get(w) or look_up(known, w, split) for w in text.replace("\n", " ").split(" ")])
     return encode
 
 
@@ -62,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, sequence_length: int = 40
     unsigned 32-bit integers).
     """
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = word_encoder(Tokenizer.from_str(tokenizer_json)), np.asarray([end_id], "<u4").tobytes()
+        encode, end = word_encoder(tokenizer_json), np.asarray([end_id], "<u4").tobytes()
         width = 4 * sequence_length
         for frame in frames:
             rows = []
