@@ -55,7 +55,7 @@ def recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, agree:
     same = F.aggregate(F.zip_with("marks", "example", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
     near = lines.join(leaves, "leaf").withColumn(
         "template", F.when(same - F.least("n", F.lit(depth)) >= (F.col("n") - depth) * agree, F.col("leaf")).otherwise(F.col("template")))
-    near = near.select("doc_id", "text_hash", "line_no", "n", "template")
+    near = materialize(spark, near.select("doc_id", "text_hash", "line_no", "n", "template"), "near")
     # a document counts once for a template, however often it repeats the line
     by_doc = near.groupBy("template", "n", "doc_id", "text_hash").agg(F.min("line_no").alias("line_no"))
     kept = (by_doc.groupBy("template", "n").agg(F.count("*").alias("documents"), F.min(place).alias("first"))
