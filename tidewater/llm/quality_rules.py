@@ -56,6 +56,17 @@ class RuleModel:
         return 1 / (1 + F.exp(-total))
 
 
+def score_text(model: RuleModel, text: Column) -> Column:
+    """A model's score of a text as one column.
+
+    The statistics are bound to a variable: many rules use each, and written out in every
+    rule they would be computed as often.
+    """
+    statistics = text_statistics(text)
+    once = F.array(F.struct(*[c.alias(n) for n, c in statistics.items()]))
+    return F.get(F.transform(once, lambda s: model.score({n: s[n] for n in statistics})), F.lit(0))
+
+
 def holds(rule: Rule, statistics: dict[str, Column]) -> Column:
     """Whether all comparisons of a rule hold."""
     return reduce(lambda a, b: a & b, [statistics[name] <= limit if sign == "<=" else statistics[name] > limit

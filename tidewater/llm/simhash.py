@@ -56,7 +56,7 @@ def close_links(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
 
     Each group of connected codes gets one link from every member to the first.
     """
-    links, left = [], codes.astype(np.int64)
+    links, left = [], codes.astype(np.int64).view(np.uint64)  # bits of negative numbers are counted otherwise
     while len(left) > 1:
         first, left, frontier = left[0], left[1:], [left[0]]
         while frontier and len(left):
@@ -64,7 +64,7 @@ def close_links(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
             if near.any():
                 found = left[near]
                 frontier.extend(found)
-                links.extend((int(x), int(first)) for x in found)
+                links.extend((int(x), int(first.view(np.int64))) for x in found.view(np.int64))
                 left = left[~near]
     return links
 
