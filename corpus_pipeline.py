@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.line_templates import drop_recurring_lines
 from tidewater.llm.mixing import mixed_documents
 from tidewater.llm.packing import pack, token_pieces
-from tidewater.llm.quality_rules import text_statistics
+from tidewater.llm.quality_rules import score_text, text_statistics
 from tidewater.llm.queries import quality_model, table, tokenizer_json
 from tidewater.llm.simhash import drop_near_duplicates
 from tidewater.session import materialize
@@ -24,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     statistics = text_statistics(F.col("text"))
     labelled = table(spark, tables_dir, "labels").select("doc_id")
     known = docs.join(labelled, "doc_id", "left_semi").select("doc_id", *[c.alias(n) for n, c in statistics.items()])
-    return docs.where(quality_model(spark, known, tables_dir).score(statistics) >= 0.5)
+    return docs.where(score_text(quality_model(spark, known, tables_dir), F.col("text")) >= 0.5)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 
 from tidewater.plans import loggers
 
-from conftest import tables_dir
+from table_checks import tables_dir
 
 SCALES = ["sf0.01", "odd"]
 

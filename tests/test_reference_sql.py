@@ -10,7 +10,7 @@ from tidewater.plans import detection, loggers, receivers
 from tidewater.plans import receivers_sql as rs
 from tidewater.plans import worksheet_sql as ws
 
-from conftest import assert_same_rows, duck, tables_dir
+from table_checks import assert_same_rows, duck, tables_dir
 
 SQL_DIR = Path(receivers.__file__).parent / "sql"
 

@@ -13,7 +13,7 @@ from tidewater.plans.receivers import ReceiverChain, load_receivers
 from tidewater.sources.tables import read_table
 from tidewater.streaming import ingest
 
-from conftest import tables_dir
+from table_checks import tables_dir
 
 SCALE = "sf0.001"
 

@@ -38,7 +38,10 @@ OFFSET_ZONE = r"^[+-]\d{2}:\d{2}$"
 def known_zones(spark) -> DataFrame:
     """The IANA time-zone names: a fixed list of about 600 rows."""
     from zoneinfo import available_timezones
-    return spark.createDataFrame([(z,) for z in sorted(available_timezones())], "zone string")
+    names = sorted(available_timezones())
+    if not names:
+        raise RuntimeError("no time-zone data on this machine: install the tzdata package")
+    return spark.createDataFrame([(z,) for z in names], "zone string")
 
 
 def resolve_zone(df: DataFrame, col: str) -> DataFrame:
@@ -123,7 +126,7 @@ def _stored_numbers(stored: DataFrame) -> DataFrame:
     cut = F.length(pid) - F.col("k")
     return splits.select(
         F.expr("substring(pid, 1, length(pid) - k)").alias("prefix"),
-        F.expr("cast(substring(pid, length(pid) - k + 1) as long)").alias("n"),
+        F.expr("try_cast(substring(pid, length(pid) - k + 1) as long)").alias("n"),
     ).where(cut >= 0).groupBy("prefix").agg(F.max("n").alias("base"))
 
 
@@ -248,12 +251,12 @@ def match_raw_files(sheet: DataFrame, logger_files: DataFrame, pid_lengths) -> D
     named = sheet.select("m_uid", "pid", F.col("file_name").alias("path")).join(paths, "path")
     named = named.select("m_uid", "file_id", "path", F.lit("named").alias("match_kind"))
     rest = sheet.select("m_uid", "pid").join(named.select("m_uid"), "m_uid", "left_anti")
-    subs = None
+    subs = paths.select("path", "file_id", F.lit("").alias("pid")).where(F.lit(False))
     for n in sorted(pid_lengths):
         part = paths.select("path", "file_id", F.explode(F.sequence(
             F.lit(1), F.greatest(F.length("path") - n + 1, F.lit(1)))).alias("at")).select(
             "path", "file_id", F.expr(f"substring(path, at, {n})").alias("pid"))
-        subs = part if subs is None else subs.unionByName(part)
+        subs = subs.unionByName(part)
     cands = rest.join(subs.distinct(), "pid")
     best = cands.groupBy("m_uid").agg(F.min(F.struct(
         (~F.col("path").endswith(".csv")).alias("not_csv"), "path", "file_id")).alias("b"))

@@ -43,9 +43,6 @@ from tidewater.sources.files import first_index
 # Zone of local wall times in files that do not name one.
 LOCAL_ZONE = "America/Halifax"
 
-# Lines searched for a format's column-header or body-marker line.
-HEADER_SEARCH_LINES = 100
-
 # CTS column names, matched case-insensitively after trimming.
 CTS_COLUMNS = (("serial", "Serial_number"), ("date", "Date"), ("time", "Time"),
                ("temp", "Temperature"), ("depth", "Log Depth(m)"), ("lat", "Latitude"),
@@ -65,7 +62,7 @@ def _fmt(name: str) -> Column:
 
 def _header_index() -> Column:
     """1-based index of the column-header line, by format (0 if not found)."""
-    lines = F.slice(F.col("head"), 1, HEADER_SEARCH_LINES)
+    lines = F.col("lines")
     after_block = F.coalesce(F.col("block_end"), F.lit(0)) + 1
     return (
         F.when(_fmt("minilog"), first_index(lines, lambda l: l.contains("Date(")))
@@ -97,7 +94,7 @@ def _first_block_latitude(lines: Column) -> Column:
 
 def file_properties(classified: DataFrame) -> DataFrame:
     """Add the per-file parsing properties of every classified logger file."""
-    lines = F.col("head")
+    lines = F.col("lines")
     df = classified.where(F.col("format") != "unknown").withColumn("hdr_idx", _header_index())
     header = F.when(F.col("hdr_idx") > 0, F.get(lines, F.col("hdr_idx") - 1))
     # Lines before the body: the only place file-level tags are looked for.
@@ -146,7 +143,7 @@ def file_properties(classified: DataFrame) -> DataFrame:
     cts_idx = {key: _column_index(cells, (lambda n: lambda x: x == n)(name.lower()))
                for key, name in CTS_COLUMNS}
     df = df.select(
-        "file_id", "path", "format", "has_header", "lines", "head", "hdr_idx", "sep",
+        "file_id", "path", "format", "has_header", "lines", "block_start", "block_end", "hdr_idx", "sep",
         fahrenheit.alias("fahrenheit"), offset_min.alias("offset_min"), zone.alias("zone"),
         F.when(_fmt("seabird"), _first_block_latitude(lines)).alias("file_lat"),
         i_date.alias("i_date"), F.when(i_time != i_date, i_time).alias("i_time"),
@@ -294,7 +291,7 @@ def sampling_interval(all_readings: DataFrame, props: DataFrame) -> DataFrame:
     header_rate = props.where(_fmt("minilog")).select(
         "file_id",
         rate_to_seconds(F.regexp_extract(
-            F.array_join(F.slice(F.col("head"), 1, F.greatest(F.col("hdr_idx"), F.lit(1))), "\n"),
+            F.array_join(F.slice(F.col("lines"), 1, F.greatest(F.col("hdr_idx"), F.lit(1))), "\n"),
             r"Sample (?:Interval|Period)\s*[:=]\s*([0-9: .]+)", 1)).alias("header_seconds"))
     out = gaps.join(header_rate, "file_id", "left")
     seconds = F.when(_fmt("minilog"), F.col("header_seconds")) \

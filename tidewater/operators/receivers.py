@@ -253,7 +253,7 @@ def buffer_windows(deployments: DataFrame, readings: DataFrame,
         .groupBy(*DEPLOYMENT_KEY).agg(F.count(F.lit(1)).alias("n_in_window"))
     kept = join_null_safe(win, counted, list(DEPLOYMENT_KEY))
     stored = stored_station_counts(store_meta)
-    kept = kept.join(F.broadcast(stored), "station_name", "left")
+    kept = kept.join(stored, "station_name", "left")
     rank = F.row_number().over(
         Window.partitionBy("station_name").orderBy(
             "start_time", "export_path", F.col("effective_deploy_time").asc_nulls_last()))

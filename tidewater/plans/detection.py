@@ -160,6 +160,8 @@ def select_bottom(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_bottom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings likely taken on the sea floor, with the features that decided it."""
-    return detect.select_bottom(DetectionChain(spark, tables_dir).smoothed).select(
+    c = DetectionChain(spark, tables_dir)
+    judged = c.nearest.select(KEY).distinct()  # a series without a station in reach is not judged
+    return detect.select_bottom(c.smoothed).join(judged, KEY, "left_semi").select(
         "export_path", "line_no", KEY, "t_date", "temp", "air_time", "air_temp", "step",
         "anomaly", "confidence", "smoothed")

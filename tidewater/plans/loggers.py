@@ -268,19 +268,18 @@ def _native_value(kvs, *keys) -> "F.Column":
     return F.get(hit, 0)["v"]
 
 
-def read_native_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+def native_metadata(c: LoggerChain) -> DataFrame:
     """Each logger file's own header: project, recorder type and ID, span, rate,
     and optional position, depth, notes and QAQC.
 
     Only the lines before the body are read, without the custom block.  A
     Minilog device name splits into type (first three dash parts) and ID
     (fourth); Sea-Bird names model and serial on one line; other formats give
-    a serial number.  Start and end fall back to the file's first and last
-    reading; the rate is the series' recording rate.
+    a serial number.  Start and end are shifted to UTC like the readings and fall back to
+    the file's first and last reading; the rate is the series' recording rate.
     """
-    c = LoggerChain(spark, tables_dir)
     p = c.props.where(F.col("format") != "cts")
-    pre = F.filter(F.slice("head", 1, F.greatest(F.col("hdr_idx") - 1, F.lit(0))),
+    pre = F.filter(F.slice("lines", 1, F.greatest(F.col("hdr_idx") - 1, F.lit(0))),
                    lambda l: ~l.contains("SCHEADER>") & ~l.rlike("^<[A-Z]+>"))
     kvs = F.transform(F.filter(pre, lambda l: l.rlike(NATIVE_LINE)), lambda l: F.struct(
         F.regexp_extract(l, NATIVE_LINE, 1).alias("k"), F.regexp_extract(l, NATIVE_LINE, 2).alias("v")))
@@ -291,7 +290,10 @@ def read_native_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     def ts(v):
         return F.coalesce(F.try_to_timestamp(v, F.lit("yyyy-M-d H:m:s")),
                           F.try_to_timestamp(v, F.lit("yyyy-M-d,H:m:s")))
-    meta = p.select("file_id", "format", kvs.alias("kvs"), sb.alias("sb")).select(
+    def utc(local):
+        fixed = F.timestamp_micros(F.unix_micros(local) - (F.col("offset_min") * 60_000_000).cast("long"))
+        return F.coalesce(fixed, F.to_utc_timestamp(local, F.col("zone")))
+    meta = p.select("file_id", "format", "offset_min", "zone", kvs.alias("kvs"), sb.alias("sb")).select(
         "file_id", "format",
         _native_value(F.col("kvs"), "Study Description", "Study ID").alias("project"),
         F.coalesce(F.when(device.isNotNull(), F.array_join(F.slice(dev_parts, 1, 3), "-")),
@@ -300,8 +302,8 @@ def read_native_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.get(dev_parts, 3), _native_value(F.col("kvs"), "Serial Number"),
                    F.when(F.col("sb").isNotNull(), F.regexp_extract("sb", SEABIRD_LINE, 2))
                    ).alias("recorder_id"),
-        ts(_native_value(F.col("kvs"), "Study Start Time", "Start Time")).alias("h_start"),
-        ts(_native_value(F.col("kvs"), "Study Stop Time", "Finish Time")).alias("h_end"),
+        utc(ts(_native_value(F.col("kvs"), "Study Start Time", "Start Time"))).alias("h_start"),
+        utc(ts(_native_value(F.col("kvs"), "Study Stop Time", "Finish Time"))).alias("h_end"),
         to_double(_native_value(F.col("kvs"), "Latitude")).alias("lat"),
         to_double(_native_value(F.col("kvs"), "Longitude")).alias("lon"),
         to_double(_native_value(F.col("kvs"), "Depth")).alias("depth_m"),
@@ -316,6 +318,11 @@ def read_native_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "lat", "lon", "depth_m", "notes", "qaqc")
 
 
+def read_native_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each logger file's own header says."""
+    return native_metadata(LoggerChain(spark, tables_dir))
+
+
 def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column-header line of each file and the 0-based cell of each quantity."""
     return LoggerChain(spark, tables_dir).props.select(
@@ -331,10 +338,10 @@ def clean_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header lines before each file's body, without the custom block, tabs or
     doubled commas, with degree-sign spellings repaired."""
     p = LoggerChain(spark, tables_dir).props
-    lines = p.select("file_id", "has_header", "hdr_idx",
-                     F.posexplode(F.slice("head", 1, F.col("hdr_idx"))).alias("pos", "line"))
-    in_block = F.col("line").rlike(r"^\s*<")
+    lines = p.select("file_id", "block_start", "block_end",
+                     F.posexplode(F.slice("lines", 1, F.col("hdr_idx"))).alias("pos", "line"))
+    in_block = F.coalesce((F.col("pos") + 1).between(F.col("block_start"), F.col("block_end")), F.lit(False))
     cleaned = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.col("line"), "\t", ""),
                                                 ",,+", ","), DEGREE_SPELLINGS, "°$2")
-    return lines.where(~(F.col("has_header") & in_block)).select(
+    return lines.where(~in_block).select(
         "file_id", (F.col("pos") + 1).cast("long").alias("line_no"), cleaned.alias("line"))

@@ -36,7 +36,7 @@ from tidewater.operators import manifest as mf
 from tidewater.operators import readers as rd
 from tidewater.operators.store import DEPLOYMENTS_SCHEMA, Store, conform
 from tidewater.plans.detection import DetectionChain
-from tidewater.plans.loggers import LoggerChain, sheet_windows
+from tidewater.plans.loggers import LoggerChain, native_metadata, sheet_windows
 from tidewater.session import materialize, run_dir
 
 # Provenance tags of the window-choice branches.
@@ -82,7 +82,8 @@ class LoggerLoad:
             F.col("path").alias("export_path"), "line_no", "t_uid", "t_date", "temp")
         chain = DetectionChain(self.spark, self.c.tables_dir, readings=series,
                                positions=need.select("t_uid", "lat", "lon"))
-        bottom = detect.select_bottom(chain.smoothed)
+        # without a weather station in reach there is nothing to judge a series by
+        bottom = detect.select_bottom(chain.smoothed).join(chain.nearest.select("t_uid").distinct(), "t_uid", "left_semi")
         return bottom.groupBy("t_uid").agg(F.min("t_date").alias("det_start"),
                                            F.max("t_date").alias("det_end"))
 
@@ -191,15 +192,17 @@ class LoggerLoad:
 
 
 def folder_deployments(c: LoggerChain) -> DataFrame:
-    """Declared deployments of the new, valid header files of a folder."""
+    """Declared deployments of the new, valid header files of a folder.
+
+    Recorder and rate come from each file's own header.
+    """
     man = c.manifest.select("file_id", "path", "project", "location", "port", "notes")
-    d = c.declared.join(c.pids, "file_id").join(man, "file_id")
+    own = native_metadata(c).select("file_id", "recorder_type", "recorder_id", F.col("recording_rate").cast("string"))
+    d = c.declared.join(c.pids, "file_id").join(man, "file_id").join(own, "file_id", "left")
     return d.select(
         "t_uid", "pid", "file_id", "path", "start_time", "end_time", "lat",
         F.col("lon_w").alias("lon"), "depth_m", "project", "location", "port", "notes",
-        F.lit(None).cast("string").alias("qaqc"), F.lit(None).cast("string").alias("recorder_type"),
-        F.lit(None).cast("string").alias("recorder_id"),
-        F.lit(None).cast("string").alias("recording_rate"))
+        F.lit(None).cast("string").alias("qaqc"), "recorder_type", "recorder_id", "recording_rate")
 
 
 def sheet_deployments(c: LoggerChain) -> DataFrame:

@@ -84,8 +84,5 @@ def materialize(spark: SparkSession, df: DataFrame, label: str = "stage") -> Dat
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new folder under the shared folder for one run of one job."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -21,9 +21,9 @@ SKIPPED_PATH_PARTS = ("ReceiverPlots", "Thumbs")
 # Lines examined to decide a file's format, and to find its header block.
 CLASSIFY_LINES = 80
 HEADER_LINES = 50
-# Leading lines kept apart from the full line array: every file-level
-# property is read from them, so the whole text is split only once.
-HEAD_LINES = 100
+# Leading lines kept apart from the full line array: a file's format and its
+# header block are read from them.
+HEAD_LINES = max(CLASSIFY_LINES, HEADER_LINES)
 
 BLOCK_START = "<SCHEADER>"
 BLOCK_END = "</SCHEADER>"
@@ -82,8 +82,8 @@ def _block_bounds(head: Column):
 def with_lines(scanned: DataFrame) -> DataFrame:
     """Add ``lines``, the array of the file's lines, and ``head``, its first lines.
 
-    ``head`` comes from a split bounded to ``HEAD_LINES`` pieces, so the many
-    file-level tests never re-split the whole text.
+    ``head`` comes from a split bounded to ``HEAD_LINES`` pieces, so the
+    format tests never re-split the whole text.
     """
     head = F.slice(F.split(F.col("text"), "\r?\n", HEAD_LINES + 1), 1, HEAD_LINES)
     return scanned.withColumn("lines", split_lines(F.col("text"))).withColumn("head", head)
