@@ -127,8 +127,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFram
     rows = taken.join(texts, taken["doc_id"].eqNullSafe(texts["id_of_text"])
                       & (taken["text_hash"] == texts["hash_of_text"]))
     words = F.split("text", rf"(?<={SPACE[:-1]})(?={WORD[:-1]})")
-    rows = rows.withColumn("text", F.regexp_replace("text", rf"^{SPACE}", "")).withColumn("words", words)
-    text = F.array_join(F.flatten(F.transform("spans", lambda s: F.slice(
-        "words", (s["start"] + 1).cast("int"), s["length"].cast("int")))), "")
-    rows = rows.withColumn("text", text)
+    rows = rows.withColumn("text", F.regexp_replace("text", rf"^{SPACE}", ""))
+    # bound to a variable, or the text would be split again for every span
+    text = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform("spans", lambda s: F.slice(
+        w, (s["start"] + 1).cast("int"), s["length"].cast("int")))), ""))
+    rows = rows.withColumn("text", F.get(text, F.lit(0)))
     return rows.select(*[F.length("text").cast(t).alias(c) if c == "n_chars" else F.col(c) for c, t in docs.dtypes])

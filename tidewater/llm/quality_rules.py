@@ -23,10 +23,15 @@ from tidewater.session import materialize
 Rule = tuple[tuple[str, str, float], ...]
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text; a null text has those of an empty one."""
+def text_parts(text: Column) -> dict[str, Column]:
+    """A text with its words and lines; a null text is an empty one."""
     text = F.coalesce(text, F.lit(""))
-    words, lines = F.split(F.lower(text), SPACE), F.split(text, "\n")
+    return {"text": text, "words": F.split(F.lower(text), SPACE), "lines": F.split(text, "\n")}
+
+
+def text_statistics(text: Column, parts: Column | None = None) -> dict[str, Column]:
+    """Statistics of a whole text; ``parts`` is a struct of its :func:`text_parts`, if at hand."""
+    text, words, lines = (parts[n] if parts is not None else c for n, c in text_parts(text).items())
 
     def share(pattern: str) -> Column:
         return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.greatest(F.length(text), F.lit(1))
@@ -59,12 +64,14 @@ class RuleModel:
 def score_text(model: RuleModel, text: Column) -> Column:
     """A model's score of a text as one column.
 
-    The statistics are bound to a variable: many rules use each, and written out in every
-    rule they would be computed as often.
+    Words and statistics are bound to variables: many rules use each, and written out in
+    every rule they would be computed as often.
     """
-    statistics = text_statistics(text)
-    once = F.array(F.struct(*[c.alias(n) for n, c in statistics.items()]))
-    return F.get(F.transform(once, lambda s: model.score({n: s[n] for n in statistics})), F.lit(0))
+    def once(columns: dict[str, Column]) -> Column:
+        return F.struct(*[c.alias(n) for n, c in columns.items()])
+    names = list(text_statistics(text))
+    statistics = F.transform(F.array(once(text_parts(text))), lambda p: once(text_statistics(text, p)))
+    return F.get(F.transform(statistics, lambda s: model.score({n: s[n] for n in names})), F.lit(0))
 
 
 def holds(rule: Rule, statistics: dict[str, Column]) -> Column:
