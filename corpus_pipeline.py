@@ -23,7 +23,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """Documents that the quality rules accept."""
     statistics = text_statistics(F.col("text"))
     labelled = table(spark, tables_dir, "labels").select("doc_id")
-    known = docs.join(labelled, "doc_id", "left_semi").select("doc_id", *[c.alias(n) for n, c in statistics.items()])
+    known = materialize(spark, docs.join(labelled, "doc_id", "left_semi").select(
+        "doc_id", *[c.alias(n) for n, c in statistics.items()]), "statistics")
     return docs.where(score_text(quality_model(spark, known, tables_dir), F.col("text")) >= 0.5)
 
 
