@@ -233,7 +233,8 @@ def worksheet_manifest(sheet: DataFrame) -> DataFrame:
     return typed.where(keep)
 
 
-def _earliest_arrival(logger_files: DataFrame) -> DataFrame:
+def earliest_arrival(logger_files: DataFrame) -> DataFrame:
+    """Each path with the file ID of its first arrival."""
     return logger_files.groupBy("path").agg(
         F.min(F.struct("received_at", "file_id")).alias("a")
     ).select("path", F.col("a.file_id").alias("file_id"))
@@ -247,7 +248,7 @@ def match_raw_files(sheet: DataFrame, logger_files: DataFrame, pid_lengths) -> D
     "path contains pid" becomes "some substring equals pid".  Paths ending
     ``.csv`` are preferred, then the first path in order.
     """
-    paths = _earliest_arrival(logger_files)
+    paths = earliest_arrival(logger_files)
     named = sheet.select("m_uid", "pid", F.col("file_name").alias("path")).join(paths, "path")
     named = named.select("m_uid", "file_id", "path", F.lit("named").alias("match_kind"))
     rest = sheet.select("m_uid", "pid").join(named.select("m_uid"), "m_uid", "left_anti")

@@ -205,6 +205,8 @@ def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date
     n, nk, rank = F.col("__n"), F.col("__nk"), F.col("__rank")
     fit = (n >= 4)
     ranked = ranked.where(fit).withColumn("__xs", (F.col("__x") - F.col("__x0")) / (F.col("__x1") - F.col("__x0")))
+    # Read for the knots, then for every reading's interval: written once.
+    ranked = materialize(scored.sparkSession, ranked.select(key, time_col, "__xs", "__rank", "__n", "__nk"), "spline-times")
     # Knot k sits at rank 1 + floor((n - 1) * k / (nk - 1)).
     k_cand = F.floor(((rank - 1) * (nk - 1) + (n - 2)) / (n - 1))
     is_knot = (1 + F.floor((n - 1) * k_cand / (nk - 1))) == rank
@@ -227,7 +229,7 @@ def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date
     rights = [None] + [F.get(F.col("__U"), i + j) - u for j in range(1, DEGREE + 1)]
     basis = _basis_exprs(u, lefts, rights)
     # Read twice (normal equations, then fitted values): written once.
-    rows = materialize(scored.sparkSession, rows.withColumn("__b", F.array(*basis)).drop("__U"),
+    rows = materialize(scored.sparkSession, rows.withColumn("__b", F.array(*basis)).drop("__U", "__knots"),
                        "spline-rows")
     y = F.col(value_col).cast("double")
     entries = rows.select(
@@ -252,7 +254,7 @@ def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date
     fitted_rows = join_null_safe(rows, coefs, [key])
     fitted = sum(F.get(F.col("__b"), a) * F.get(F.col("coef"), F.col("__ival") + a) for a in range(4))
     fitted_rows = fitted_rows.withColumn(out_col, fitted).drop(
-        "__xs", "__ival", "__knots", "__b", "coef", "__x")
+        "__xs", "__ival", "__b", "coef", "__x")
     raw = base.join(stats.where(~fit).select(key), key, "left_semi") \
         .withColumn(out_col, F.col(value_col).cast("double")).drop("__x")
     return fitted_rows.unionByName(raw)

@@ -5,6 +5,7 @@ A store is a folder of four Parquet tables::
     <root>/main/readings      <root>/main/deployments
     <root>/staged/readings    <root>/staged/deployments
 
+and a fifth, ``<root>/rejects``, of what loads refused and why.
 Readings are partitioned by year and month of ``t_date``.  Main deployments
 may also include rows that already exist elsewhere (``main_base``, such as
 an existing deployments table), so a new store can start from them.
@@ -22,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DoubleType, IntegerType, StringType, StructField, StructType, TimestampType,
+    DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from tidewater.session import materialize
@@ -47,6 +48,11 @@ DEPLOYMENTS_SCHEMA = StructType([
     StructField("haul_date_end", TimestampType()),
 ])
 
+REJECTS_SCHEMA = StructType([
+    StructField("m_uid", StringType()), StructField("file_id", LongType()),
+    StructField("path", StringType()), StructField("reason", StringType()),
+])
+
 READINGS_COLUMNS = tuple(f.name for f in READINGS_SCHEMA.fields)
 DEPLOYMENTS_COLUMNS = tuple(f.name for f in DEPLOYMENTS_SCHEMA.fields)
 
@@ -115,6 +121,13 @@ class Store:
         self._write_readings(new_r, staged)
         new_d.write.mode("append").parquet(self._path("deployments", staged))
 
+    def write_rejects(self, rejects: DataFrame) -> None:
+        """Add the files and deployments that a load refused, with their reasons."""
+        conform(rejects, REJECTS_SCHEMA).write.mode("append").parquet(f"{self.root.rstrip('/')}/rejects")
+
+    def rejects(self) -> DataFrame:
+        return self.spark.read.schema(REJECTS_SCHEMA).parquet(f"{self.root.rstrip('/')}/rejects")
+
     def promote(self) -> None:
         """Copy staged rows into main once; a staged uid already in main is skipped."""
         self.append(self.readings(staged=True), self.deployments(staged=True), staged=False)

@@ -172,7 +172,7 @@ class LoggerLoad:
         """Deployments left with no window: no review, and no usable suggestion."""
         has = self.final_readings.select("t_uid").distinct()
         return self.deployments.join(has, "t_uid", "left_anti").select(
-            "path", "file_id", F.lit("no_window").alias("reason"))
+            F.col("t_uid").alias("m_uid"), "path", "file_id", F.lit("no_window").alias("reason"))
 
     def review_context(self) -> DataFrame:
         """Readings flagged suggested or not, cropped around the suggestion when
@@ -220,10 +220,12 @@ def sheet_deployments(c: LoggerChain) -> DataFrame:
         "notes", "qaqc", "recorder_type", "recorder_id", "recording_rate")
 
 
-def _stage(load: LoggerLoad, label: str) -> Store:
+def _stage(load: LoggerLoad, refused: DataFrame, label: str) -> Store:
+    """Write a load to a new store: its staged tables, and what was refused before and in it."""
     store = Store(load.spark, run_dir(load.spark, label), main_base=load.c.store_meta)
     store.reset_staging()
     store.append(load.final_readings, load.deployment_rows, staged=True)
+    store.write_rejects(refused.unionByName(load.window_rejects, allowMissingColumns=True))
     return store
 
 
@@ -231,14 +233,16 @@ def ingest_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folder load into the staged store; returns the staged deployment rows."""
     c = LoggerChain(spark, tables_dir)
     load = LoggerLoad(c, folder_deployments(c))
-    return _stage(load, "ingest-directory").deployments(staged=True)
+    refused = mf.load_rejects(c.arrivals, c.classified, c.validity)
+    return _stage(load, refused, "ingest-directory").deployments(staged=True)
 
 
 def ingest_worksheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Worksheet load into the staged store; returns the staged deployment rows."""
     c = LoggerChain(spark, tables_dir)
     load = LoggerLoad(c, sheet_deployments(c))
-    return _stage(load, "ingest-worksheet").deployments(staged=True)
+    refused = c.matches.where("match_kind = 'missing'").select("m_uid", F.lit("no_raw_file").alias("reason"))
+    return _stage(load, refused, "ingest-worksheet").deployments(staged=True)
 
 
 def suggest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,4 +304,5 @@ def folder_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     lists that do not line up) and declared deployments left with no window."""
     c = LoggerChain(spark, tables_dir)
     load = LoggerLoad(c, folder_deployments(c))
-    return mf.load_rejects(c.arrivals, c.classified, c.validity).unionByName(load.window_rejects)
+    return mf.load_rejects(c.arrivals, c.classified, c.validity).unionByName(
+        load.window_rejects.drop("m_uid"))

@@ -2,8 +2,8 @@
 
 Each public function takes ``(spark, tables_dir)``, streams its input table
 to the end (``availableNow``), and returns what the stream wrote.  Outputs
-and checkpoints go to a new folder under the shared checkpoint folder, so
-a run can be restarted from its checkpoint.
+and checkpoints go to a new folder under the shared checkpoint folder.
+``incremental_ingest`` can be given a folder of its own to continue in.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from tidewater.sources.tables import read_table
 from tidewater.streaming import ingest
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's files as a stream, a few files per micro-batch.
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A table's files as a stream, up to ``files_per_batch`` per micro-batch.
 
     The table is either a folder of Parquet files or one file; a single
     file is streamed from its parent folder, filtered by its name.
@@ -57,22 +57,23 @@ def receiver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.readings(staged=True)
 
 
-def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Load each newly dropped logger file once through the full folder load.
 
     Each micro-batch takes the first arrivals of paths not yet stored or
     loaded, runs the folder load on just those files (project IDs continue
     after every ID already stored or staged) and appends the result to the
     staged store.  A replayed batch finds its paths already emitted and
-    loads nothing.  Returns the staged deployment rows.
+    loads nothing.  ``folder`` holds the store and the checkpoint: a later call
+    with the same one loads only what arrived since.  Returns the staged
+    deployment rows.
     """
     from tidewater.plans.loggers import LoggerChain
     from tidewater.plans.pipelines import LoggerLoad, folder_deployments
 
-    base = run_dir(spark, "incremental-ingest")
+    base = folder or run_dir(spark, "incremental-ingest")
     store_meta = read_table(spark, tables_dir, "store_meta")
     store = Store(spark, f"{base}/store", main_base=store_meta)
-    store.reset_staging()
     arrivals_dir = f"{base}/arrivals"
     files_schema = read_table(spark, tables_dir, "logger_files").schema
 

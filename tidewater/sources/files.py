@@ -55,16 +55,20 @@ def split_lines(text: Column) -> Column:
     return F.split(text, "\r?\n")
 
 
+def considered(logger_files: DataFrame) -> DataFrame:
+    """Dropped files a load considers: those outside plot and thumbnail folders."""
+    keep = F.lit(True)
+    for part in SKIPPED_PATH_PARTS:
+        keep = keep & ~F.col("path").contains(part)
+    return logger_files.where(keep)
+
+
 def scan_logger_files(logger_files: DataFrame) -> DataFrame:
     """Dropped files a load considers, with their content decoded to text.
 
-    Paths under plot or thumbnail folders are left out; every arrival of a
-    path is its own row.
+    Every arrival of a path is its own row.
     """
-    keep = F.lit(True)
-    for part in SKIPPED_PATH_PARTS:
-        keep = keep & ~F.col("path").contains(part)
-    return logger_files.where(keep).select(
+    return considered(logger_files).select(
         "file_id", "path", "received_at", decode_text(F.col("content")).alias("text"))
 
 
