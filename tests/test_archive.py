@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tidewater.operators import readers as rd
 from tidewater.plans import archive
 
 FILES = "file_id long, path string, received_at timestamp, size_bytes long, content binary"
@@ -57,3 +58,15 @@ def test_cts_deployments_get_their_own_logger_only(spark, tmp_path):
                  for r in archive.load_cts_deployments(spark, str(tmp_path)).collect())
     assert got == [("ABC001-1", 2, 2, 9.5, -64.3, True), ("ABC001-1", 2, 4, 9.0, -64.3, False),
                    ("ABC001-2", 2, 3, 8.0, -60.0, None)]
+
+
+def test_position_and_depth_by_format(spark):
+    names = "format string, lat double, lon double, depth_m double, h_lat double, h_lon double, h_depth double, " \
+            "d_lat double, d_lon double, d_depth double"
+    rest = (1.0, 2.0, 3.0, 4.0, 5.0, 6.0)
+    rows = [("cts", None, 7.0, None, *rest), ("seabird", None, None, 9.0, *rest), ("minilog", None, None, None, *rest),
+            ("minilog", None, None, None, None, None, 3.0, 4.0, 5.0, None), ("hobo_channels", None, None, None, *rest),
+            ("staroddi", None, None, 8.0, *rest)]
+    got = rd.resolve_position_depth(spark.createDataFrame(rows, names)).select("lat_dd", "lon_dd", "depth_m").collect()
+    assert [tuple(r) for r in got] == [(None, -7.0, None), (1.0, -2.0, 9.0), (1.0, -2.0, 6.0), (4.0, -5.0, 3.0),
+                                       (1.0, -2.0, None), (1.0, -2.0, None)]

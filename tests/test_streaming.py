@@ -3,14 +3,15 @@ give the batch result with nothing lost or repeated."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tidewater.operators.store import Store
-from tidewater.plans import loggers, receivers
+from tidewater.plans import loggers, pipelines, receivers, streams
 from tidewater.plans.receivers import ReceiverChain, load_receivers
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import TABLES, read_table
 from tidewater.streaming import ingest
 
 from table_checks import tables_dir
@@ -72,3 +73,20 @@ def test_receiver_stream_any_order_and_restart(spark):
     got = sorted(map(tuple, store.readings(staged=True).collect()))
     want = sorted(map(tuple, receivers.receiver_readings(spark, src).collect()))
     assert got == want
+
+
+def test_incremental_load_continues_in_its_folder(spark):
+    src = tables_dir(SCALE)
+    work = tempfile.mkdtemp(prefix="incremental-test-")
+    for name in TABLES:
+        if name != "logger_files":
+            os.symlink(f"{src}/{name}.parquet", f"{work}/{name}.parquet")
+    files = read_table(spark, src, "logger_files")
+    early = F.col("received_at") < "2024-06-01"
+    files.where(early).coalesce(1).write.parquet(f"{work}/logger_files.parquet")
+    first = streams.incremental_ingest(spark, work, f"{work}/load").count()
+    files.where(~early).coalesce(1).write.mode("append").parquet(f"{work}/logger_files.parquet")
+    got = streams.incremental_ingest(spark, work, f"{work}/load").select("m_uid", "file_s", "haul_date_start").collect()
+    assert 0 < first < len(got) == len({r["m_uid"] for r in got})
+    want = pipelines.ingest_directory(spark, src).select("file_s", "haul_date_start").collect()
+    assert sorted(map(tuple, want)) == sorted(tuple(r)[1:] for r in got)

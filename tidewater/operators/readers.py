@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import blank_to_null, strip_ws, to_double
-from tidewater.functions.geo import depth_from_pressure, fahrenheit_to_celsius
+from tidewater.functions.geo import depth_from_pressure, fahrenheit_to_celsius, west_longitude
 from tidewater.sources.files import first_index
 
 # Zone of local wall times in files that do not name one.
@@ -263,6 +263,24 @@ def union_readings(all_readings: DataFrame) -> DataFrame:
     return all_readings.select(*READING_COLUMNS)
 
 
+def resolve_position_depth(readings: DataFrame) -> DataFrame:
+    """Replace ``lat``, ``lon`` and ``depth_m`` of readings by ``lat_dd``, ``lon_dd`` and ``depth_m``.
+
+    ``h_lat, h_lon, h_depth`` come from the file's own header, ``d_lat, d_lon,
+    d_depth`` from the deployment.  Where a format has a column its cell
+    counts, blank or not: CTS positions and depths, and the depth that
+    Sea-Bird pressure gives.  Else a position is the header's, then the
+    deployment's; a Minilog or plain file's depth is the deployment's, then the
+    header's.  HOBO and Star-Oddi readings have no depth.
+    """
+    def position(own: str) -> Column:
+        return F.when(_fmt("cts"), F.col(own)).otherwise(F.coalesce(f"h_{own}", f"d_{own}"))
+    depth = F.when(_fmt("cts") | _fmt("seabird"), F.col("depth_m")).when(
+        _fmt("minilog") | _fmt("generic"), F.coalesce("d_depth", "h_depth"))
+    placed = readings.withColumns({"lat_dd": position("lat"), "lon_dd": west_longitude(position("lon")), "depth_m": depth})
+    return placed.drop("lat", "lon", "h_lat", "h_lon", "h_depth", "d_lat", "d_lon", "d_depth")
+
+
 def series_extent(all_readings: DataFrame) -> DataFrame:
     """First and last reading time of each series, in file (line) order."""
     return all_readings.groupBy("file_id", "serial").agg(

@@ -268,15 +268,14 @@ def _native_value(kvs, *keys) -> "F.Column":
     return F.get(hit, 0)["v"]
 
 
-def native_metadata(c: LoggerChain) -> DataFrame:
-    """Each logger file's own header: project, recorder type and ID, span, rate,
-    and optional position, depth, notes and QAQC.
+def native_header(c: LoggerChain) -> DataFrame:
+    """Each logger file's own header: project, recorder type and ID, span, and
+    optional position, depth, notes and QAQC.
 
     Only the lines before the body are read, without the custom block.  A
     Minilog device name splits into type (first three dash parts) and ID
     (fourth); Sea-Bird names model and serial on one line; other formats give
-    a serial number.  Start and end are shifted to UTC like the readings and fall back to
-    the file's first and last reading; the rate is the series' recording rate.
+    a serial number.  Start and end are shifted to UTC like the readings.
     """
     p = c.props.where(F.col("format") != "cts")
     pre = F.filter(F.slice("lines", 1, F.greatest(F.col("hdr_idx") - 1, F.lit(0))),
@@ -293,7 +292,7 @@ def native_metadata(c: LoggerChain) -> DataFrame:
     def utc(local):
         fixed = F.timestamp_micros(F.unix_micros(local) - (F.col("offset_min") * 60_000_000).cast("long"))
         return F.coalesce(fixed, F.to_utc_timestamp(local, F.col("zone")))
-    meta = p.select("file_id", "format", "offset_min", "zone", kvs.alias("kvs"), sb.alias("sb")).select(
+    return p.select("file_id", "format", "offset_min", "zone", kvs.alias("kvs"), sb.alias("sb")).select(
         "file_id", "format",
         _native_value(F.col("kvs"), "Study Description", "Study ID").alias("project"),
         F.coalesce(F.when(device.isNotNull(), F.array_join(F.slice(dev_parts, 1, 3), "-")),
@@ -309,9 +308,16 @@ def native_metadata(c: LoggerChain) -> DataFrame:
         to_double(_native_value(F.col("kvs"), "Depth")).alias("depth_m"),
         _native_value(F.col("kvs"), "Notes").alias("notes"),
         _native_value(F.col("kvs"), "QAQC").alias("qaqc"))
+
+
+def native_metadata(c: LoggerChain) -> DataFrame:
+    """Each file's own header, with the recording rate of its series.
+
+    Start and end fall back to the file's first and last reading.
+    """
     ext = rd.series_extent(c.readings).where(F.col("serial").isNull()).drop("serial", "n_readings")
     rate = rd.sampling_interval(c.readings, c.props).where(F.col("serial").isNull()).drop("serial")
-    out = meta.join(ext, "file_id", "left").join(rate, "file_id", "left")
+    out = native_header(c).join(ext, "file_id", "left").join(rate, "file_id", "left")
     return out.select("file_id", "format", "project", "recorder_type", "recorder_id",
                       F.coalesce("h_start", "start_time").alias("start_time"),
                       F.coalesce("h_end", "end_time").alias("end_time"), "recording_rate",

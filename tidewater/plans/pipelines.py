@@ -12,7 +12,7 @@ share the same steps:
    ``Plot_Clicked_Filtered``), else the suggestion; a deployment with
    neither is rejected;
 3. cut the file's readings to that window and give each reading a position
-   and depth (its own column first, then the deployment's declared value);
+   and depth by its format's rule (column, file header, deployment);
 4. build the stored deployment row: identity and position from the
    manifest, rate and recording span from the file, the kept span from the
    final window, and provenance tags in ``qaqc``;
@@ -36,7 +36,7 @@ from tidewater.operators import manifest as mf
 from tidewater.operators import readers as rd
 from tidewater.operators.store import DEPLOYMENTS_SCHEMA, Store, conform
 from tidewater.plans.detection import DetectionChain
-from tidewater.plans.loggers import LoggerChain, native_metadata, sheet_windows
+from tidewater.plans.loggers import LoggerChain, native_header, native_metadata, sheet_windows
 from tidewater.session import materialize, run_dir
 
 # Provenance tags of the window-choice branches.
@@ -52,6 +52,16 @@ DEPLOYMENT = ("t_uid", "pid", "file_id", "path", "start_time", "end_time", "lat"
               "recorder_id", "recording_rate")
 
 
+def header_places(c: LoggerChain) -> DataFrame:
+    """Position and depth in each file's own header, for files that give any.
+
+    A small table, written so that readings need not be shuffled to join it.
+    """
+    places = native_header(c).select("file_id", F.col("lat").alias("h_lat"), F.col("lon").alias("h_lon"),
+                                     F.col("depth_m").alias("h_depth"))
+    return materialize(c.spark, places.where(F.coalesce("h_lat", "h_lon", "h_depth").isNotNull()), "header-places")
+
+
 class LoggerLoad:
     """Shared frames of one logger load over a deployments table."""
 
@@ -63,7 +73,7 @@ class LoggerLoad:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self.c.readings.select("file_id", "serial", "line_no", "t_date", "temp", "depth_m",
+        return self.c.readings.select("file_id", "format", "serial", "line_no", "t_date", "temp", "depth_m",
                                       "inwater", "lat", "lon")
 
     @cached_property
@@ -124,12 +134,9 @@ class LoggerLoad:
         cut = suggested.unionByName(self.reviewed_cut.drop("qaqc_tag"))
         d = self.deployments.select("t_uid", F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"),
                                     F.col("depth_m").alias("d_depth"))
-        out = cut.join(d, "t_uid")
+        out = rd.resolve_position_depth(cut.join(d, "t_uid").join(header_places(self.c), "file_id", "left"))
         return materialize(self.spark, out.select(
-            "t_uid", "file_id", "line_no", "t_date",
-            F.coalesce("lat", "d_lat").alias("lat_dd"),
-            west_longitude(F.coalesce("lon", "d_lon")).alias("lon_dd"),
-            "temp", F.coalesce("depth_m", "d_depth").alias("depth_m"), "inwater"), "final-readings")
+            "t_uid", "file_id", "line_no", "t_date", "lat_dd", "lon_dd", "temp", "depth_m", "inwater"), "final-readings")
 
     @cached_property
     def provenance(self) -> DataFrame:
@@ -275,28 +282,44 @@ def resolve_position_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LoggerLoad(c, sheet_deployments(c)).final_readings
 
 
+def declared_places(c: LoggerChain) -> DataFrame:
+    """Each file's deployments from its header block, then the worksheet, as the array ``places``."""
+    def place(first: int, order: str, start: str, end: str, lat: str, lon: str, depth: str):
+        return F.struct(F.lit(first).alias("source"), F.col(order).cast("string").alias("order"), F.col(start).alias("start"),
+                        F.col(end).alias("end"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.col(depth).alias("depth"))
+    header = c.deployments.select("file_id", place(0, "j", "start_time", "end_time", "lat", "lon_w", "depth_m").alias("p"))
+    sheet = c.sheet.join(c.matches.where("file_id is not null").select("m_uid", "file_id"), "m_uid").select(
+        "file_id", place(1, "m_uid", "haul_date_start", "haul_date_end", "lat", "lon", "observed_depth").alias("p"))
+    return materialize(c.spark, header.unionByName(sheet).groupBy("file_id").agg(
+        F.array_sort(F.collect_list("p")).alias("places")), "declared-places")
+
+
 def standardize_loggers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Samples of every logger file with the file's declared position and depth.
+    """Samples of every logger file with position and depth resolved.
 
-    A reading keeps its own position or depth column where the format has
-    one; otherwise it takes the header block's first declared position and
-    depth, or the matched worksheet row's.
+    Where a file serves several deployments, a reading belongs to the first
+    whose window holds it, and to none outside all windows.
     """
     c = LoggerChain(spark, tables_dir)
-    first = c.deployments.where(F.col("j") == 1).select(
-        "file_id", F.col("lat").alias("h_lat"), F.col("lon_w").alias("h_lon"),
-        F.col("depth_m").alias("h_depth"))
-    sheet = c.sheet.join(c.matches.where(F.col("file_id").isNotNull()).select("m_uid", "file_id"), "m_uid") \
-        .groupBy("file_id").agg(F.min_by(F.struct("lat", "lon", "observed_depth"), "m_uid").alias("s"))
-    r = rd.union_readings(c.readings).join(
-        c.readings.select("file_id", "line_no", F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon")),
-        ["file_id", "line_no"])
-    r = r.join(first, "file_id", "left").join(sheet, "file_id", "left")
-    return r.select(
-        "file_id", "serial", "line_no", "format", "t_date", "temp",
-        F.coalesce("r_lat", "h_lat", F.col("s.lat")).alias("lat_dd"),
-        west_longitude(F.coalesce("r_lon", "h_lon", F.col("s.lon"))).alias("lon_dd"),
-        F.coalesce("depth_m", "h_depth", F.col("s.observed_depth")).alias("depth_m"), "inwater")
+    at = F.col("t_date")
+    within = F.filter("places", lambda p: (p["start"] <= at) & (at <= F.coalesce(p["end"], at)))
+    own = F.when(F.size("places") == 1, F.get("places", F.lit(0))).otherwise(F.get(within, F.lit(0)))
+    r = c.readings.select("file_id", "serial", "line_no", "format", "t_date", "temp", "depth_m", "inwater", "lat", "lon")
+    r = r.join(declared_places(c), "file_id", "left").withColumn("own", own).select(
+        *r.columns, F.col("own.lat").alias("d_lat"), F.col("own.lon").alias("d_lon"), F.col("own.depth").alias("d_depth"))
+    return rd.resolve_position_depth(r.join(header_places(c), "file_id", "left")).select(
+        "file_id", "serial", "line_no", "format", "t_date", "temp", "lat_dd", "lon_dd", "depth_m", "inwater")
+
+
+def standardized_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per logger series behind the samples: recorder, span, rate and number of readings."""
+    c = LoggerChain(spark, tables_dir)
+    series = rd.series_extent(c.readings).join(native_header(c).select(
+        "file_id", "format", "project", "recorder_type", "recorder_id"), "file_id", "left")
+    rate = rd.sampling_interval(c.readings, c.props).withColumnRenamed("serial", "of").withColumnRenamed("file_id", "in_file")
+    return series.join(rate, (F.col("file_id") == F.col("in_file")) & F.col("serial").eqNullSafe(F.col("of")), "left").select(
+        "file_id", "serial", F.coalesce("format", F.lit("cts")).alias("format"), "project", "recorder_type",
+        F.coalesce("serial", "recorder_id").alias("recorder_id"), "start_time", "end_time", "recording_rate", "n_readings")
 
 
 def folder_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
