@@ -29,8 +29,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without recurring lines.  Copies are left whole for the next stage."""
-    return drop_recurring_lines(spark, docs, copy_share=0.5).select(*docs.columns)
+    """Documents without recurring lines.
+
+    A text that shares more than four fifths of its words with others is a copy and is left
+    whole, so that the next stage can compare and drop it as a document.
+    """
+    return drop_recurring_lines(spark, docs, copy_share=0.8).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

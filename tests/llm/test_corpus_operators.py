@@ -178,6 +178,7 @@ def test_recurring_lines_go_and_others_stay(spark):
     own = [words(rng, 30) for _ in range(6)]
     rows = [(1, f"{own[0]}\n{passage}"), (2, f"{own[1]}\n{passage}\n{own[2]}"), (3, f"{' '.join(changed)}\n{own[3]}"),
             (4, f"{own[4]}\nPage 12 of 30"), (5, f"{own[5]}\nPage 13 of 30"), (6, None), (7, ""), (8, f"{own[0][:40]} end")]
+    rows += [(100 + i, f"{i} {i * 7} {i + 0.5}") for i in range(20)]  # rows of figures are no template
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()}
     assert got == dict(rows) | {2: f"{own[1]}\n{own[2]}", 3: own[3]}

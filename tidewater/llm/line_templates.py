@@ -17,8 +17,14 @@ from tidewater.session import materialize
 
 
 def line_tokens(line: Column) -> Column:
-    """A line's tokens, with those that hold a digit replaced by a wildcard."""
-    return F.split(F.regexp_replace(F.trim(F.regexp_replace(line, SPACE, " ")), r"[^ ]*[0-9][^ ]*", "<*>"), " ")
+    """A line's tokens, with those that hold a digit replaced by a wildcard.
+
+    A line of nothing but such tokens, like a row of figures, has no fixed part and is
+    taken literally.
+    """
+    plain = F.trim(F.regexp_replace(line, SPACE, " "))
+    masked = F.regexp_replace(plain, r"[^ ]*[0-9][^ ]*", "<*>")
+    return F.split(F.when(masked.rlike(r"^<\*>( <\*>)*$"), plain).otherwise(masked), " ")
 
 
 def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
