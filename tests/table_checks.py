@@ -1,5 +1,5 @@
-"""Input-table folders and a
-comparison of a Spark result with a DuckDB result as multisets of rows."""
+"""Input-table folders, rows of made-up input tables, and a comparison of a
+Spark result with a DuckDB result as multisets of rows."""
 
 from __future__ import annotations
 
@@ -14,6 +14,23 @@ from tidewater.sources.tables import TABLES
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
+FILES = "file_id long, path string, received_at timestamp, size_bytes long, content binary"
+SHEET = ("row_no long, location string, lfa string, project string, recorder_type string, recorder_id string, "
+         "project_id string, start_date string, end_date string, recording_rate string, port string, file_name string, "
+         "lat_dd string, lon_dd string, observed_depth string, units_for_temp string, qaqc string, notes string, "
+         "haul_date_start string, haul_date_end string")
+
+
+def file_row(file_id, path, day, text):
+    return file_id, path, dt.datetime(2024, 1, day), len(text), text.encode()
+
+
+def sheet_row(row_no, pid, port, recorder, start, end, project="CTS trial"):
+    row = dict.fromkeys([c.split()[0] for c in SHEET.split(", ")])
+    row |= {"row_no": row_no, "project_id": pid, "port": port, "recorder_id": recorder, "project": project,
+            "haul_date_start": start, "haul_date_end": end}
+    return tuple(row.values())
+
 
 def tables_dir(scale: str) -> str:
     return os.path.join(DATA_ROOT, scale)

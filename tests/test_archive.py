@@ -5,30 +5,14 @@ All file contents and worksheet rows below are made up for the tests.
 
 from __future__ import annotations
 
-import datetime as dt
+from table_checks import FILES, SHEET, file_row, sheet_row
 
 from tidewater.operators import readers as rd
 from tidewater.plans import archive
 
-FILES = "file_id long, path string, received_at timestamp, size_bytes long, content binary"
-SHEET = ("row_no long, location string, lfa string, project string, recorder_type string, recorder_id string, "
-         "project_id string, start_date string, end_date string, recording_rate string, port string, file_name string, "
-         "lat_dd string, lon_dd string, observed_depth string, units_for_temp string, qaqc string, notes string, "
-         "haul_date_start string, haul_date_end string")
 CTS_HEAD = "Recorder,Serial_number,Date,Time,Temperature,Log Depth(m),Latitude,Longitude\n"
 
 
-def file_row(file_id, path, day, text):
-    return file_id, path, dt.datetime(2024, 1, day), len(text), text.encode()
-
-
-def sheet_row(row_no, pid, port, recorder, start, end, project="CTS trial"):
-    row = dict.fromkeys([c.split()[0] for c in SHEET.split(", ")])
-    row |= {"row_no": row_no, "project_id": pid, "port": port, "recorder_id": recorder, "project": project,
-            "haul_date_start": start, "haul_date_end": end}
-    return tuple(row.values())
-
-
 def test_compare_reuploads_counts_repeats_and_unreadable_files(spark, tmp_path):
     head = "Date,Time,Temp\n"
     a, b, c = (f"01/02/2023,{h}:00:00,{t}\n" for h, t in ((10, 4.5), (11, 5), (12, "NA")))

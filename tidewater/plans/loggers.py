@@ -306,6 +306,7 @@ def native_header(c: LoggerChain) -> DataFrame:
         to_double(_native_value(F.col("kvs"), "Latitude")).alias("lat"),
         to_double(_native_value(F.col("kvs"), "Longitude")).alias("lon"),
         to_double(_native_value(F.col("kvs"), "Depth")).alias("depth_m"),
+        _native_value(F.col("kvs"), "Port").alias("port"),
         _native_value(F.col("kvs"), "Notes").alias("notes"),
         _native_value(F.col("kvs"), "QAQC").alias("qaqc"))
 
@@ -321,7 +322,7 @@ def native_metadata(c: LoggerChain) -> DataFrame:
     return out.select("file_id", "format", "project", "recorder_type", "recorder_id",
                       F.coalesce("h_start", "start_time").alias("start_time"),
                       F.coalesce("h_end", "end_time").alias("end_time"), "recording_rate",
-                      "lat", "lon", "depth_m", "notes", "qaqc")
+                      "port", "lat", "lon", "depth_m", "notes", "qaqc")
 
 
 def read_native_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ share the same steps:
 3. cut the file's readings to that window and give each reading a position
    and depth by its format's rule (column, file header, deployment);
 4. build the stored deployment row: identity and position from the
-   manifest, rate and recording span from the file, the kept span from the
-   final window, and provenance tags in ``qaqc``;
+   manifest or, where it leaves them blank, from the file's own header; rate
+   and recording span from the file, the kept span from the final window, and
+   provenance tags in ``qaqc``;
 5. append readings, then deployments, to the staged store.
 
 Every step is a join on the deployment or file key plus filters and
@@ -24,6 +25,7 @@ aggregations; the detector runs only on deployments that need it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +54,10 @@ DEPLOYMENT = ("t_uid", "pid", "file_id", "path", "start_time", "end_time", "lat"
               "recorder_id", "recording_rate")
 
 
+# Manifest fields that a file's own header fills where they are blank.
+HEADER_FIELDS = ("project", "port", "recorder_type", "recorder_id", "lat", "lon", "depth_m", "notes")
+
+
 def header_places(c: LoggerChain) -> DataFrame:
     """Position and depth in each file's own header, for files that give any.
 
@@ -138,15 +144,23 @@ class LoggerLoad:
         return materialize(self.spark, out.select(
             "t_uid", "file_id", "line_no", "t_date", "lat_dd", "lon_dd", "temp", "depth_m", "inwater"), "final-readings")
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        """What each deployment's file says of itself, small enough to be written once."""
+        own = native_header(self.c).join(self.deployments, "file_id", "left_semi")
+        return materialize(self.spark, own.select(
+            "file_id", *[F.col(name).alias(f"h_{name}") for name in (*HEADER_FIELDS, "qaqc")]), "headers")
+
     @cached_property
     def provenance(self) -> DataFrame:
-        """Space-separated tags: manifest QAQC, window branch, then review."""
-        d = self.deployments.select("t_uid", "qaqc").join(
+        """Space-separated tags: manifest QAQC, the file's QAQC, window branch, then review."""
+        d = self.deployments.select("t_uid", "file_id", "qaqc").join(
+            self.headers.select("file_id", "h_qaqc"), "file_id", "left").join(
             self.suggestions.select("t_uid", "suggest_tag"), "t_uid", "left")
         d = d.join(self.reviews.select(F.col("uid").alias("t_uid"), F.lit(mf.REVIEW_TAG).alias("rtag")),
                    "t_uid", "left")
-        return d.select("t_uid", F.concat_ws(" ", blank_to_null(F.col("qaqc")), "suggest_tag",
-                                             "rtag").alias("qaqc"))
+        return d.select("t_uid", F.concat_ws(" ", blank_to_null(F.col("qaqc")), blank_to_null(F.col("h_qaqc")),
+                                             "suggest_tag", "rtag").alias("qaqc"))
 
     @cached_property
     def deployment_rows(self) -> DataFrame:
@@ -155,7 +169,8 @@ class LoggerLoad:
             F.min("t_date").alias("haul_date_start"), F.max("t_date").alias("haul_date_end"))
         extent = rd.series_extent(self.c.readings)
         rate = rd.sampling_interval(self.c.readings, self.c.props)
-        d = self.deployments.join(kept, "t_uid")
+        d = self.deployments.join(kept, "t_uid").join(self.headers, "file_id", "left")
+        d = d.withColumns({name: F.coalesce(name, f"h_{name}") for name in HEADER_FIELDS})
         per_file = extent.where(F.col("serial").isNull()).select(
             "file_id", F.col("start_time").alias("start_time_file"),
             F.col("end_time").alias("end_time_file")).join(
@@ -203,7 +218,8 @@ def folder_deployments(c: LoggerChain) -> DataFrame:
 
     Recorder and rate come from each file's own header.
     """
-    man = c.manifest.select("file_id", "path", "project", "location", "port", "notes")
+    man = c.manifest.select("file_id", "path", *[
+        blank_to_null(F.col(name)).alias(name) for name in ("project", "location", "port", "notes")])
     own = native_metadata(c).select("file_id", "recorder_type", "recorder_id", F.col("recording_rate").cast("string"))
     d = c.declared.join(c.pids, "file_id").join(man, "file_id").join(own, "file_id", "left")
     return d.select(
@@ -252,34 +268,40 @@ def ingest_worksheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stage(load, refused, "ingest-worksheet").deployments(staged=True)
 
 
-def suggest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Suggested on-bottom window and branch tag of each declared deployment."""
+def _of_all_deployments(spark: SparkSession, tables_dir: str, part: Callable[[LoggerLoad], DataFrame]) -> DataFrame:
+    """``part`` of the folder load and of the worksheet load, told apart by ``declared_in``.
+
+    The two are loads of their own, since a worksheet may use the IDs of a header.
+    """
     c = LoggerChain(spark, tables_dir)
-    return LoggerLoad(c, folder_deployments(c)).suggestions
+    header, sheet = (part(LoggerLoad(c, d)) for d in (folder_deployments(c), sheet_deployments(c)))
+    return header.withColumn("declared_in", F.lit("header")).unionByName(
+        sheet.withColumn("declared_in", F.lit("worksheet")))
+
+
+def suggest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested on-bottom window and branch tag of each deployment."""
+    return _of_all_deployments(spark, tables_dir, lambda load: load.suggestions)
 
 
 def review_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings a reviewer sees for each declared deployment."""
-    c = LoggerChain(spark, tables_dir)
-    return LoggerLoad(c, folder_deployments(c)).review_context()
+    """Readings a reviewer sees for each deployment."""
+    return _of_all_deployments(spark, tables_dir, lambda load: load.review_context())
 
 
 def qaqc_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provenance tags of each worksheet deployment's window."""
-    c = LoggerChain(spark, tables_dir)
-    return LoggerLoad(c, sheet_deployments(c)).provenance
+    """Provenance tags of each deployment's window."""
+    return _of_all_deployments(spark, tables_dir, lambda load: load.provenance)
 
 
 def merge_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored deployment rows of the worksheet load, before staging."""
-    c = LoggerChain(spark, tables_dir)
-    return LoggerLoad(c, sheet_deployments(c)).deployment_rows
+    """Stored deployment rows of both loads, before staging."""
+    return _of_all_deployments(spark, tables_dir, lambda load: load.deployment_rows)
 
 
 def resolve_position_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final readings of the worksheet load with position and depth resolved."""
-    c = LoggerChain(spark, tables_dir)
-    return LoggerLoad(c, sheet_deployments(c)).final_readings
+    """Final readings of both loads with position and depth resolved."""
+    return _of_all_deployments(spark, tables_dir, lambda load: load.final_readings)
 
 
 def declared_places(c: LoggerChain) -> DataFrame:
