@@ -14,16 +14,24 @@ from tidewater.llm.line_templates import drop_recurring_lines
 from tidewater.llm.mixing import mixed_documents
 from tidewater.llm.packing import pack, token_pieces
 from tidewater.llm.quality_rules import score_text, text_statistics
-from tidewater.llm.queries import quality_model, table, tokenizer_json
+from tidewater.llm.queries import held_out, quality_model, table, tokenizer_json
 from tidewater.llm.simhash import drop_near_duplicates
 from tidewater.session import materialize
 
+#: About how many labelled texts the quality rules are learned from; their ids go to every task.
+LABELLED_TEXTS = 50_000
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
+    """Documents that the quality rules accept.
+
+    Of more than ``LABELLED_TEXTS`` labels, a share chosen by a hash of the id is learned from.
+    """
     statistics = text_statistics(F.col("text"))
-    labelled = table(spark, tables_dir, "labels").select("doc_id")
-    known = materialize(spark, docs.join(labelled, "doc_id", "left_semi").select(
+    labelled = table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id").distinct()
+    share = min(1.0, LABELLED_TEXTS / max(labelled.count(), 1))
+    labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    known = materialize(spark, docs.join(F.broadcast(labelled), "doc_id", "left_semi").select(
         "doc_id", *[c.alias(n) for n, c in statistics.items()]), "statistics")
     return docs.where(score_text(quality_model(spark, known, tables_dir), F.col("text")) >= 0.5)
 
