@@ -56,8 +56,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of documents with their places in training sequences."""
-    return pack(spark, token_pieces(docs, tokenizer_json(), 4096, end_id=1), 4096)
+    """Pieces of documents with their token ids and their places in training sequences."""
+    return pack(spark, token_pieces(docs, tokenizer_json(), 4096, end_id=1, with_ids=True), 4096)
 
 
 STAGES = [

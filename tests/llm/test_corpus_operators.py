@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import chat, hamming_search, license_scan, line_templates, mixing, packing, page_language
 from tidewater.llm import quality_rules, simhash, vector_forest
 
@@ -170,6 +171,18 @@ def test_packing_round_trip(spark):
     assert max(ends.values()) <= 64 and len(ends) <= -(-sum(ends.values()) // 64) + 1
 
 
+def test_pipeline_sequences_hold_their_tokens(spark):
+    from tokenizers import Tokenizer
+    tokenizer, rng = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))), random.Random(11)
+    texts = [words(rng, rng.randint(1, 80)) for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")  # one is drawn twice
+    sequences: dict = {}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: (r["sequence_id"], r["offset"])):
+        sequences.setdefault(r["sequence_id"], []).extend(np.frombuffer(r["ids"], "<u4").tolist())
+    found = sorted(" ".join(map(str, part)) for ids in sequences.values() for part in np.split(ids, np.flatnonzero(np.array(ids) == 1) + 1) if len(part))
+    assert found == sorted(" ".join(map(str, [*tokenizer.encode(t, add_special_tokens=False).ids, 1])) for t in [*texts, texts[0]])
+
+
 def test_recurring_lines_go_and_others_stay(spark):
     rng = random.Random(8)
     passage = words(rng, 60)
