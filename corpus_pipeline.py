@@ -39,8 +39,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without recurring lines.
 
-    A text that shares more than four fifths of its words with others is a copy and is left
-    whole, so that the next stage can compare and drop it as a document.
+    Texts that share more than four fifths of their words with one other text are copies: they
+    lose the same lines, so that the next stage can compare and drop them as documents.
     """
     return drop_recurring_lines(spark, docs, copy_share=0.8).select(*docs.columns)
 

@@ -199,6 +199,20 @@ def test_recurring_lines_go_and_others_stay(spark):
     assert {r["doc_id"]: r["text"] for r in whole.collect()}[3] == rows[2][1]  # mostly a copy: left for deduplication
 
 
+def test_copies_lose_the_same_lines(spark):
+    rng = random.Random(12)
+    long, short = [words(rng, 25) for _ in range(3)], [words(rng, 4) for _ in range(10)]
+    banner, own = words(rng, 30), [words(rng, 12) for _ in range(2)]
+    copied = "\n".join([*long, *short])
+    pieces = [words(rng, 40) for _ in range(3)]
+    rows = [(0, f"{banner}\n{own[0]}"), (1, copied), (2, copied), (3, f"{banner}\n{copied}\n{own[1]}"),
+            *[(10 + i, f"{p}\n{words(rng, 40)}") for i, p in enumerate(pieces)], (20, "\n".join([*pieces, "the end"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark, docs, copy_share=0.7).collect()}
+    # 3 loses the banner but nothing of the copy; 20 is put together from others and copies none of them
+    assert got == dict(rows) | {3: f"{copied}\n{own[1]}", 20: "the end"}
+
+
 def test_page_languages(spark):
     rng = random.Random(9)
     alphabets = {"aa": "abcde", "zz": "vwxyz"}

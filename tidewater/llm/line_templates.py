@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import SPACE
+from tidewater.llm.common import SPACE, connected_components
 from tidewater.session import materialize
 
 
@@ -42,18 +42,45 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
                     F.transform(tokens, lambda t: F.hash(t).bitwiseAND(127).cast("tinyint")).alias("marks")))
 
 
+def copy_groups(spark: SparkSession, lines: DataFrame, share: float) -> DataFrame:
+    """Texts that share more than ``share`` of their words with one other text, in groups.
+
+    All lines count, however short, and the longer text's words are the measure.  Each text
+    is compared with two others: the one that it shares most words with, of those that stand
+    for a template, and the one that stands for its rarest shared template.  Returns
+    ``text_hash`` and ``unit``, the same for all texts of a group.
+    """
+    texts = materialize(spark, lines.groupBy("text_hash", "template", "n").agg(
+        (F.col("n") * F.size(F.collect_set("line_no"))).alias("words")), "texts")
+    sizes = texts.groupBy("text_hash").agg(F.sum("words").alias("size"))
+    stands = (texts.groupBy("template", "n").agg(F.min("text_hash").alias("other"), F.count("*").alias("texts"))
+              .where("texts > 1"))
+    met = (texts.join(stands, ["template", "n"]).where("text_hash <> other").groupBy("text_hash", "other")
+           .agg(F.sum("words").alias("words"), F.min(F.struct("texts", -F.col("n"))).alias("rarest")))
+    pairs = materialize(spark, met.groupBy("text_hash").agg(F.array_distinct(F.array(
+        F.max_by("other", "words"), F.min_by("other", "rarest"))).alias("others"))
+        .select("text_hash", F.explode("others").alias("other")), "pairs")
+    theirs = texts.select(F.col("text_hash").alias("other"), "template", "n", F.col("words").alias("their_words"))
+    shared = (texts.join(pairs, "text_hash").join(theirs, ["other", "template", "n"])
+              .groupBy("text_hash", "other").agg(F.sum(F.least("words", "their_words")).alias("shared")))
+    links = (shared.join(sizes, "text_hash").join(sizes.select(F.col("text_hash").alias("other"), F.col("size").alias("their_size")), "other")
+             .where(F.col("shared") > share * F.greatest("size", "their_size")))
+    return connected_components(spark, links.select(F.col("text_hash").alias("a"), F.col("other").alias("b"))).select(
+        F.col("node").alias("text_hash"), F.col("component").alias("unit"))
+
+
 def recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, agree: float = 0.7,
-                    repeated_words: int = 40) -> DataFrame:
+                    repeated_words: int = 40, copy_share: float = 1.0) -> DataFrame:
     """Lines to drop: all but the first of each template that recurs across documents.
 
     A template recurs if it is in at least two documents and its tokens times its
     documents come to ``repeated_words`` or more, so a long passage counts from its second
     document on and a short line only when it is frequent.  ``agree`` is the share of
-    places after the leading ones that a line has in common with its leaf's example.  Returns ``doc_id``,
-    ``text_hash``, ``line_no`` and ``n``, the line's tokens.
+    places after the leading ones that a line has in common with its leaf's example.  With a
+    ``copy_share`` below 1, the copies that :func:`copy_groups` finds count as one document
+    and keep or lose a template together.  Returns ``doc_id``, ``text_hash`` and ``line_no``.
     """
     lines = materialize(spark, parse_lines(docs, depth), "lines")
-    place = F.struct("doc_id", "text_hash", "line_no")
     leaves = (lines.groupBy("leaf").agg(F.min(F.struct("doc_id", "text_hash", "line_no", "marks")).alias("example"),
                                         F.min(F.xxhash64("doc_id", "text_hash")).alias("low"),
                                         F.max(F.xxhash64("doc_id", "text_hash")).alias("high"))
@@ -61,13 +88,23 @@ def recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, agree:
     same = F.aggregate(F.zip_with("marks", "example", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
     near = lines.join(leaves, "leaf").withColumn(
         "template", F.when(same - F.least("n", F.lit(depth)) >= (F.col("n") - depth) * agree, F.col("leaf")).otherwise(F.col("template")))
-    near = materialize(spark, near.select("doc_id", "text_hash", "line_no", "n", "template"), "near")
+    near = near.select("doc_id", "text_hash", "line_no", "n", "template")
+    if copy_share < 1:
+        # lines of a leaf that only one document has count for the size of its text
+        alone = lines.join(leaves, "leaf", "left_anti").select(*near.columns)
+        near = materialize(spark, near.union(alone), "near")
+        near = near.join(copy_groups(spark, near, copy_share), "text_hash", "left").withColumn("unit", F.coalesce("unit", "text_hash"))
+    else:
+        near = near.withColumn("unit", F.xxhash64("doc_id", "text_hash"))
     # a document counts once for a template, however often it repeats the line
-    by_doc = near.groupBy("template", "n", "doc_id", "text_hash").agg(F.min("line_no").alias("line_no"))
-    kept = (by_doc.groupBy("template", "n").agg(F.count("*").alias("documents"), F.min(place).alias("first"))
+    by_doc = materialize(spark, near.groupBy("template", "n", "unit", "doc_id", "text_hash").agg(
+        F.collect_set("line_no").alias("line_nos")), "by_doc")
+    units = by_doc.groupBy("template", "n", "unit").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    kept = (units.groupBy("template", "n").agg(F.count("*").alias("documents"), F.min_by("unit", "first").alias("keeper"))
             .where(F.col("documents") > 1).where(F.col("documents") * F.col("n") >= repeated_words))
-    return near.join(kept, ["template", "n"]).where(~place.eqNullSafe(F.col("first"))).select(
-        "doc_id", "text_hash", "line_no", "n")
+    again = F.array_except("line_nos", F.array(F.array_min("line_nos")))
+    return by_doc.join(kept, ["template", "n"]).select("doc_id", "text_hash", F.explode(
+        F.when(F.col("unit") == F.col("keeper"), again).otherwise(F.col("line_nos"))).alias("line_no"))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, agree: float = 0.7,
@@ -75,20 +112,18 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, a
     """Documents without the lines that :func:`recurring_lines` finds.
 
     All columns of ``docs`` are returned, with ``text`` (and ``n_chars``, if present)
-    brought up to date, plus ``dropped_lines``.  A document that would lose more than
-    ``copy_share`` of its tokens is a copy of others rather than a page with boilerplate
-    and is left whole for document deduplication.  Null texts stay null; a text whose
-    lines all go becomes empty.  Repeated rows are one document.
+    brought up to date, plus ``dropped_lines``.  Documents that share more than
+    ``copy_share`` of their words with one other document are copies rather than pages with
+    boilerplate: they keep what they share with each other, for document deduplication, and
+    lose the same recurring lines.  Null texts stay null; a text whose lines all go becomes
+    empty.  Repeated rows are one document.
     """
-    found = recurring_lines(spark, docs, depth, agree, repeated_words)
-    gone = found.groupBy("doc_id", "text_hash").agg(
-        F.collect_set("line_no").alias("gone"), F.sum("n").alias("gone_tokens"))
+    found = recurring_lines(spark, docs, depth, agree, repeated_words, copy_share)
+    gone = found.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone"))
     gone = gone.withColumnRenamed("doc_id", "id_of_lines").withColumnRenamed("text_hash", "hash_of_lines")
     rows = docs.join(gone, docs["doc_id"].eqNullSafe(gone["id_of_lines"])
                      & (F.xxhash64(docs["text"]) == gone["hash_of_lines"]), "left")
     cut = F.col("gone").isNotNull()
-    if copy_share < 1:
-        cut &= F.col("gone_tokens") <= copy_share * F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     text = F.when(cut, left).otherwise(F.col("text"))
     return rows.withColumn("text", text).select(
