@@ -233,3 +233,16 @@ def test_license_notices(spark):
     got = license_scan.find_licenses(spark, spark.createDataFrame([*rows, rows[2]], "doc_id long, text string"))
     assert {(r["doc_id"], r["license"], r["first_word"]) for r in got.collect()} == {(1, "Apache-2.0", 333), (3, "MIT", 0)}
     assert got.count() == 2
+
+
+def test_short_notices_and_license_versions(spark):
+    rng = random.Random(13)
+    notices = {"All-Rights-Reserved": "All rights reserved.", "CC0-1.0": "CC0 1.0 Universal"}
+    for name, kind, version in [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("AGPL-3.0", "Affero ", "3")]:
+        notices[name] = (f"under the terms of the GNU {kind}General Public License as published by the Free Software Foundation; "
+                         f"either version {version} of the License, or (at your option) any later version.")
+    notices["MPL-2.0"] = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    rows = [(i, f"{words(rng, 50)} {text} {words(rng, 50)}") for i, text in enumerate(notices.values())]
+    rows.append((len(rows), "This work is licensed under the GNU General Public License, version 2."))
+    got = license_scan.find_licenses(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == list(enumerate([*notices, "GPL-2.0"]))
