@@ -199,6 +199,16 @@ def test_recurring_lines_go_and_others_stay(spark):
     assert {r["doc_id"]: r["text"] for r in whole.collect()}[3] == rows[2][1]  # mostly a copy: left for deduplication
 
 
+def test_passages_of_short_lines_go(spark):
+    rng = random.Random(14)
+    parts, own = [words(rng, n) for n in (9, 2, 8, 7, 9, 9, 8, 1)], [words(rng, 15) for _ in range(6)]
+    passage = "\n\n".join(parts)
+    rows = [(1, f"{own[0]}\n{passage}\n{own[1]}"), (2, f"{own[2]}\n{passage}\n{own[3]}"),
+            (3, f"{parts[5]}\n{own[4]}\n{parts[2]}\n{own[5]}\n{parts[0]}")]  # the same lines, but no passage
+    got = line_templates.drop_recurring_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"].split() for r in got} == {i: t.split() for i, t in rows} | {2: f"{own[2]} {own[3]}".split()}
+
+
 def test_copies_lose_the_same_lines(spark):
     rng = random.Random(12)
     long, short = [words(rng, 25) for _ in range(3)], [words(rng, 4) for _ in range(10)]

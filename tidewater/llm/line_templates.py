@@ -30,13 +30,15 @@ def line_tokens(line: Column) -> Column:
 def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
     """One narrow row per line that is not blank: its leaf, exact template and token marks.
 
+    ``line_no`` counts all lines of the text and ``place`` those that are not blank.
     ``marks`` has one byte per token, enough to count the places where lines agree.
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                        F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(
+        F.filter(numbered, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))).alias("place", "at")).select("*", "at.*")
     tokens = F.col("tokens")
-    return (lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("tokens", line_tokens(F.col("line")))
-            .select("doc_id", "text_hash", "line_no", F.size(tokens).alias("n"),
+    return (lines.withColumn("tokens", line_tokens(F.col("line")))
+            .select("doc_id", "text_hash", "line_no", "place", F.size(tokens).alias("n"),
                     F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)).alias("leaf"),
                     F.xxhash64(tokens).alias("template"),
                     F.transform(tokens, lambda t: F.hash(t).bitwiseAND(127).cast("tinyint")).alias("marks")))
@@ -69,13 +71,46 @@ def copy_groups(spark: SparkSession, lines: DataFrame, share: float) -> DataFram
         F.col("node").alias("text_hash"), F.col("component").alias("unit"))
 
 
+def recurring_passages(spark: SparkSession, lines: DataFrame, words: int) -> DataFrame:
+    """Lines of passages of ``words`` tokens or more that another document has in the same order.
+
+    ``lines`` are those whose template is in several documents.  From every line on, and from
+    every line back, the shortest run of neighbours with enough tokens is compared; together
+    these runs cover all of a longer passage.  The first document keeps a passage.
+    """
+    line = F.struct("place", "line_no", "n", "template")
+    back = F.struct((-F.col("place")).alias("place"), "line_no", "n", "template")
+    texts = (lines.groupBy("unit", "doc_id", "text_hash").agg(F.collect_list(line).alias("on"), F.collect_list(back).alias("back"))
+             .select("unit", "doc_id", "text_hash", F.posexplode(F.array(F.sort_array("on"), F.sort_array("back"))).alias("way", "run")))
+
+    def shortest(first: Column, i: Column) -> Column:
+        def longer(run: Column, x: Column) -> Column:
+            return F.when((run["total"] < words) & (x["place"] == first["place"] + run["count"]), F.struct(
+                (run["count"] + 1).alias("count"), (run["total"] + x["n"]).alias("total"),
+                F.xxhash64(run["key"], x["template"], x["n"]).alias("key"))).otherwise(run)
+        none = F.struct(F.lit(0).alias("count"), F.lit(0).alias("total"), F.col("way").cast("long").alias("key"))
+        found = F.aggregate(F.slice("run", i + 1, words), none, longer)
+        return F.struct(i.alias("start"), found.alias("found"))
+
+    runs = F.filter(F.transform("run", shortest), lambda x: (x["found"]["total"] >= words) & (x["found"]["count"] > 1))
+    passages = materialize(spark, texts.select("unit", "doc_id", "text_hash", "run", F.explode(runs).alias("at")).select(
+        "unit", "doc_id", "text_hash", F.col("at.found.key").alias("key"),
+        F.slice("run", F.col("at.start") + 1, F.col("at.found.count"))["line_no"].alias("line_nos")), "passages")
+    shared = (passages.groupBy("key").agg(F.min_by("unit", F.struct("doc_id", "text_hash")).alias("keeper"),
+                                          F.min("unit").alias("low"), F.max("unit").alias("high"))
+              .where("low <> high").select("key", "keeper"))
+    return passages.join(shared, "key").where("unit <> keeper").select(
+        "doc_id", "text_hash", F.explode("line_nos").alias("line_no"))
+
+
 def recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, agree: float = 0.7,
                     repeated_words: int = 40, copy_share: float = 1.0) -> DataFrame:
     """Lines to drop: all but the first of each template that recurs across documents.
 
     A template recurs if it is in at least two documents and its tokens times its
     documents come to ``repeated_words`` or more, so a long passage counts from its second
-    document on and a short line only when it is frequent.  ``agree`` is the share of
+    document on and a short line only when it is frequent.  Neighbouring lines that two
+    documents share in the same order count together.  ``agree`` is the share of
     places after the leading ones that a line has in common with its leaf's example.  With a
     ``copy_share`` below 1, the copies that :func:`copy_groups` finds count as one document
     and keep or lose a template together.  Returns ``doc_id``, ``text_hash`` and ``line_no``.
@@ -88,7 +123,7 @@ def recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, agree:
     same = F.aggregate(F.zip_with("marks", "example", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
     near = lines.join(leaves, "leaf").withColumn(
         "template", F.when(same - F.least("n", F.lit(depth)) >= (F.col("n") - depth) * agree, F.col("leaf")).otherwise(F.col("template")))
-    near = near.select("doc_id", "text_hash", "line_no", "n", "template")
+    near = near.select("doc_id", "text_hash", "line_no", "place", "n", "template")
     if copy_share < 1:
         # lines of a leaf that only one document has count for the size of its text
         alone = lines.join(leaves, "leaf", "left_anti").select(*near.columns)
@@ -98,13 +133,16 @@ def recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, agree:
         near = near.withColumn("unit", F.xxhash64("doc_id", "text_hash"))
     # a document counts once for a template, however often it repeats the line
     by_doc = materialize(spark, near.groupBy("template", "n", "unit", "doc_id", "text_hash").agg(
-        F.collect_set("line_no").alias("line_nos")), "by_doc")
+        F.collect_set(F.struct("line_no", "place")).alias("at")), "by_doc")
     units = by_doc.groupBy("template", "n", "unit").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
     kept = (units.groupBy("template", "n").agg(F.count("*").alias("documents"), F.min_by("unit", "first").alias("keeper"))
-            .where(F.col("documents") > 1).where(F.col("documents") * F.col("n") >= repeated_words))
-    again = F.array_except("line_nos", F.array(F.array_min("line_nos")))
-    return by_doc.join(kept, ["template", "n"]).select("doc_id", "text_hash", F.explode(
-        F.when(F.col("unit") == F.col("keeper"), again).otherwise(F.col("line_nos"))).alias("line_no"))
+            .where(F.col("documents") > 1))
+    shared = materialize(spark, by_doc.join(kept, ["template", "n"]), "shared")
+    again = F.array_except("at", F.array(F.array_min("at")))
+    single = shared.where(F.col("documents") * F.col("n") >= repeated_words).select("doc_id", "text_hash", F.explode(
+        F.when(F.col("unit") == F.col("keeper"), again).otherwise(F.col("at"))["line_no"]).alias("line_no"))
+    lines = shared.select("unit", "doc_id", "text_hash", "template", "n", F.explode("at").alias("at")).select("*", "at.*")
+    return single.union(recurring_passages(spark, lines, -(-repeated_words // 2)))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, agree: float = 0.7,
