@@ -209,6 +209,15 @@ def test_passages_of_short_lines_go(spark):
     assert {r["doc_id"]: r["text"].split() for r in got} == {i: t.split() for i, t in rows} | {2: f"{own[2]} {own[3]}".split()}
 
 
+def test_leaves_hold_several_templates(spark):
+    rng = random.Random(15)
+    lines = ["one two three " + words(rng, 27) for _ in range(4)]  # same length and first words
+    changed = [line.rsplit(" ", 2)[0] + " other end" for line in lines]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(["kept", *changed]))]
+    got = line_templates.drop_recurring_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: rows[0][1], 2: "kept"}
+
+
 def test_copies_lose_the_same_lines(spark):
     rng = random.Random(12)
     long, short = [words(rng, 25) for _ in range(3)], [words(rng, 4) for _ in range(10)]

@@ -1,10 +1,10 @@
 """Dropping lines whose template recurs across documents.
 
 Lines are parsed down a tree of fixed depth: by their number of tokens, then by their
-leading tokens.  Tokens with digits count as a variable field.  In each leaf the first
-line is the template's example; lines that agree with it in most places belong to the
-template, and the places where they differ are variable fields too.  Lines that agree
-with another line of the leaf in every place form a template of their own.
+leading tokens.  Tokens with digits count as a variable field.  A leaf holds as many
+templates as it needs, each with an example: a line belongs to the first example that it
+agrees with in most places, the places where they differ are variable fields too, and a
+line that fits no example becomes one.
 """
 
 from __future__ import annotations
@@ -44,6 +44,26 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
                     F.transform(tokens, lambda t: F.hash(t).bitwiseAND(127).cast("tinyint")).alias("marks")))
 
 
+def agrees(marks: Column, example: Column, depth: int, agree: float) -> Column:
+    """Whether a line of more than ``depth`` tokens has enough of the places after them in common with an example."""
+    same = F.aggregate(F.zip_with(marks, example, lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
+    return same - depth >= (F.size(marks) - depth) * agree
+
+
+def leaf_examples(lines: DataFrame, depth: int, agree: float) -> DataFrame:
+    """The examples of each leaf that several documents have: ``leaf`` and ``examples``.
+
+    Lines so short that no place may differ have none; their exact template decides.
+    """
+    may_differ = (F.col("n") - depth) * (1 - agree) >= 1
+    doc = F.xxhash64("doc_id", "text_hash")
+    leaves = lines.groupBy("leaf").agg(F.collect_set(F.when(may_differ, F.col("marks"))).alias("all"),
+                                       F.min(doc).alias("low"), F.max(doc).alias("high")).where("low <> high")
+    examples = F.aggregate(F.sort_array("all"), F.slice("all", 1, 0), lambda found, marks: F.when(
+        F.exists(found, lambda e: agrees(marks, e, depth, agree)), found).otherwise(F.array_append(found, marks)))
+    return leaves.select("leaf", examples.alias("examples"))
+
+
 def copy_groups(spark: SparkSession, lines: DataFrame, share: float) -> DataFrame:
     """Texts that share more than ``share`` of their words with one other text, in groups.
 
@@ -111,18 +131,16 @@ def recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, agree:
     documents come to ``repeated_words`` or more, so a long passage counts from its second
     document on and a short line only when it is frequent.  Neighbouring lines that two
     documents share in the same order count together.  ``agree`` is the share of
-    places after the leading ones that a line has in common with its leaf's example.  With a
+    places after the leading ones that a line has in common with its template's example.  With a
     ``copy_share`` below 1, the copies that :func:`copy_groups` finds count as one document
     and keep or lose a template together.  Returns ``doc_id``, ``text_hash`` and ``line_no``.
     """
     lines = materialize(spark, parse_lines(docs, depth), "lines")
-    leaves = (lines.groupBy("leaf").agg(F.min(F.struct("doc_id", "text_hash", "line_no", "marks")).alias("example"),
-                                        F.min(F.xxhash64("doc_id", "text_hash")).alias("low"),
-                                        F.max(F.xxhash64("doc_id", "text_hash")).alias("high"))
-              .where("low <> high").select("leaf", F.col("example.marks").alias("example")))
-    same = F.aggregate(F.zip_with("marks", "example", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
-    near = lines.join(leaves, "leaf").withColumn(
-        "template", F.when(same - F.least("n", F.lit(depth)) >= (F.col("n") - depth) * agree, F.col("leaf")).otherwise(F.col("template")))
+    leaves = materialize(spark, leaf_examples(lines, depth, agree), "leaves")
+    near = lines.join(leaves, "leaf")
+    fits = F.when(F.size("examples") == 1, 1).otherwise(F.array_position(
+        F.transform("examples", lambda e: agrees(F.col("marks"), e, depth, agree)), True))
+    near = near.withColumn("template", F.when(F.size("examples") == 0, F.col("template")).otherwise(F.xxhash64("leaf", fits)))
     near = near.select("doc_id", "text_hash", "line_no", "place", "n", "template")
     if copy_share < 1:
         # lines of a leaf that only one document has count for the size of its text
