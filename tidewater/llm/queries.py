@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables.
 
 Each function takes a session and the folder that holds ``documents``, ``labels``,
-``pages`` and ``embeddings`` as ``<name>.parquet``.
+``pages``, ``benchmark`` and ``embeddings`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.filter_audit import audit_filters, document_failures
 from tidewater.llm.hamming_search import nearest_codes, sign_code
+from tidewater.llm.importance_resampling import resample
 from tidewater.llm.license_scan import find_licenses
 from tidewater.llm.line_templates import drop_recurring_lines
 from tidewater.llm.mixing import mix_sources
@@ -20,9 +22,13 @@ from tidewater.llm.packing import pack, token_pieces
 from tidewater.llm.page_language import identify_languages
 from tidewater.llm.quality_rules import RuleModel, fit_rules, text_statistics
 from tidewater.llm.simhash import near_duplicates
+from tidewater.llm.url_filter import judge_urls
 from tidewater.llm.vector_forest import nearest_vectors
 from tidewater.session import materialize
 
+#: Hosts and paths that pages are judged by.
+LISTED_URLS = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -106,3 +112,20 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices found in the documents."""
     return find_licenses(spark, table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document's words are like the benchmark's, and a tenth drawn by that."""
+    return resample(spark, table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and what it costs."""
+    failures = document_failures(spark, table(spark, tables_dir, "documents"))
+    return audit_filters(failures, table(spark, tables_dir, "labels"), "ABCDE")
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked, and by which listed host and path."""
+    listed = spark.createDataFrame(LISTED_URLS, "host string, path string, verdict string")
+    return judge_urls(spark, table(spark, tables_dir, "pages"), listed).drop("url")
