@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import receivers as rcv
 from tidewater.operators import reports
+from tidewater.operators.manifest import earliest_arrival
 from tidewater.operators.sequence import number_within
 from tidewater.operators.store import Store, loaded_keys as stored_keys, skip_loaded_uids
 from tidewater.session import materialize, run_dir
+from tidewater.sources.receiver_files import receiver_file_rows
 from tidewater.sources.tables import read_table
 
 
@@ -177,6 +179,20 @@ def ingest_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_receivers(chain, _store(spark, chain, "ingest-receivers"))
 
 
+def load_receiver_files(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Lines of the receiver exports dropped as CSV files; their deployments are staged.
+
+    Of a path that arrived several times, the first arrival is staged, as in every load.
+    The staged tables are written to ``folder``, by default a new one.
+    """
+    files = read_table(spark, tables_dir, "archive_files")
+    rows = materialize(spark, receiver_file_rows(files), "receiver-lines")
+    first = earliest_arrival(files).select("file_id")
+    chain = ReceiverChain(spark, tables_dir, rx=rows.join(first, "file_id", "left_semi").drop("file_id"))
+    load_receivers(chain, Store(spark, folder or run_dir(spark, "receiver-files"), main_base=chain.store_meta))
+    return rows
+
+
 def promote_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the receiver load, promote it, and return main deployments after."""
     chain = ReceiverChain(spark, tables_dir)
