@@ -46,11 +46,13 @@ def test_cts_deployments_get_their_own_logger_only(spark, tmp_path):
 
 def test_position_and_depth_by_format(spark):
     names = "format string, lat double, lon double, depth_m double, h_lat double, h_lon double, h_depth double, " \
-            "d_lat double, d_lon double, d_depth double"
+            "d_lat double, d_lon double, d_depth double, has_position boolean, has_depth boolean, column_depth double"
     rest = (1.0, 2.0, 3.0, 4.0, 5.0, 6.0)
-    rows = [("cts", None, 7.0, None, *rest), ("seabird", None, None, 9.0, *rest), ("minilog", None, None, None, *rest),
-            ("minilog", None, None, None, None, None, 3.0, 4.0, 5.0, None), ("hobo_channels", None, None, None, *rest),
-            ("staroddi", None, None, 8.0, *rest)]
+    none = (False, False, None)
+    rows = [("cts", None, 7.0, None, *rest, True, False, None), ("seabird", None, None, 9.0, *rest, *none),
+            ("minilog", None, None, None, *rest, *none), ("minilog", None, None, None, None, None, 3.0, 4.0, 5.0, None, *none),
+            ("hobo_channels", None, None, None, *rest, *none), ("staroddi", None, None, 8.0, *rest, *none),
+            ("minilog", 7.5, None, None, *rest, True, True, 8.5)]
     got = rd.resolve_position_depth(spark.createDataFrame(rows, names)).select("lat_dd", "lon_dd", "depth_m").collect()
     assert [tuple(r) for r in got] == [(None, -7.0, None), (1.0, -2.0, 9.0), (1.0, -2.0, 6.0), (4.0, -5.0, 3.0),
-                                       (1.0, -2.0, None), (1.0, -2.0, None)]
+                                       (1.0, -2.0, None), (1.0, -2.0, None), (7.5, None, 8.5)]

@@ -24,5 +24,4 @@ def test_readings_after_line_150(spark, path, text, temperatures):
     rows = rows.selectExpr("*", "timestamp '2024-01-01' as received_at")
     props = rd.file_properties(fl.classify(fl.with_lines(fl.scan_logger_files(rows))))
     assert props.first()["hdr_idx"] == 152
-    cells = rd.body_rows(props)
-    assert cells.count() >= len(temperatures)
+    assert [r.temp for r in rd.readings(props).orderBy("line_no").collect()] == temperatures

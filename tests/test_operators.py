@@ -12,6 +12,7 @@ from tidewater.operators import manifest as mf
 from tidewater.operators import spline
 from tidewater.operators.asof import nearest_in_time
 from tidewater.operators.sequence import number_in_order, number_within, previous_within
+from tidewater.operators.ledger import Load
 from tidewater.operators.store import Store
 from tidewater.session import run_dir
 
@@ -116,6 +117,55 @@ def test_store_append_and_promote_are_idempotent(spark):
     assert store.readings().count() == 2 and store.deployments().count() == 1
 
 
+def test_a_load_that_stops_halfway_leaves_nothing_visible(spark, monkeypatch, tmp_path):
+    store = Store(spark, str(tmp_path))
+    readings = spark.createDataFrame([("X-1", T(1), 4.0)], "t_uid string, t_date timestamp, temp double")
+    deps = spark.createDataFrame([("X-1", "X")], "m_uid string, pid string")
+    rejects = spark.createDataFrame([("a.csv", "no_header")], "path string, reason string")
+    write = Load.write
+
+    def failing(self, table, rows, partition_by=()):
+        if table == "deployments":
+            raise OSError("made up: the disk is full")
+        return write(self, table, rows, partition_by)
+    monkeypatch.setattr(Load, "write", failing)
+    with pytest.raises(OSError):
+        store.append(readings, deps, staged=True, rejects=rejects)
+    assert store.readings(True).count() == store.deployments(True).count() == store.rejects().count() == 0
+    monkeypatch.undo()
+    store.append(readings, deps, staged=True, rejects=rejects)
+    assert store.readings(True).count() == store.deployments(True).count() == store.rejects().count() == 1
+
+
+def test_staged_rows_are_replaced_by_owner(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+
+    def rows(*uids):
+        return (spark.createDataFrame([(u, T(1), float(len(uids))) for u in uids], "t_uid string, t_date timestamp, temp double"),
+                spark.createDataFrame([(u, u.rsplit("-", 1)[0]) for u in uids], "m_uid string, pid string"))
+    store.append(*rows("X-1", "X-2", "Y-1", "Y-1-1"), staged=True)
+    store.replace(spark.createDataFrame([("X",), ("Z",)], "pid string"), *rows("X-1", "Z-1"))
+    assert sorted((r.t_uid, r.temp) for r in store.readings(True).collect()) == [("X-1", 2), ("Y-1", 4), ("Y-1-1", 4), ("Z-1", 2)]
+    assert sorted(r.m_uid for r in store.deployments(True).collect()) == ["X-1", "Y-1", "Y-1-1", "Z-1"]
+    store.append(*rows("X-2", "X-1"), staged=True)  # X-2 is gone, so it can come again
+    assert sorted(r.t_uid for r in store.readings(True).collect()) == ["X-1", "X-2", "Y-1", "Y-1-1", "Z-1"]
+    store.reset_staging()
+    assert store.readings(True).count() == store.deployments(True).count() == 0
+
+
+def test_a_time_range_opens_only_its_months(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    times = [dt.datetime(2023, 11, 30, 23, 59), dt.datetime(2023, 12, 1), dt.datetime(2024, 1, 31, 12), dt.datetime(2024, 2, 1), None]
+    readings = spark.createDataFrame([("X-1", t) for t in times], "t_uid string, t_date timestamp")
+    store.append(readings, spark.createDataFrame([("X-1", "X")], "m_uid string, pid string"), staged=False)
+    part = store.readings(start=dt.datetime(2023, 12, 1), end=dt.datetime(2024, 1, 31, 12))
+    assert sorted(r.t_date for r in part.collect()) == times[1:3]
+    plan = part._jdf.queryExecution().toString()
+    scan = next(x for x in plan.split("PartitionFilters: [")[1:])
+    assert "year" in scan.split("]")[0] and "month" in scan.split("]")[0]
+    assert store.readings().count() == 5
+
+
 @pytest.mark.parametrize("n,expected", [(10, 10), (49, 49), (50, 50), (200, 100), (800, 140)])
 def test_knot_count(n, expected):
     assert spline.knot_count(n) in (expected - 1, expected)

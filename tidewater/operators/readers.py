@@ -1,18 +1,19 @@
-"""Logger readers: one body scan turns every classified file into readings.
+"""Logger readers: every classified file's lines become readings.
 
 The seven logger formats differ only in where their body starts, how a line
 splits into cells, which cells hold the date, time and temperature, the
 date pattern, the time zone and the temperature unit.  Those are file
 properties, derived on the file's row (see ``tidewater.sources.files``).
-The scan then explodes every file's lines once and parses each line with
-its format's expressions, so the whole folder is read in a single pass
-with no shuffle.  Only the HOBO water-detect flag, a running state along
-the lines of a file, needs a window over the lines of those files.
+The files of each format are then read by a plan that holds only that format's
+expressions: their lines are exploded once and parsed with no shuffle.  Only the
+HOBO water-detect flag, a running state along the lines of a file, needs a window
+over the lines of those files.
 
 Per-format rules:
 
 * minilog: column header is the first line holding ``Date(``; cells date
   (year-month-day), time, temperature; UTC shifted by a ``(UTC±h)`` offset.
+  Columns for position and depth are used if the header names them.
 * seabird: body after ``start sample number``; cells temperature,
   pressure, ``dd Mon yyyy`` date, time; America/Halifax unless the start
   time line says UTC; depth from pressure at the header block's first
@@ -33,6 +34,9 @@ Per-format rules:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,15 +47,18 @@ from tidewater.sources.files import first_index
 # Zone of local wall times in files that do not name one.
 LOCAL_ZONE = "America/Halifax"
 
-# CTS column names, matched case-insensitively after trimming.
-CTS_COLUMNS = (("serial", "Serial_number"), ("date", "Date"), ("time", "Time"),
-               ("temp", "Temperature"), ("depth", "Log Depth(m)"), ("lat", "Latitude"),
-               ("lon", "Longitude"))
-
 # Rows whose gap is the recording rate, by format (1-based, in line order).
 RATE_ROWS = {"seabird": (5, 6), "hobo_events": (5, 6), "hobo_channels": (5, 6),
              "staroddi": (5, 6), "cts": (1, 2), "generic": (1, 2)}
 
+FORMATS = ("minilog", "seabird", "hobo_events", "hobo_channels", "staroddi", "cts", "generic")
+
+# Layouts of wall-clock times; plain files have one of two, by their first date.
+TIME_PATTERNS = {
+    "minilog": ("yyyy-M-d H:m:s",), "cts": ("yyyy-M-d H:m:s",), "seabird": ("d MMM yyyy H:m:s",),
+    "hobo_events": ("yyyy-M-d H:m:s", "yyyy-M-d H:m"), "hobo_channels": ("M/d/yyyy H:m:s", "M/d/yyyy H:m"),
+    "staroddi": ("M/d/yyyy H:m", "M/d/yyyy H:m:s")}
+
 READING_COLUMNS = ("file_id", "serial", "line_no", "format", "t_date", "temp", "depth_m",
                    "inwater")
 
@@ -125,23 +132,16 @@ def file_properties(classified: DataFrame) -> DataFrame:
         F.when(_fmt("seabird"), F.when(seabird_utc, F.lit("UTC")).otherwise(F.lit(LOCAL_ZONE)))
         .when(_fmt("hobo_channels") | _fmt("staroddi") | _fmt("generic"), F.lit(LOCAL_ZONE))
     )
-    # Cell positions (0-based).
-    i_date = (F.when(_fmt("cts"), _column_index(cells, lambda x: x == "date"))
-              .when(_fmt("generic"), _column_index(cells, lambda x: x.contains("date")))
-              .when(_fmt("seabird"), F.lit(2))
-              .when(_fmt("hobo_channels"), F.lit(1))
+    # Cell positions (0-based): fixed where a format has no column names, else by name.
+    named = _fmt("cts") | _fmt("generic")
+
+    def at(word: str) -> Column:
+        return _column_index(cells, lambda x: x.contains(word))
+    i_date = (F.when(named, at("date")).when(_fmt("seabird"), F.lit(2)).when(_fmt("hobo_channels"), F.lit(1))
               .otherwise(F.lit(0)))
-    i_time = (F.when(_fmt("cts"), _column_index(cells, lambda x: x == "time"))
-              .when(_fmt("generic"), _column_index(cells, lambda x: x.contains("time")))
-              .when(_fmt("minilog"), F.lit(1))
-              .when(_fmt("seabird"), F.lit(3)))
-    i_temp = (F.when(_fmt("cts"), _column_index(cells, lambda x: x == "temperature"))
-              .when(_fmt("generic"), _column_index(cells, lambda x: x.contains("temp")))
-              .when(_fmt("minilog") | _fmt("hobo_channels"), F.lit(2))
-              .when(_fmt("seabird"), F.lit(0))
-              .otherwise(F.lit(1)))
-    cts_idx = {key: _column_index(cells, (lambda n: lambda x: x == n)(name.lower()))
-               for key, name in CTS_COLUMNS}
+    i_time = (F.when(named, at("time")).when(_fmt("minilog"), F.lit(1)).when(_fmt("seabird"), F.lit(3)))
+    i_temp = (F.when(named, at("temp")).when(_fmt("minilog"), F.coalesce(at("temp"), F.lit(2))).when(_fmt("hobo_channels"), F.lit(2))
+              .when(_fmt("seabird"), F.lit(0)).otherwise(F.lit(1)))
     df = df.select(
         "file_id", "path", "format", "has_header", "lines", "block_start", "block_end", "hdr_idx", "sep",
         fahrenheit.alias("fahrenheit"), offset_min.alias("offset_min"), zone.alias("zone"),
@@ -150,10 +150,9 @@ def file_properties(classified: DataFrame) -> DataFrame:
         i_temp.alias("i_temp"),
         F.when(_fmt("seabird"), F.lit(1)).alias("i_pressure"),
         F.when(_fmt("hobo_events"), F.lit(2)).alias("i_marker"),
-        F.when(_fmt("cts"), cts_idx["serial"]).alias("i_serial"),
-        F.when(_fmt("cts"), cts_idx["depth"]).alias("i_depth"),
-        F.when(_fmt("cts"), cts_idx["lat"]).alias("i_lat"),
-        F.when(_fmt("cts"), cts_idx["lon"]).alias("i_lon"),
+        F.when(_fmt("cts"), at("serial_number")).alias("i_serial"),
+        F.when(_fmt("cts") | _fmt("minilog"), at("depth")).alias("i_depth"),
+        at("latitude").alias("i_lat"), at("longitude").alias("i_lon"),
     )
     # Generic files: the first non-null date cell decides year-first or day-first.
     body = F.slice(F.col("lines"), F.col("hdr_idx") + 1, F.greatest(F.size("lines") - F.col("hdr_idx"), F.lit(1)))
@@ -171,62 +170,58 @@ def _cell(i: Column) -> Column:
     return blank_to_null(F.translate(F.get(F.col("cells"), i), '"', ""))
 
 
-def _parse_local(dt: Column) -> Column:
-    """Wall-clock time of the date-time text ``dt``, by the file's format."""
-    def parse(*patterns):
+def _parse_local(dt: Column, fmt: str) -> Column:
+    """Wall-clock time of the date-time text ``dt``."""
+    def parse(patterns):
         return F.coalesce(*[F.try_to_timestamp(dt, F.lit(p)) for p in patterns])
-    return (
-        F.when(_fmt("minilog") | _fmt("cts"), parse("yyyy-M-d H:m:s"))
-        .when(_fmt("seabird"), parse("d MMM yyyy H:m:s"))
-        .when(_fmt("hobo_events"), parse("yyyy-M-d H:m:s", "yyyy-M-d H:m"))
-        .when(_fmt("hobo_channels"), parse("M/d/yyyy H:m:s", "M/d/yyyy H:m"))
-        .when(_fmt("staroddi"), parse("M/d/yyyy H:m", "M/d/yyyy H:m:s"))
-        .when(F.col("date_order") == "ymd", parse("yyyy-M-d H:m:s", "yyyy-M-d H:m", "yyyy-M-d"))
-        .when(F.col("date_order") == "dmy", parse("d/M/yyyy H:m:s", "d/M/yyyy H:m", "d/M/yyyy"))
-    )
+    if fmt != "generic":
+        return parse(TIME_PATTERNS[fmt])
+    return F.when(F.col("date_order") == "ymd", parse(("yyyy-M-d H:m:s", "yyyy-M-d H:m", "yyyy-M-d"))) \
+        .when(F.col("date_order") == "dmy", parse(("d/M/yyyy H:m:s", "d/M/yyyy H:m", "d/M/yyyy")))
 
 
-def body_rows(props: DataFrame) -> DataFrame:
-    """Every body line of every file, parsed to UTC time and Celsius.
+def body_rows(props: DataFrame, fmt: str) -> DataFrame:
+    """Every body line of the files of one format, parsed to UTC time and Celsius.
 
-    Keeps rows with a null temperature and drops rows without a time; the
-    format-specific null-temperature rule is applied by ``readings``.  Cell
-    texts are separate columns first, so each is computed once per line.
+    Keeps rows with a null temperature; the format-specific null-temperature rule is
+    applied by ``readings``.  Cell texts are separate columns first, so each is computed
+    once per line.  ``lat`` and ``lon`` are the line's own position, ``column_depth`` a Minilog
+    line's own depth; ``has_position`` and ``has_depth`` say whether the file has such columns.
     """
-    exploded = props.where(F.col("hdr_idx") > 0).select(
+    exploded = props.where((F.col("format") == fmt) & (F.col("hdr_idx") > 0)).select(
         "*", F.posexplode("lines").alias("pos", "line")).drop("lines")
     rows = exploded.where(F.col("pos") + 1 > F.col("hdr_idx")).withColumn(
         "line_no", (F.col("pos") + 1).cast("long")).withColumn(
         "cells", F.split(F.col("line"), F.col("sep")))
+
+    def cell(i: str, formats: tuple[str, ...] = ()) -> Column:
+        return _cell(F.col(i)) if not formats or fmt in formats else F.lit(None).cast("string")
     texts = rows.select(
-        "file_id", "path", "format", "line_no", "fahrenheit", "offset_min", "zone", "file_lat",
-        "date_order",
-        _cell(F.col("i_date")).alias("d_txt"), _cell(F.col("i_time")).alias("t_txt"),
-        _cell(F.col("i_temp")).alias("temp_txt"), _cell(F.col("i_pressure")).alias("p_txt"),
-        _cell(F.col("i_marker")).alias("marker"), _cell(F.col("i_serial")).alias("serial_txt"),
-        _cell(F.col("i_depth")).alias("depth_txt"), _cell(F.col("i_lat")).alias("lat_txt"),
-        _cell(F.col("i_lon")).alias("lon_txt"))
+        "file_id", "path", "format", "line_no", "fahrenheit", "offset_min", "zone", "file_lat", "date_order",
+        (F.col("i_lat").isNotNull() & F.col("i_lon").isNotNull()).alias("has_position"),
+        (F.col("i_depth").isNotNull() & F.lit(fmt == "minilog")).alias("has_depth"),
+        cell("i_date").alias("d_txt"), cell("i_time").alias("t_txt"), cell("i_temp").alias("temp_txt"),
+        cell("i_pressure", ("seabird",)).alias("p_txt"), cell("i_marker", ("hobo_events",)).alias("marker"),
+        cell("i_serial", ("cts",)).alias("serial"), cell("i_depth", ("cts", "minilog")).alias("depth_txt"),
+        cell("i_lat").alias("lat_txt"), cell("i_lon").alias("lon_txt"))
     dt = F.when(F.col("t_txt").isNull(), F.col("d_txt")).otherwise(
         F.concat_ws(" ", F.col("d_txt"), F.col("t_txt")))
-    typed = texts.withColumn("dt", dt).withColumn("local", _parse_local(F.col("dt"))) \
+    typed = texts.withColumn("dt", dt).withColumn("local", _parse_local(F.col("dt"), fmt)) \
         .withColumn("raw_temp", to_double(F.col("temp_txt"))) \
-        .withColumn("pressure", to_double(F.col("p_txt")))
-    local = F.col("local")
-    shifted = F.timestamp_micros(
-        F.unix_micros(local) - (F.col("offset_min") * 60_000_000).cast("long"))
-    t_date = F.when(F.col("zone").isNotNull(), F.to_utc_timestamp(local, F.col("zone"))) \
-        .when(F.col("offset_min").isNotNull(), shifted).otherwise(local)
-    raw_temp = F.col("raw_temp")
-    temp = F.when(F.col("fahrenheit"), fahrenheit_to_celsius(raw_temp)).otherwise(raw_temp)
-    depth = F.when(_fmt("seabird"), depth_from_pressure(F.col("pressure"), F.col("file_lat"))) \
-        .when(_fmt("cts"), to_double(F.col("depth_txt")))
+        .withColumn("pressure", to_double(F.col("p_txt"))) \
+        .withColumn("depth", to_double(F.col("depth_txt")))
+    t_date, raw_temp, nothing = F.col("local"), F.col("raw_temp"), F.lit(None).cast("double")
+    if fmt in ("minilog", "hobo_events"):
+        t_date = F.timestamp_micros(F.unix_micros("local") - (F.col("offset_min") * 60_000_000).cast("long"))
+    elif fmt != "cts":
+        t_date = F.to_utc_timestamp("local", F.col("zone"))
+    depth = {"seabird": depth_from_pressure(F.col("pressure"), F.col("file_lat")), "cts": F.col("depth")}.get(fmt, nothing)
     return typed.select(
-        "file_id", "path", "format", "line_no",
-        F.when(_fmt("cts"), F.col("serial_txt")).alias("serial"),
-        t_date.alias("t_date"), temp.alias("temp"), "pressure",
-        depth.cast("double").alias("depth_m"), "marker",
-        to_double(F.col("lat_txt")).alias("lat"), to_double(F.col("lon_txt")).alias("lon"),
-    )
+        "file_id", "path", "format", "line_no", "serial", t_date.alias("t_date"),
+        F.when(F.col("fahrenheit"), fahrenheit_to_celsius(raw_temp)).otherwise(raw_temp).alias("temp"), "pressure",
+        depth.cast("double").alias("depth_m"), "marker", to_double(F.col("lat_txt")).alias("lat"),
+        to_double(F.col("lon_txt")).alias("lon"), (F.col("depth") if fmt == "minilog" else nothing).alias("column_depth"),
+        "has_position", "has_depth")
 
 
 def flag_in_water(rows: DataFrame) -> DataFrame:
@@ -244,18 +239,20 @@ def flag_in_water(rows: DataFrame) -> DataFrame:
     return rows.withColumn("inwater", flag)
 
 
-def readings(props: DataFrame) -> DataFrame:
-    """Readings of all logger formats, stacked (the samples table).
+def readings(props: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
+    """Readings of the given logger formats, stacked (the samples table).
 
-    Drops rows without a time; drops rows without a temperature for HOBO
-    (both kinds) and Star-Oddi files, after the water-detect flag is set.
+    Each format is parsed by a plan of its own.  Rows without a time are dropped, and rows
+    without a temperature for HOBO (both kinds) and Star-Oddi files, after the
+    water-detect flag is set.
     """
-    rows = body_rows(props)
-    events = flag_in_water(rows.where(_fmt("hobo_events")))
-    others = rows.where(~_fmt("hobo_events")).withColumn("inwater", F.lit(None).cast("int"))
-    stacked = events.unionByName(others)
-    drop_null_temp = F.col("format").isin("hobo_events", "hobo_channels", "staroddi")
-    return stacked.where(F.col("t_date").isNotNull() & ~(drop_null_temp & F.col("temp").isNull()))
+    stacked = []
+    for fmt in formats:
+        rows = body_rows(props, fmt)
+        rows = flag_in_water(rows) if fmt == "hobo_events" else rows.withColumn("inwater", F.lit(None).cast("int"))
+        rows = rows.where("t_date IS NOT NULL")
+        stacked.append(rows.where("temp IS NOT NULL") if fmt in ("hobo_events", "hobo_channels", "staroddi") else rows)
+    return reduce(DataFrame.unionByName, stacked)
 
 
 def union_readings(all_readings: DataFrame) -> DataFrame:
@@ -267,18 +264,18 @@ def resolve_position_depth(readings: DataFrame) -> DataFrame:
     """Replace ``lat``, ``lon`` and ``depth_m`` of readings by ``lat_dd``, ``lon_dd`` and ``depth_m``.
 
     ``h_lat, h_lon, h_depth`` come from the file's own header, ``d_lat, d_lon,
-    d_depth`` from the deployment.  Where a format has a column its cell
-    counts, blank or not: CTS positions and depths, and the depth that
-    Sea-Bird pressure gives.  Else a position is the header's, then the
-    deployment's; a Minilog or plain file's depth is the deployment's, then the
-    header's.  HOBO and Star-Oddi readings have no depth.
+    d_depth`` from the deployment.  Where a file has a column its cell counts, blank or
+    not: latitude and longitude together, CTS and Minilog depths, and the depth that
+    Sea-Bird pressure gives.  Else a position is the header's, then the deployment's; a
+    Minilog or plain file's depth is the deployment's, then the header's.  HOBO and
+    Star-Oddi readings have no depth.
     """
     def position(own: str) -> Column:
-        return F.when(_fmt("cts"), F.col(own)).otherwise(F.coalesce(f"h_{own}", f"d_{own}"))
-    depth = F.when(_fmt("cts") | _fmt("seabird"), F.col("depth_m")).when(
+        return F.when(F.col("has_position"), F.col(own)).otherwise(F.coalesce(f"h_{own}", f"d_{own}"))
+    depth = F.when(_fmt("cts") | _fmt("seabird"), F.col("depth_m")).when(F.col("has_depth"), F.col("column_depth")).when(
         _fmt("minilog") | _fmt("generic"), F.coalesce("d_depth", "h_depth"))
     placed = readings.withColumns({"lat_dd": position("lat"), "lon_dd": west_longitude(position("lon")), "depth_m": depth})
-    return placed.drop("lat", "lon", "h_lat", "h_lon", "h_depth", "d_lat", "d_lon", "d_depth")
+    return placed.drop("lat", "lon", "has_position", "has_depth", "column_depth", "h_lat", "h_lon", "h_depth", "d_lat", "d_lon", "d_depth")
 
 
 def series_extent(all_readings: DataFrame) -> DataFrame:

@@ -47,11 +47,10 @@ LABEL_RULES = (
 DEPLOYMENT_KEY = ("export_path", "station_name", "effective_deploy_time")
 
 
-def vote_datetime_format(rx: DataFrame) -> DataFrame:
-    """Per export file and date column, the field order that reads most values.
+def date_order_counts(rx: DataFrame) -> DataFrame:
+    """Per export file and date column, how many values each field order reads.
 
-    Ties go day-first, then month-first, then year-first, and are flagged.
-    Returns ``export_path, column_name, date_order, matches, tied``.
+    Counts of several batches of rows may be added up.
     """
     stacked = rx.select(
         "export_path",
@@ -60,10 +59,18 @@ def vote_datetime_format(rx: DataFrame) -> DataFrame:
             for c in DATE_COLUMNS
         ])).alias("kv"),
     ).select("export_path", "kv.column_name", "kv.value")
-    counts = stacked.groupBy("export_path", "column_name").agg(*[
+    return stacked.groupBy("export_path", "column_name").agg(*[
         F.count_if(parse_ordered_date(F.col("value"), o).isNotNull()).alias(o)
         for o in DATE_ORDERS
     ])
+
+
+def most_read_order(counts: DataFrame) -> DataFrame:
+    """Per export file and date column, the field order that reads most values.
+
+    Ties go day-first, then month-first, then year-first, and are flagged.
+    Returns ``export_path, column_name, date_order, matches, tied``.
+    """
     best = F.greatest(*[F.col(o) for o in DATE_ORDERS])
     order = F.lit(None).cast("string")
     for o in reversed(DATE_ORDERS):
@@ -77,6 +84,11 @@ def vote_datetime_format(rx: DataFrame) -> DataFrame:
     )
 
 
+def vote_datetime_format(rx: DataFrame) -> DataFrame:
+    """The field order of each export file's date columns, by a vote of its rows."""
+    return most_read_order(date_order_counts(rx))
+
+
 def file_date_orders(votes: DataFrame) -> DataFrame:
     """One row per export file with the voted order of each date column."""
     return votes.groupBy("export_path").agg(*[

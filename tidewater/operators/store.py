@@ -1,32 +1,29 @@
 """The readings and deployments store, with a staged twin for trial loads.
 
-A store is a folder of four Parquet tables::
+A store is a folder with two sides, ``main`` and ``staged``.  Each holds the tables
+``readings`` (by year and month of ``t_date``), ``deployments``, ``uids`` (the deployment
+keys that readings exist for) and ``rejects`` (what loads refused, and why).  A load
+publishes all of them together (see ``tidewater.operators.ledger``).
 
-    <root>/main/readings      <root>/main/deployments
-    <root>/staged/readings    <root>/staged/deployments
-
-and a fifth, ``<root>/rejects``, of what loads refused and why.
-Readings are partitioned by year and month of ``t_date``.  Main deployments
-may also include rows that already exist elsewhere (``main_base``, such as
+Main deployments may also include rows that already exist elsewhere (``main_base``, such as
 an existing deployments table), so a new store can start from them.
 
-Writes are appends guarded by anti joins on the deployment key, readings
-first and deployments second: a deployment row marks its readings complete,
-and running a load or a promotion again adds nothing.
+Appends skip deployment keys that a table already has, so running a load or a promotion
+again adds nothing.  The keys come from ``uids``; stored readings are not read for that.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from tidewater.session import materialize
+from tidewater.operators.ledger import Ledger
 
 READINGS_SCHEMA = StructType([
     StructField("t_uid", StringType()), StructField("t_date", TimestampType()),
@@ -53,6 +50,8 @@ REJECTS_SCHEMA = StructType([
     StructField("path", StringType()), StructField("reason", StringType()),
 ])
 
+UIDS_SCHEMA = StructType([StructField("t_uid", StringType())])
+
 READINGS_COLUMNS = tuple(f.name for f in READINGS_SCHEMA.fields)
 DEPLOYMENTS_COLUMNS = tuple(f.name for f in DEPLOYMENTS_SCHEMA.fields)
 
@@ -66,67 +65,78 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     ])
 
 
+def pid_of_uid() -> Column:
+    """The project ID or station in the deployment key ``<pid>-<n>`` of a reading."""
+    return F.regexp_replace("t_uid", r"-\d+$", "")
+
+
 @dataclass
 class Store:
     spark: SparkSession
     root: str
     main_base: DataFrame | None = None
 
-    def _path(self, table: str, staged: bool) -> str:
-        return f"{self.root.rstrip('/')}/{'staged' if staged else 'main'}/{table}"
-
-    def _read(self, table: str, staged: bool, schema: StructType) -> DataFrame:
-        path = self._path(table, staged)
-        read_schema = schema
-        if table == "readings":
-            read_schema = StructType(schema.fields + [StructField("year", IntegerType()),
-                                                      StructField("month", IntegerType())])
-        try:
-            df = conform(self.spark.read.schema(read_schema).parquet(path), schema)
-        except AnalysisException:
-            df = self.spark.createDataFrame([], schema)
-        if table == "deployments" and not staged and self.main_base is not None:
-            df = conform(self.main_base, schema).unionByName(df)
-        return df
-
-    def readings(self, staged: bool = False) -> DataFrame:
-        return self._read("readings", staged, READINGS_SCHEMA)
+    def _side(self, staged: bool) -> Ledger:
+        return Ledger(self.spark, f"{self.root.rstrip('/')}/{'staged' if staged else 'main'}")
+
+    def readings(self, staged: bool = False, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+        """Stored readings, if asked only those from ``start`` to ``end``, both inclusive (UTC).
+
+        Only the months that the range touches are opened.
+        """
+        months, times = F.col("year") * 12 + F.col("month"), F.lit(True)
+        for at, later in ((start, True), (end, False)):
+            if at is not None:
+                at = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+                month = at.astimezone(dt.timezone.utc).year * 12 + at.astimezone(dt.timezone.utc).month
+                times &= (months >= month) & (F.col("t_date") >= F.lit(at)) if later else (months <= month) & (F.col("t_date") <= F.lit(at))
+        return self._side(staged).read("readings", READINGS_SCHEMA, pid_of_uid(), ("year", "month"), times)
 
     def deployments(self, staged: bool = False) -> DataFrame:
-        return self._read("deployments", staged, DEPLOYMENTS_SCHEMA)
+        rows = self._side(staged).read("deployments", DEPLOYMENTS_SCHEMA, F.col("pid"))
+        if not staged and self.main_base is not None:
+            rows = conform(self.main_base, DEPLOYMENTS_SCHEMA).unionByName(rows)
+        return rows
+
+    def rejects(self) -> DataFrame:
+        """What staged loads refused; a path loaded again since then counts by its last load."""
+        return self._side(True).read("rejects", REJECTS_SCHEMA, F.col("path"))
 
     def reset_staging(self) -> None:
-        """Empty both staged tables."""
-        empty_r = self.spark.createDataFrame([], READINGS_SCHEMA)
-        self._write_readings(empty_r, staged=True, mode="overwrite")
-        self.spark.createDataFrame([], DEPLOYMENTS_SCHEMA).write.mode("overwrite") \
-            .parquet(self._path("deployments", True))
-
-    def _write_readings(self, df: DataFrame, staged: bool, mode: str = "append") -> None:
-        (conform(df, READINGS_SCHEMA)
-         .withColumn("year", F.year("t_date")).withColumn("month", F.month("t_date"))
-         .write.mode(mode).partitionBy("year", "month").parquet(self._path("readings", staged)))
-
-    def append(self, readings: DataFrame, deployments: DataFrame, staged: bool) -> None:
-        """Append rows whose deployment key is not yet in each target table."""
-        known_r = self.readings(staged).select(F.col("t_uid").alias("k")).distinct()
-        new_r = conform(readings, READINGS_SCHEMA).join(
-            known_r, F.col("t_uid") == F.col("k"), "left_anti")
-        known_d = self.deployments(staged).select(F.col("m_uid").alias("k")).distinct()
-        new_d = conform(deployments, DEPLOYMENTS_SCHEMA).join(
-            known_d, F.col("m_uid") == F.col("k"), "left_anti")
-        # Materialize both batches before the first write changes the targets.
-        new_r = materialize(self.spark, new_r, "append-readings")
-        new_d = materialize(self.spark, new_d, "append-deployments")
-        self._write_readings(new_r, staged)
-        new_d.write.mode("append").parquet(self._path("deployments", staged))
+        """Empty the staged side."""
+        self._side(True).begin().publish(replace_all=True)
+
+    def append(self, readings: DataFrame, deployments: DataFrame, staged: bool, rejects: DataFrame | None = None) -> None:
+        """Add rows whose deployment key is not yet in each target table, and what was refused."""
+        side = self._side(staged)
+        known = side.read("uids", UIDS_SCHEMA, pid_of_uid())
+        stored = self.deployments(staged).select("m_uid")
+        self._publish(side, conform(readings, READINGS_SCHEMA).join(known, "t_uid", "left_anti"),
+                      conform(deployments, DEPLOYMENTS_SCHEMA).join(stored, "m_uid", "left_anti"), rejects)
+
+    def replace(self, owners: DataFrame, readings: DataFrame, deployments: DataFrame, rejects: DataFrame | None = None) -> None:
+        """Put staged rows in the place of all that is staged for ``owners``.
+
+        ``owners`` is one column of project IDs or stations, and of paths if ``rejects`` are to
+        be replaced too.  An owner without new rows disappears.
+        """
+        self._publish(self._side(True), conform(readings, READINGS_SCHEMA), conform(deployments, DEPLOYMENTS_SCHEMA), rejects, owners)
+
+    def _publish(self, side: Ledger, readings: DataFrame, deployments: DataFrame, rejects: DataFrame | None,
+                 owners: DataFrame | None = None) -> None:
+        load = side.begin()
+        written = load.write("readings", readings.withColumns({"year": F.year("t_date"), "month": F.month("t_date")}), ("year", "month"))
+        load.write("uids", self.spark.read.schema(UIDS_SCHEMA).parquet(written).distinct())
+        load.write("deployments", deployments.select(*DEPLOYMENTS_COLUMNS))
+        if rejects is not None:
+            load.write("rejects", conform(rejects, REJECTS_SCHEMA))
+        load.publish(owners=owners)
 
     def write_rejects(self, rejects: DataFrame) -> None:
-        """Add the files and deployments that a load refused, with their reasons."""
-        conform(rejects, REJECTS_SCHEMA).write.mode("append").parquet(f"{self.root.rstrip('/')}/rejects")
-
-    def rejects(self) -> DataFrame:
-        return self.spark.read.schema(REJECTS_SCHEMA).parquet(f"{self.root.rstrip('/')}/rejects")
+        """Add what a load refused that staged nothing."""
+        load = self._side(True).begin()
+        load.write("rejects", conform(rejects, REJECTS_SCHEMA))
+        load.publish()
 
     def promote(self) -> None:
         """Copy staged rows into main once; a staged uid already in main is skipped."""

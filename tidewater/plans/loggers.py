@@ -9,14 +9,14 @@ declared, worksheet and reviewed deployment windows.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import manifest as mf
 from tidewater.operators import readers as rd
-from tidewater.functions.dates import to_double
+from tidewater.functions.dates import blank_to_null, strip_ws, to_double
 from tidewater.session import materialize
 from tidewater.sources import files as fl
 from tidewater.sources.tables import read_table
@@ -49,6 +49,14 @@ class LoggerChain:
     def scanned(self) -> DataFrame:
         return fl.scan_logger_files(self.logger_files)
 
+    @cached_property
+    def heads(self) -> DataFrame:
+        """Format, header-block bounds and first lines of the scanned files, written once.
+
+        All that header blocks and formats need, without the files' texts.
+        """
+        return materialize(self.spark, fl.classify(fl.with_head(self.scanned)).drop("text"), "file-heads")
+
     @cached_property
     def classified(self) -> DataFrame:
         """Scanned files with their lines, format and header-block bounds, written once.
@@ -58,11 +66,11 @@ class LoggerChain:
         property and runs several times slower.  Each stage is a pass over the
         files with no shuffle.
         """
-        return materialize(self.spark, fl.classify(fl.with_lines(self.scanned)), "classified-files")
+        return materialize(self.spark, fl.classify(fl.with_lines(self.scanned)).drop("text", "head"), "classified-files")
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return fl.header_manifest(self.classified)
+        return fl.header_manifest(self.heads)
 
     @cached_property
     def validity(self) -> DataFrame:
@@ -83,18 +91,23 @@ class LoggerChain:
 
     @cached_property
     def props(self) -> DataFrame:
-        """Files with their parsing properties, written once.
+        """Files with their parsing properties, written once and by format.
 
         Writing here splits the scan into two code-generated stages (the
         fused one is too large for the JVM) without any shuffle.
         """
-        return materialize(self.spark, rd.file_properties(self.classified), "logger-files")
+        return materialize(self.spark, rd.file_properties(self.classified), "logger-files", ("format",))
 
     @cached_property
     def readings(self) -> DataFrame:
         """Every reading of every logger file, parsed once and written once."""
         return materialize(self.spark, rd.readings(self.props), "logger-readings")
 
+    def readings_of(self, files: DataFrame) -> DataFrame:
+        """Readings of the files with a ``file_id`` in ``files``; no others are parsed."""
+        wanted = self.props.join(files.select("file_id").distinct(), "file_id", "left_semi")
+        return rd.readings(wanted).select("file_id", "line_no", "t_date", "temp")
+
     @cached_property
     def declared(self) -> DataFrame:
         """Declared windows, one row per deployment: small, written so that the
@@ -104,8 +117,7 @@ class LoggerChain:
 
     @cached_property
     def declared_trimmed(self) -> DataFrame:
-        return mf.trim_to_windows(self.readings.select("file_id", "line_no", "t_date", "temp"),
-                                  self.declared)
+        return mf.trim_to_windows(self.readings_of(self.declared), self.declared)
 
     @cached_property
     def sheet(self) -> DataFrame:
@@ -138,7 +150,7 @@ def skip_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logger format of each dropped file, and whether it has a header block."""
-    return LoggerChain(spark, tables_dir).classified.select("file_id", "path", "format", "has_header")
+    return LoggerChain(spark, tables_dir).heads.select("file_id", "path", "format", "has_header")
 
 
 def read_header_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +176,7 @@ def allocate_project_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files a folder load refuses, each with one reason."""
     c = LoggerChain(spark, tables_dir)
-    return mf.load_rejects(c.arrivals, c.classified, c.validity)
+    return mf.load_rejects(c.arrivals, c.heads, c.validity)
 
 
 def first_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,8 +186,7 @@ def first_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _reader(fmt: str, columns):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        r = LoggerChain(spark, tables_dir).readings
-        return r.where(F.col("format") == fmt).select(*columns)
+        return rd.readings(LoggerChain(spark, tables_dir).props, [fmt]).select(*columns)
     run.__name__ = f"read_{fmt}"
     run.__doc__ = f"Readings of the files classified {fmt}."
     return run
@@ -239,8 +250,8 @@ def sheet_windows(c: LoggerChain) -> DataFrame:
 def trim_to_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings of each worksheet deployment inside its haul window."""
     c = LoggerChain(spark, tables_dir)
-    return mf.trim_to_windows(c.readings.select("file_id", "line_no", "t_date", "temp"),
-                              sheet_windows(c)).select("t_uid", "file_id", "line_no", "t_date", "temp")
+    windows = materialize(spark, sheet_windows(c), "haul-windows")
+    return mf.trim_to_windows(c.readings_of(windows), windows).select("t_uid", "file_id", "line_no", "t_date", "temp")
 
 
 def resolve_review_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,15 +262,17 @@ def resolve_review_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_review_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reviewed deployment's file cut to the reviewer's snapped window."""
     c = LoggerChain(spark, tables_dir)
-    return mf.apply_review_windows(c.readings.select("file_id", "line_no", "t_date", "temp"),
-                                   c.reviews, c.matches).select(
+    reviewed = c.matches.join(c.reviews.select(F.col("uid").alias("m_uid")), "m_uid", "left_semi")
+    readings = materialize(spark, c.readings_of(reviewed), "reviewed-files")  # read to snap the windows and to cut
+    return mf.apply_review_windows(readings, c.reviews, c.matches).select(
         "t_uid", "file_id", "line_no", "t_date", "temp", "qaqc_tag")
 
 
-# Native header lines: ``key: value`` (modern) or ``* key=value`` (legacy).
-NATIVE_LINE = r"^\*?\s*([A-Za-z][A-Za-z ]*?)\s*[:=]\s*(.*?)\s*$"
-# Sea-Bird instrument line: model, then serial number.
-SEABIRD_LINE = r"^\*\s*(\S+)\s.*SERIAL NO\.\s*(\d+)"
+# Native header lines: ``key: value`` (modern), ``* key=value`` (legacy) or ``key,value`` (HOBO).
+NATIVE_LINE = r"^\*?\s*([A-Za-z][A-Za-z ]*?)\s*[:=,]\s*(.*?)[\s,]*$"
+# Recorders of files that do not name them: type and ID by format.
+UNNAMED_RECORDERS = {"hobo_events": ("Hobob", None), "hobo_channels": ("Hobob", None),
+                     "staroddi": ("StarOddi", "unknown"), "generic": ("Unknown", "No_Header")}
 
 
 def _native_value(kvs, *keys) -> "F.Column":
@@ -274,15 +287,18 @@ def native_header(c: LoggerChain) -> DataFrame:
 
     Only the lines before the body are read, without the custom block.  A
     Minilog device name splits into type (first three dash parts) and ID
-    (fourth); Sea-Bird names model and serial on one line; other formats give
-    a serial number.  Start and end are shifted to UTC like the readings.
+    (fourth); older Minilogs give both on lines of their own; Sea-Bird names
+    model and serial on the line after the prompt ``S>``; HOBO gives a serial
+    number.  Start and end are shifted to UTC like the readings.  CTS files, which
+    hold many recorders, have no such header.
     """
     p = c.props.where(F.col("format") != "cts")
     pre = F.filter(F.slice("lines", 1, F.greatest(F.col("hdr_idx") - 1, F.lit(0))),
                    lambda l: ~l.contains("SCHEADER>") & ~l.rlike("^<[A-Z]+>"))
     kvs = F.transform(F.filter(pre, lambda l: l.rlike(NATIVE_LINE)), lambda l: F.struct(
         F.regexp_extract(l, NATIVE_LINE, 1).alias("k"), F.regexp_extract(l, NATIVE_LINE, 2).alias("v")))
-    sb = F.get(F.filter(pre, lambda l: l.rlike(SEABIRD_LINE)), 0)
+    prompt = fl.first_index(pre, lambda l: l.contains("S>"))
+    sb = F.when((F.col("format") == "seabird") & (prompt > 0), F.split(strip_ws(F.get(pre, prompt)), r"\s+"))
     device = _native_value(F.col("kvs"), "Source Device")
     dev_parts = F.split(device, "-")
 
@@ -292,15 +308,17 @@ def native_header(c: LoggerChain) -> DataFrame:
     def utc(local):
         fixed = F.timestamp_micros(F.unix_micros(local) - (F.col("offset_min") * 60_000_000).cast("long"))
         return F.coalesce(fixed, F.to_utc_timestamp(local, F.col("zone")))
+
+    def unnamed(i: int):
+        return reduce(lambda otherwise, fmt: F.when(F.col("format") == fmt, F.lit(UNNAMED_RECORDERS[fmt][i])).otherwise(otherwise),
+                      UNNAMED_RECORDERS, F.lit(None).cast("string"))
     return p.select("file_id", "format", "offset_min", "zone", kvs.alias("kvs"), sb.alias("sb")).select(
         "file_id", "format",
         _native_value(F.col("kvs"), "Study Description", "Study ID").alias("project"),
         F.coalesce(F.when(device.isNotNull(), F.array_join(F.slice(dev_parts, 1, 3), "-")),
-                   _native_value(F.col("kvs"), "ID"),
-                   F.regexp_extract("sb", SEABIRD_LINE, 1)).alias("recorder_type"),
-        F.coalesce(F.get(dev_parts, 3), _native_value(F.col("kvs"), "Serial Number"),
-                   F.when(F.col("sb").isNotNull(), F.regexp_extract("sb", SEABIRD_LINE, 2))
-                   ).alias("recorder_id"),
+                   _native_value(F.col("kvs"), "ID"), F.get("sb", F.lit(0)), unnamed(0)).alias("recorder_type"),
+        F.coalesce(F.get(dev_parts, 3), blank_to_null(_native_value(F.col("kvs"), "Serial Number")), F.get("sb", F.lit(1)),
+                   unnamed(1)).alias("recorder_id"),
         utc(ts(_native_value(F.col("kvs"), "Study Start Time", "Start Time"))).alias("h_start"),
         utc(ts(_native_value(F.col("kvs"), "Study Stop Time", "Finish Time"))).alias("h_end"),
         to_double(_native_value(F.col("kvs"), "Latitude")).alias("lat"),
@@ -325,9 +343,25 @@ def native_metadata(c: LoggerChain) -> DataFrame:
                       "port", "lat", "lon", "depth_m", "notes", "qaqc")
 
 
+def cts_recorders(c: LoggerChain) -> DataFrame:
+    """The recorder type that the first line of each CTS file names."""
+    p = c.props.where(F.col("format") == "cts")
+    header = F.transform(F.split(F.get("lines", F.lit(0)), F.col("sep")), lambda x: F.lower(strip_ws(x)))
+    first = F.split(F.get("lines", F.lit(1)), F.col("sep"))
+    at = F.array_position(header, "recorder").cast("int")
+    return p.select("file_id", blank_to_null(F.when(at > 0, F.get(first, at - 1))).alias("recorder_type"))
+
+
 def read_native_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each logger file's own header says."""
-    return native_metadata(LoggerChain(spark, tables_dir))
+    """What each logger file's own header says; a CTS file gives one row for each of its loggers."""
+    c = LoggerChain(spark, tables_dir)
+    cts = c.readings.where(F.col("format") == "cts")
+    loggers = rd.series_extent(cts).where("serial IS NOT NULL").join(
+        rd.sampling_interval(cts, c.props).where("serial IS NOT NULL"), ["file_id", "serial"], "left").join(
+        cts_recorders(c), "file_id").select(
+        "file_id", F.lit("cts").alias("format"), "recorder_type", F.col("serial").alias("recorder_id"), "start_time",
+        "end_time", "recording_rate")
+    return native_metadata(c).unionByName(loggers, allowMissingColumns=True)
 
 
 def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import blank_to_null
@@ -68,19 +68,32 @@ def header_places(c: LoggerChain) -> DataFrame:
     return materialize(c.spark, places.where(F.coalesce("h_lat", "h_lon", "h_depth").isNotNull()), "header-places")
 
 
+def series_id(serial: str) -> Column:
+    """The ID of a series: its file's, or one of its own for a logger that shares a file with others."""
+    return F.when(F.col(serial).isNull(), F.col("file_id")).otherwise(F.xxhash64("file_id", serial))
+
+
 class LoggerLoad:
-    """Shared frames of one logger load over a deployments table."""
+    """Shared frames of one logger load over a deployments table.
+
+    Within a load ``file_id`` is the ID of a series, so a deployment on a CTS file gets the
+    readings of its own logger only.  What a load returns holds the file's real ID.
+    """
 
     def __init__(self, chain: LoggerChain, deployments: DataFrame):
         self.c = chain
         self.spark = chain.spark
         # One row per deployment, read by every step: written once.
-        self.deployments = materialize(chain.spark, deployments.select(*DEPLOYMENT), "deployments")
+        d = deployments.select(*DEPLOYMENT).join(chain.props.where("format = 'cts'").select(
+            "file_id", F.lit(True).alias("shared")), "file_id", "left")
+        d = d.withColumn("logger", F.when(F.col("shared"), F.coalesce("recorder_id", F.lit(""))))
+        self.deployments = materialize(chain.spark, d.select(
+            *[c for c in DEPLOYMENT if c != "file_id"], series_id("logger").alias("file_id"), F.col("file_id").alias("source_file")),
+            "deployments")
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self.c.readings.select("file_id", "format", "serial", "line_no", "t_date", "temp", "depth_m",
-                                      "inwater", "lat", "lon")
+        return self.c.readings.withColumn("file_id", series_id("serial")).drop("path", "pressure", "marker")
 
     @cached_property
     def declared_counts(self) -> DataFrame:
@@ -138,11 +151,12 @@ class LoggerLoad:
             F.col("sug_end").alias("end_time"))
         suggested = mf.trim_to_windows(self.readings, windows, expand=False)
         cut = suggested.unionByName(self.reviewed_cut.drop("qaqc_tag"))
-        d = self.deployments.select("t_uid", F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"),
+        d = self.deployments.select("t_uid", "source_file", F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"),
                                     F.col("depth_m").alias("d_depth"))
         out = rd.resolve_position_depth(cut.join(d, "t_uid").join(header_places(self.c), "file_id", "left"))
         return materialize(self.spark, out.select(
-            "t_uid", "file_id", "line_no", "t_date", "lat_dd", "lon_dd", "temp", "depth_m", "inwater"), "final-readings")
+            "t_uid", F.col("source_file").alias("file_id"), "line_no", "t_date", "lat_dd", "lon_dd", "temp", "depth_m",
+            "inwater"), "final-readings")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -167,15 +181,14 @@ class LoggerLoad:
         """The stored deployment row of every deployment with kept readings."""
         kept = self.final_readings.groupBy("t_uid").agg(
             F.min("t_date").alias("haul_date_start"), F.max("t_date").alias("haul_date_end"))
-        extent = rd.series_extent(self.c.readings)
-        rate = rd.sampling_interval(self.c.readings, self.c.props)
+        extent = rd.series_extent(self.readings)
+        rate = rd.sampling_interval(self.readings, self.c.props)
         d = self.deployments.join(kept, "t_uid").join(self.headers, "file_id", "left")
         d = d.withColumns({name: F.coalesce(name, f"h_{name}") for name in HEADER_FIELDS})
-        per_file = extent.where(F.col("serial").isNull()).select(
+        per_file = extent.select(
             "file_id", F.col("start_time").alias("start_time_file"),
             F.col("end_time").alias("end_time_file")).join(
-            rate.where(F.col("serial").isNull()).select(
-                "file_id", F.col("recording_rate").alias("recording_rate_file")), "file_id", "left")
+            rate.select("file_id", F.col("recording_rate").alias("recording_rate_file")), "file_id", "left")
         d = d.join(per_file, "file_id", "left").join(
             self.provenance.withColumnRenamed("qaqc", "qaqc_tags"), "t_uid", "left")
         return conform(d.select(
@@ -194,13 +207,13 @@ class LoggerLoad:
         """Deployments left with no window: no review, and no usable suggestion."""
         has = self.final_readings.select("t_uid").distinct()
         return self.deployments.join(has, "t_uid", "left_anti").select(
-            F.col("t_uid").alias("m_uid"), "path", "file_id", F.lit("no_window").alias("reason"))
+            F.col("t_uid").alias("m_uid"), "path", F.col("source_file").alias("file_id"), F.lit("no_window").alias("reason"))
 
     def review_context(self) -> DataFrame:
         """Readings flagged suggested or not, cropped around the suggestion when
         it keeps under half of them."""
         whole = self.readings.select("file_id", "line_no", "t_date", "temp").join(
-            self.deployments.select("t_uid", "file_id"), "file_id")
+            self.deployments.select("t_uid", "file_id", "source_file"), "file_id").withColumn("file_id", F.col("source_file"))
         s = self.suggestions
         flagged = whole.join(s, "t_uid", "left").withColumn(
             "suggested", F.coalesce(F.col("t_date").between(F.col("sug_start"), F.col("sug_end")),
@@ -243,29 +256,47 @@ def sheet_deployments(c: LoggerChain) -> DataFrame:
         "notes", "qaqc", "recorder_type", "recorder_id", "recording_rate")
 
 
-def _stage(load: LoggerLoad, refused: DataFrame, label: str) -> Store:
-    """Write a load to a new store: its staged tables, and what was refused before and in it."""
-    store = Store(load.spark, run_dir(load.spark, label), main_base=load.c.store_meta)
-    store.reset_staging()
-    store.append(load.final_readings, load.deployment_rows, staged=True)
-    store.write_rejects(refused.unionByName(load.window_rejects, allowMissingColumns=True))
-    return store
+def _stage(load: LoggerLoad, refused: DataFrame, store: Store) -> None:
+    """Add a load to the staged side of a store, with what was refused before and in it."""
+    rejects = refused.unionByName(load.window_rejects, allowMissingColumns=True)
+    store.append(load.final_readings, load.deployment_rows, staged=True, rejects=rejects)
+
+
+def refused_files(c: LoggerChain) -> DataFrame:
+    """Dropped files that a folder load refuses.
+
+    Beside those of ``load_rejects`` these are CTS files: nothing in a folder says when and where
+    each of their loggers lay, so they are loaded by worksheet.
+    """
+    shared = c.arrivals.join(c.heads.where("format = 'cts' AND NOT has_header").select("file_id"), "file_id", "left_semi")
+    return mf.load_rejects(c.arrivals, c.heads, c.validity).unionByName(
+        shared.select("path", "file_id", F.lit("needs_worksheet").alias("reason")))
+
+
+def stage_folder_load(c: LoggerChain, store: Store) -> None:
+    """Load the chain's dropped files into the staged side of a store."""
+    _stage(LoggerLoad(c, folder_deployments(c)), refused_files(c), store)
+
+
+def _new_store(c: LoggerChain, label: str) -> Store:
+    return Store(c.spark, run_dir(c.spark, label), main_base=c.store_meta)
 
 
 def ingest_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folder load into the staged store; returns the staged deployment rows."""
     c = LoggerChain(spark, tables_dir)
-    load = LoggerLoad(c, folder_deployments(c))
-    refused = mf.load_rejects(c.arrivals, c.classified, c.validity)
-    return _stage(load, refused, "ingest-directory").deployments(staged=True)
+    store = _new_store(c, "ingest-directory")
+    stage_folder_load(c, store)
+    return store.deployments(staged=True)
 
 
 def ingest_worksheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Worksheet load into the staged store; returns the staged deployment rows."""
     c = LoggerChain(spark, tables_dir)
-    load = LoggerLoad(c, sheet_deployments(c))
+    store = _new_store(c, "ingest-worksheet")
     refused = c.matches.where("match_kind = 'missing'").select("m_uid", F.lit("no_raw_file").alias("reason"))
-    return _stage(load, refused, "ingest-worksheet").deployments(staged=True)
+    _stage(LoggerLoad(c, sheet_deployments(c)), refused, store)
+    return store.deployments(staged=True)
 
 
 def _of_all_deployments(spark: SparkSession, tables_dir: str, part: Callable[[LoggerLoad], DataFrame]) -> DataFrame:
@@ -308,7 +339,7 @@ def declared_places(c: LoggerChain) -> DataFrame:
     """Each file's deployments from its header block, then the worksheet, as the array ``places``."""
     def place(first: int, order: str, start: str, end: str, lat: str, lon: str, depth: str):
         return F.struct(F.lit(first).alias("source"), F.col(order).cast("string").alias("order"), F.col(start).alias("start"),
-                        F.col(end).alias("end"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.col(depth).alias("depth"))
+                        mf.expanded_end(F.col(start), F.col(end)).alias("end"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), F.col(depth).alias("depth"))
     header = c.deployments.select("file_id", place(0, "j", "start_time", "end_time", "lat", "lon_w", "depth_m").alias("p"))
     sheet = c.sheet.join(c.matches.where("file_id is not null").select("m_uid", "file_id"), "m_uid").select(
         "file_id", place(1, "m_uid", "haul_date_start", "haul_date_end", "lat", "lon", "observed_depth").alias("p"))
@@ -326,7 +357,7 @@ def standardize_loggers(spark: SparkSession, tables_dir: str) -> DataFrame:
     at = F.col("t_date")
     within = F.filter("places", lambda p: (p["start"] <= at) & (at <= F.coalesce(p["end"], at)))
     own = F.when(F.size("places") == 1, F.get("places", F.lit(0))).otherwise(F.get(within, F.lit(0)))
-    r = c.readings.select("file_id", "serial", "line_no", "format", "t_date", "temp", "depth_m", "inwater", "lat", "lon")
+    r = c.readings.drop("path", "pressure", "marker")
     r = r.join(declared_places(c), "file_id", "left").withColumn("own", own).select(
         *r.columns, F.col("own.lat").alias("d_lat"), F.col("own.lon").alias("d_lon"), F.col("own.depth").alias("d_depth"))
     return rd.resolve_position_depth(r.join(header_places(c), "file_id", "left")).select(
@@ -349,5 +380,5 @@ def folder_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     lists that do not line up) and declared deployments left with no window."""
     c = LoggerChain(spark, tables_dir)
     load = LoggerLoad(c, folder_deployments(c))
-    return mf.load_rejects(c.arrivals, c.classified, c.validity).unionByName(
+    return refused_files(c).unionByName(
         load.window_rejects.drop("m_uid"))

@@ -26,10 +26,14 @@ from tidewater.sources.tables import read_table
 class ReceiverChain:
     """Lazily built, shared intermediate frames of the receiver load."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, rx: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, rx: DataFrame | None = None,
+                 votes: DataFrame | None = None):
+        """Export rows come from ``tables_dir`` unless passed in, and so do the votes on
+        their date orders, which may rest on more rows than those passed in."""
         self.spark = spark
         self.tables_dir = tables_dir
         self._rx = rx
+        self._votes = votes
 
     @cached_property
     def rx(self) -> DataFrame:
@@ -49,7 +53,8 @@ class ReceiverChain:
         Written so that the join back to every export row is planned from the
         table's real size: a broadcast when small, a shuffle join otherwise.
         """
-        return materialize(self.spark, rcv.vote_datetime_format(self.rx), "date-votes")
+        votes = self._votes if self._votes is not None else rcv.vote_datetime_format(self.rx)
+        return materialize(self.spark, votes, "date-votes")
 
     @cached_property
     def parsed(self) -> DataFrame:

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators.ledger import read_or_empty
 from tidewater.operators.store import Store
-from tidewater.plans.receivers import ReceiverChain, load_receivers
+from tidewater.plans.loggers import LoggerChain
+from tidewater.plans.pipelines import stage_folder_load
 from tidewater.session import ensure_utc, materialize, run_dir
 from tidewater.sources.tables import read_table
 from tidewater.streaming import ingest
+from tidewater.streaming.receivers import run_receiver_stream
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -40,60 +43,60 @@ def file_arrivals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "store_meta")
     ingest.run_file_arrivals(spark, stream_table(spark, tables_dir, "logger_files"), stored,
                              f"{base}/arrivals", f"{base}/checkpoint")
-    return ingest.read_or_empty(spark, f"{base}/arrivals", ingest.ARRIVAL_SCHEMA)
+    return read_or_empty(spark, f"{base}/arrivals", ingest.ARRIVAL_SCHEMA)
 
 
 def receiver_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged readings after streaming every receiver export row."""
-    base = run_dir(spark, "receiver-stream")
-    store_meta = read_table(spark, tables_dir, "store_meta")
-    store = Store(spark, f"{base}/store", main_base=store_meta)
-
-    def rebuild(landed: DataFrame) -> None:
-        load_receivers(ReceiverChain(spark, tables_dir, rx=landed), store)
+    stream = stream_table(spark, tables_dir, "rx_export")
+    return run_receiver_stream(spark, tables_dir, stream, run_dir(spark, "receiver-stream")).readings(staged=True)
 
-    ingest.run_receiver_stream(spark, stream_table(spark, tables_dir, "rx_export"),
-                               f"{base}/landed", f"{base}/checkpoint", rebuild)
-    return store.readings(staged=True)
 
+def load_new_files(spark: SparkSession, tables_dir: str, stream: DataFrame, folder: str) -> Store:
+    """Load each file of ``stream`` once through the full folder load, until it is drained.
 
-def incremental_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Load each newly dropped logger file once through the full folder load.
-
-    Each micro-batch takes the first arrivals of paths not yet stored or
-    loaded, runs the folder load on just those files (project IDs continue
-    after every ID already stored or staged) and appends the result to the
-    staged store.  A replayed batch finds its paths already emitted and
-    loads nothing.  ``folder`` holds the store and the checkpoint: a later call
-    with the same one loads only what arrived since.  Returns the staged
-    deployment rows.
+    ``stream`` has the columns of ``logger_files``; ``tables_dir`` holds the other tables.  Each
+    micro-batch takes the first arrivals of paths not yet stored or loaded, runs the folder
+    load on just those files (project IDs continue after every ID already stored or staged)
+    and adds the result, with what was refused, to the staged side of the store.  A repeated
+    batch finds its paths loaded and loads nothing.  ``folder`` holds the store and the
+    checkpoint: a later call with the same one loads only what arrived since.
     """
-    from tidewater.plans.loggers import LoggerChain
-    from tidewater.plans.pipelines import LoggerLoad, folder_deployments
-
-    base = folder or run_dir(spark, "incremental-ingest")
     store_meta = read_table(spark, tables_dir, "store_meta")
-    store = Store(spark, f"{base}/store", main_base=store_meta)
-    arrivals_dir = f"{base}/arrivals"
-    files_schema = read_table(spark, tables_dir, "logger_files").schema
+    store = Store(spark, f"{folder}/store", main_base=store_meta)
+    arrivals_dir = f"{folder}/arrivals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = store_meta.unionByName(store.deployments(staged=True))
-        emitted = ingest.read_or_empty(spark, arrivals_dir, ingest.ARRIVAL_SCHEMA)
-        new = ingest.file_arrivals_batch(batch, known, emitted)
-        new = materialize(spark, new, "arrivals-batch")
+        emitted = read_or_empty(spark, arrivals_dir, ingest.ARRIVAL_SCHEMA)
+        new = materialize(spark, ingest.file_arrivals_batch(batch, known, emitted), "arrivals-batch")
         if new.isEmpty():
             return
-        files = batch.join(new.select("file_id"), "file_id", "left_semi").select(*files_schema.names)
-        chain = LoggerChain(spark, tables_dir, logger_files=files, store_meta=known)
-        load = LoggerLoad(chain, folder_deployments(chain))
-        store.append(load.final_readings, load.deployment_rows, staged=True)
+        files = batch.join(new.select("file_id"), "file_id", "left_semi").select(*batch.columns)
+        stage_folder_load(LoggerChain(spark, tables_dir, logger_files=files, store_meta=known), store)
         new.write.mode("append").parquet(arrivals_dir)
 
-    query = (stream_table(spark, tables_dir, "logger_files").writeStream
+    query = (stream.writeStream
              .foreachBatch(handle)
-             .option("checkpointLocation", f"{base}/checkpoint")
+             .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return store.deployments(staged=True)
+    return store
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Load each newly dropped logger file once; returns the staged deployment rows.
+
+    Give the same ``folder`` each time to load only what arrived since the last call.
+    """
+    stream = stream_table(spark, tables_dir, "logger_files")
+    return load_new_files(spark, tables_dir, stream, folder or run_dir(spark, "incremental-ingest")).deployments(staged=True)
+
+
+def ingest_drop_folder(spark: SparkSession, tables_dir: str, drop_folder: str, folder: str) -> DataFrame:
+    """Load logger files written into ``drop_folder`` since the last call with the same ``folder``.
+
+    Returns all deployment rows staged so far.
+    """
+    return load_new_files(spark, tables_dir, ingest.dropped_files(spark, drop_folder), folder).deployments(staged=True)

@@ -70,17 +70,18 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str = "stage") -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, label: str = "stage", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used where a frame feeds several later steps: it is computed once, its
     lineage is cut (so plans stay small), later steps read only the columns
     they need, and a lost executor costs a re-read of the written files
-    rather than a recomputation.
+    rather than a recomputation.  Steps that filter by a column of ``partition_by``
+    open only the files they need.
     """
     path = run_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_dir(spark: SparkSession, label: str) -> str:

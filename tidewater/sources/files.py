@@ -83,14 +83,14 @@ def _block_bounds(head: Column):
     return start, end
 
 
-def with_lines(scanned: DataFrame) -> DataFrame:
-    """Add ``lines``, the array of the file's lines, and ``head``, its first lines.
+def with_head(scanned: DataFrame) -> DataFrame:
+    """Add ``head``, the file's first lines, from a split that stops after them."""
+    return scanned.withColumn("head", F.slice(F.split(F.col("text"), "\r?\n", HEAD_LINES + 1), 1, HEAD_LINES))
 
-    ``head`` comes from a split bounded to ``HEAD_LINES`` pieces, so the
-    format tests never re-split the whole text.
-    """
-    head = F.slice(F.split(F.col("text"), "\r?\n", HEAD_LINES + 1), 1, HEAD_LINES)
-    return scanned.withColumn("lines", split_lines(F.col("text"))).withColumn("head", head)
+
+def with_lines(scanned: DataFrame) -> DataFrame:
+    """Add ``lines``, the array of the file's lines, and ``head``, its first lines."""
+    return with_head(scanned.withColumn("lines", split_lines(F.col("text"))))
 
 
 def classify(lines_df: DataFrame) -> DataFrame:

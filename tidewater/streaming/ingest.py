@@ -10,22 +10,16 @@ were taken must still load.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import manifest as mf
+from tidewater.operators.ledger import read_or_empty
 from tidewater.sources import files as fl
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet table at ``path``, or an empty frame of ``schema`` if there is none yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
+#: Columns of Spark's ``binaryFile`` source.
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 ARRIVAL_SCHEMA = "path string, file_id bigint, received_at timestamp"
 
 
@@ -58,23 +52,14 @@ def run_file_arrivals(spark: SparkSession, stream: DataFrame, stored: DataFrame,
     query.awaitTermination()
 
 
-def run_receiver_stream(spark: SparkSession, stream: DataFrame, landed_dir: str,
-                        checkpoint_dir: str, rebuild) -> None:
-    """Land receiver export rows as they arrive, then rebuild the staged tables.
+def dropped_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """Files written into ``folder`` or below it, as a stream with the columns of ``logger_files``.
 
-    Each batch is written to its own folder under ``landed_dir`` (replacing
-    that folder on a replay, so a row is landed exactly once).  ``rebuild``
-    receives all landed rows and rewrites the staged readings and
-    deployments: a later row can change a deployment's date vote, span or
-    numbering, so the staged tables always reflect every row seen.
+    Paths are relative to ``folder``; a file arrives when it was last changed.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landed_dir}/batch={batch_id}")
-        rebuild(spark.read.parquet(landed_dir).drop("batch"))
-
-    query = (stream.writeStream
-             .foreachBatch(handle)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    root = folder.rstrip("/") + "/"
+    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE).option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", files_per_batch).load(root))
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"), F.substring_index("path", root, -1).alias("path"),
+        F.col("modificationTime").alias("received_at"), F.col("length").alias("size_bytes"), "content")
