@@ -26,13 +26,15 @@ class LoggerChain:
     """Lazily built, shared intermediate frames of the logger loads."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, logger_files: DataFrame | None = None,
-                 store_meta: DataFrame | None = None):
+                 store_meta: DataFrame | None = None, sheet: str = "deploy_sheet"):
         """Tables come from ``tables_dir`` unless the dropped files or the
-        stored deployments are passed in (as an incremental load does)."""
+        stored deployments are passed in (as an incremental load does).
+        ``sheet`` names the worksheet table."""
         self.spark = spark
         self.tables_dir = tables_dir
         self._files = logger_files
         self._stored = store_meta
+        self._sheet = sheet
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -121,7 +123,7 @@ class LoggerChain:
 
     @cached_property
     def sheet(self) -> DataFrame:
-        return mf.worksheet_manifest(self.table("deploy_sheet"))
+        return mf.worksheet_manifest(self.table(self._sheet))
 
     @cached_property
     def matches(self) -> DataFrame:

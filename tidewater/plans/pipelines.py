@@ -141,22 +141,31 @@ class LoggerLoad:
         matches = self.deployments.select(F.col("t_uid").alias("m_uid"), "file_id")
         return mf.apply_review_windows(self.readings, self.reviews, matches)
 
-    @cached_property
-    def final_readings(self) -> DataFrame:
-        """Readings of every deployment inside its final window, with position and depth."""
-        sug = self.suggestions.where(F.col("sug_start").isNotNull()).join(
-            self.reviews.select(F.col("uid").alias("t_uid")), "t_uid", "left_anti")
-        windows = sug.join(self.deployments.select("t_uid", "file_id"), "t_uid").select(
-            "t_uid", "file_id", F.col("sug_start").alias("start_time"),
-            F.col("sug_end").alias("end_time"))
-        suggested = mf.trim_to_windows(self.readings, windows, expand=False)
-        cut = suggested.unionByName(self.reviewed_cut.drop("qaqc_tag"))
+    def _suggested_cut(self, suggestions: DataFrame) -> DataFrame:
+        windows = suggestions.where(F.col("sug_start").isNotNull()).join(
+            self.deployments.select("t_uid", "file_id"), "t_uid").select(
+            "t_uid", "file_id", F.col("sug_start").alias("start_time"), F.col("sug_end").alias("end_time"))
+        return mf.trim_to_windows(self.readings, windows, expand=False)
+
+    def _placed(self, cut: DataFrame) -> DataFrame:
+        """Readings cut to windows, with position, depth and their file's real ID."""
         d = self.deployments.select("t_uid", "source_file", F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"),
                                     F.col("depth_m").alias("d_depth"))
         out = rd.resolve_position_depth(cut.join(d, "t_uid").join(header_places(self.c), "file_id", "left"))
-        return materialize(self.spark, out.select(
-            "t_uid", F.col("source_file").alias("file_id"), "line_no", "t_date", "lat_dd", "lon_dd", "temp", "depth_m",
-            "inwater"), "final-readings")
+        return out.select("t_uid", F.col("source_file").alias("file_id"), "line_no", "t_date", "lat_dd", "lon_dd", "temp",
+                          "depth_m", "inwater")
+
+    @property
+    def suggested_readings(self) -> DataFrame:
+        """Readings of every deployment inside its suggested window, reviewed or not."""
+        return self._placed(self._suggested_cut(self.suggestions))
+
+    @cached_property
+    def final_readings(self) -> DataFrame:
+        """Readings of every deployment inside its final window."""
+        reviewed = self.reviews.select(F.col("uid").alias("t_uid"))
+        suggested = self._suggested_cut(self.suggestions.join(reviewed, "t_uid", "left_anti"))
+        return materialize(self.spark, self._placed(suggested.unionByName(self.reviewed_cut.drop("qaqc_tag"))), "final-readings")
 
     @cached_property
     def headers(self) -> DataFrame:
