@@ -49,7 +49,8 @@ def format_conversations(spark: SparkSession, turns: DataFrame, budget: int = 20
     turn's marks.  Turns are ordered by number, then role and text, nulls first; null
     texts and roles count as empty and repeated rows are turns of their own.  A window
     stays within the budget unless its system turn or a single turn is too long by
-    itself.  Up to ``history`` tokens of the turns before a window are repeated.
+    itself.  Up to ``history`` tokens of the turns before a window are repeated, as far as
+    the budget allows.
 
     Returns ``conv_id``, ``window`` (rising along the conversation), ``formatted``,
     ``new_from`` (characters of repeated turns at its start) and ``targets``, the spans
@@ -75,18 +76,22 @@ def format_conversations(spark: SparkSession, turns: DataFrame, budget: int = 20
     cells = (placed.withColumn("cell", cell).withColumn("turn", turn)
              .withColumn("to", F.explode(F.when(near, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
              .groupBy("conv_id", (F.col("cell") + F.col("to")).alias("cell"))
-             .agg(F.array_sort(F.collect_list(F.when(F.col("to") == 0, F.col("turn")))).alias("own"),
+             .agg(F.coalesce(F.first("system_tokens"), F.lit(0)).alias("system_tokens"),
+                  F.array_sort(F.collect_list(F.when(F.col("to") == 0, F.col("turn")))).alias("own"),
                   F.array_sort(F.collect_list(F.when(F.col("to") == 1, F.col("turn")))).alias("past"),
                   F.first("system").alias("system"))
              .where(F.size("own") > 0))
 
     within, over = F.filter("own", lambda t: ~t["over"]), F.filter("own", lambda t: t["over"])
-    windows = cells.select("conv_id", "cell", "system", F.explode(F.array(
+    windows = cells.select("conv_id", "cell", "system", "system_tokens", F.explode(F.array(
         F.struct(F.lit(0).alias("k"), within.alias("new"), F.col("past").alias("past")),
         F.struct(F.lit(1).alias("k"), over.alias("new"), F.concat("past", within).alias("past")))).alias("w"))
-    windows = windows.where(F.size("w.new") > 0).select(
+    # history gives way to the system turn and the new ones
+    said = F.aggregate("w.new", F.lit(0).cast("long"), lambda total, t: total + t["tokens"])
+    windows = windows.where(F.size("w.new") > 0).withColumn("left", F.least(F.lit(history), F.lit(budget) - F.col("system_tokens") - said))
+    windows = windows.select(
         "conv_id", "system", (F.col("cell") * 2 + F.col("w.k")).alias("window"), F.col("w.new").alias("new"),
-        F.filter("w.past", lambda t: (F.col("w.new")[0]["at"] - t["at"] <= history)).alias("past"))
+        F.filter("w.past", lambda t: (F.col("w.new")[0]["at"] - t["at"] <= F.col("left"))).alias("past"))
     opening = F.when(F.col("system").isNotNull() & (F.col("new")[0]["at"] > 0) & (
         F.coalesce(F.get("past", F.lit(0))["at"], F.lit(1)) > 0), rendered(
             F.struct(F.lit("system").alias("role"), F.col("system").alias("text")))).otherwise("")
