@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import SPACE, WORD, count_words, running_total, spread
 from tidewater.session import materialize
 
-#: A prime above any number of blocks: multiplying by it modulo n permutes 0..n-1.
-PRIME = 2 ** 61 - 1
+#: Rounds of the permutation; in each, about half of all places change.
+ROUNDS = 16
 #: Draws that one row of the first expansion stands for.
 DRAWS_PER_ROW = 10_000
 
@@ -51,10 +51,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
 
 
 def permuted(index: Column, size: Column, seed: Column) -> Column:
-    """Place of ``index`` in a pseudorandom permutation of 0..size-1."""
-    wide = "decimal(19,0)"
-    step = (index.cast(wide) * (F.lit(PRIME) % size).cast(wide)) % size.cast(wide)
-    return ((step.cast("long") + F.pmod(seed, size)) % size).cast("long")
+    """Place of ``index`` in a pseudorandom permutation of 0..size-1, chosen by ``seed``.
+
+    Every round pairs all places, by a sum that its key fixes, and swaps a pair if a hash of
+    the round and the pair's larger place is odd.
+    """
+    def swapped(x: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(seed, turn), size) - x, size)
+        return F.when(F.xxhash64(seed, turn, F.greatest(x, other)) % 2 == 0, x).otherwise(other)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), index.cast("long"), swapped)
 
 
 def draw_blocks(targets: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
@@ -84,10 +89,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
                 block_words: int = 128, shard_blocks: int = 8192, seed: int = 17) -> tuple[DataFrame, DataFrame]:
     """Choose which words of which documents the mix takes.
 
-    Returns two tables.  ``documents``: ``row_key``, ``doc_id``, ``size`` in words,
-    ``source_size`` and ``target``, one row per row of ``docs``.  ``spans``: one row per
-    document part in a drawn block, with ``row_key``, ``shard``, ``cycle``, ``start``
-    (first word) and ``length``.  A document's words come at most once per cycle, so at
+    Returns two tables that share the columns ``doc_id``, ``text_hash``, ``source_no`` and
+    ``at``.  The first adds ``size`` in words, ``source_size`` and ``target``, one row per row of
+    ``docs``.  The second has one row per document part in a drawn block, with ``shard``,
+    ``cycle``, ``start`` (first word) and ``length``.  A document's words come at most once per cycle, so at
     most ``max_repeats`` times.  Null texts have size 0 and no spans; a source of null is
     a source; repeated rows are separate documents.  The same rows give the same mix.
     """
@@ -114,22 +119,25 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
 def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: one row per document and cycle with the words it takes.
 
-    Columns are those of ``docs``; ``text`` holds the taken words with the white space
-    after them, in their order, and ``n_chars``, if present, is its length.  A document
-    that no block was drawn from is absent, one that is taken twice comes twice.
+    Columns are those of ``docs``, whatever their names; ``text`` holds the taken words with
+    the white space after them, in their order, and ``n_chars``, if present, is its length.  A
+    document that no block was drawn from is absent, one that is taken twice comes twice.
+    Rows are dealt to partitions by the shard of their first words, so written files hold
+    random parts of the mix.
     """
     _, spans = mix_sources(spark, docs, **options)
     taken = spans.groupBy("doc_id", "text_hash", "source_no", "at", "cycle").agg(
-        F.array_sort(F.collect_list(F.struct("start", "length"))).alias("spans"))
+        F.array_sort(F.collect_list(F.struct("start", "length"))).alias("spans"), F.min_by("shard", "start").alias("shard"))
     # a repeated row has spans of its own but the same text: one row finds the text of both
-    texts = docs.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
-    texts = texts.withColumnRenamed("doc_id", "id_of_text").withColumnRenamed("text_hash", "hash_of_text")
+    texts = docs.select(F.col("doc_id").alias("id_of_text"), F.xxhash64("text").alias("hash_of_text"),
+                        F.struct("*").alias("row")).dropDuplicates(["id_of_text", "hash_of_text"])
     rows = taken.join(texts, taken["doc_id"].eqNullSafe(texts["id_of_text"])
                       & (taken["text_hash"] == texts["hash_of_text"]))
     words = F.split("text", rf"(?<={SPACE[:-1]})(?={WORD[:-1]})")
-    rows = rows.withColumn("text", F.regexp_replace("text", rf"^{SPACE}", ""))
+    rows = rows.select("row", "spans", "shard", F.regexp_replace("row.text", rf"^{SPACE}", "").alias("text"))
     # bound to a variable, or the text would be split again for every span
     text = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform("spans", lambda s: F.slice(
         w, (s["start"] + 1).cast("int"), s["length"].cast("int")))), ""))
-    rows = rows.withColumn("text", F.get(text, F.lit(0)))
-    return rows.select(*[F.length("text").cast(t).alias(c) if c == "n_chars" else F.col(c) for c, t in docs.dtypes])
+    rows = rows.withColumn("text", F.get(text, F.lit(0))).repartition("shard")
+    return rows.select(*[F.length("text").cast(t).alias(c) if c == "n_chars" else F.col("text") if c == "text"
+                         else F.col("row").getField(c).alias(c) for c, t in docs.dtypes])
