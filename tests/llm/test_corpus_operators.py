@@ -107,6 +107,42 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed.agg(F.sum(mixing.count_words(F.col("text")))).first()[0] == pytest.approx(sum(taken.values()), abs=8)
 
 
+@pytest.mark.parametrize("size", [1, 2, 1650, 4095, 4096])
+def test_blocks_are_permuted_without_runs(spark, size):
+    place = mixing.permuted(F.col("id"), F.lit(size), F.lit(5))
+    order = [r[0] for r in spark.range(size).orderBy("id").select(place).collect()]
+    assert sorted(order) == list(range(size))
+    neighbours = sum(abs(a - b) == 1 for a, b in zip(order, order[1:]))
+    assert size < 3 or neighbours < 12  # about two are expected
+    first = [x for x in order[:size // 2] if x < size // 2]
+    assert size < 3 or abs(len(first) / (size / 4) - 1) < 0.15
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = "doc_id text source at cycle source_no spans shard row gone hash id text_hash size target place dropped_lines".split()
+    rng = random.Random(4)
+    line = words(rng, 45)
+    docs = spark.createDataFrame([(i, f"{line}\n{words(rng, 30)}", *["kept"] * (len(names) - 2)) for i in range(6)], names)
+    mixed = mixing.mixed_documents(spark, docs, block_words=16)
+    cut = line_templates.drop_recurring_lines(spark, docs)
+    assert mixed.columns == cut.columns == names
+    assert {r["at"] + r["gone"] + r["row"] for r in mixed.union(cut.withColumn("dropped_lines", F.lit("x"))).collect()} == {"kept" * 3}
+    assert sorted(r["dropped_lines"] for r in cut.collect()) == [0, 1, 1, 1, 1, 1]
+
+
+def test_windows_keep_their_budget(spark):
+    rng = random.Random(6)
+    turns = [(c, t, "system" if t == 0 and c % 2 else rng.choice(["user", "assistant"]), words(rng, rng.choice([5, 40, 120, 180])))
+             for c in range(12) for t in range(30)]
+    windows = chat.format_conversations(spark, spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"),
+                                        budget=400, history=120)
+    for r in windows.collect():
+        said = [len(t.split("\n", 1)[1].split()) + chat.MARK_TOKENS for t in r["formatted"].split(chat.CLOSE) if t]
+        new = r["formatted"][r["new_from"]:].count(chat.CLOSE)
+        system = said[0] if r["formatted"].startswith("<s>system") else 0
+        assert sum(said) <= 400 or (len(said) - bool(system and len(said) > new) == new and system > 100)
+
+
 def test_codes_search_is_exact(spark):
     rng = np.random.default_rng(4)
     codes = rng.integers(-2 ** 63, 2 ** 63, 400)

@@ -167,8 +167,8 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, a
                          repeated_words: int = 40, copy_share: float = 1.0) -> DataFrame:
     """Documents without the lines that :func:`recurring_lines` finds.
 
-    All columns of ``docs`` are returned, with ``text`` (and ``n_chars``, if present)
-    brought up to date, plus ``dropped_lines``.  Documents that share more than
+    All columns of ``docs`` are returned, whatever their names, with ``text`` (and ``n_chars``,
+    if present) brought up to date, plus ``dropped_lines``, which replaces one of that name.  Documents that share more than
     ``copy_share`` of their words with one other document are copies rather than pages with
     boilerplate: they keep what they share with each other, for document deduplication, and
     lose the same recurring lines.  Null texts stay null; a text whose lines all go becomes
@@ -177,11 +177,12 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, a
     found = recurring_lines(spark, docs, depth, agree, repeated_words, copy_share)
     gone = found.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone"))
     gone = gone.withColumnRenamed("doc_id", "id_of_lines").withColumnRenamed("text_hash", "hash_of_lines")
-    rows = docs.join(gone, docs["doc_id"].eqNullSafe(gone["id_of_lines"])
-                     & (F.xxhash64(docs["text"]) == gone["hash_of_lines"]), "left")
+    rows = docs.select(F.struct("*").alias("row"), "text", F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    rows = rows.join(gone, F.col("id").eqNullSafe(F.col("id_of_lines")) & (F.col("hash") == F.col("hash_of_lines")), "left")
     cut = F.col("gone").isNotNull()
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
-    text = F.when(cut, left).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(
-        *[F.length("text").cast(t).alias(c) if c == "n_chars" else F.col(c) for c, t in docs.dtypes],
+    rows = rows.withColumn("text", F.when(cut, left).otherwise(F.col("text")))
+    return rows.select(
+        *[F.length("text").cast(t).alias(c) if c == "n_chars" else F.col("text") if c == "text"
+          else F.col("row").getField(c).alias(c) for c, t in docs.dtypes if c != "dropped_lines"],
         F.when(cut, F.size("gone")).otherwise(0).alias("dropped_lines"))
