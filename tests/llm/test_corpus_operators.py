@@ -254,6 +254,33 @@ def test_leaves_hold_several_templates(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: rows[0][1], 2: "kept"}
 
 
+def test_busy_leaves_join_all_lines_that_agree(spark, monkeypatch):
+    rng = random.Random(16)
+    tokens = [f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh"]
+    lines = [["one", "two", "three", *rng.choices(tokens, k=rng.choice([20, 21]))] for _ in range(150)]
+    for line in rng.choices(lines, k=150):
+        changed = list(line)
+        for place in rng.sample(range(3, len(line)), rng.randint(1, 8)):
+            changed[place] = "other"
+        lines.append(changed)
+    lines += [lines[0][:4], ["one", "two", "three"]]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    parsed = line_templates.parse_lines(docs, 3).cache()
+    got = {r["template"]: r["joined"] for r in line_templates.joined_templates(spark, parsed, 3, 0.7).collect()}
+    rows = parsed.select("template", "marks").distinct().collect()
+    near = {(a["template"], b["template"]) for a in rows for b in rows if a != b and len(a["marks"]) == len(b["marks"]) > 6
+            and sum(x != y for x, y in zip(a["marks"], b["marks"])) <= (len(a["marks"]) - 3) * 0.3 + 1e-9}
+    assert len(near) > 100 and got.keys() == {a for a, _ in near}
+    assert all(got[a] == got[b] for a, b in near)
+    monkeypatch.setattr(line_templates, "LEAF_LINES", 10)
+    dropped = {r["doc_id"] for r in line_templates.drop_recurring_lines(spark, docs).where("dropped_lines > 0").collect()}
+    keys = {r["doc_id"]: r["template"] for r in parsed.collect()}
+    first: dict = {}
+    for i in sorted(keys):
+        first.setdefault(got.get(keys[i], keys[i]), i)
+    assert dropped == {i for i in keys if first[got.get(keys[i], keys[i])] != i}
+
+
 def test_copies_lose_the_same_lines(spark):
     rng = random.Random(12)
     long, short = [words(rng, 25) for _ in range(3)], [words(rng, 4) for _ in range(10)]

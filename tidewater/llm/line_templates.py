@@ -4,7 +4,8 @@ Lines are parsed down a tree of fixed depth: by their number of tokens, then by
 leading tokens.  Tokens with digits count as a variable field.  A leaf holds as many
 templates as it needs, each with an example: a line belongs to the first example that it
 agrees with in most places, the places where they differ are variable fields too, and a
-line that fits no example becomes one.
+line that fits no example becomes one.  In leaves with very many lines only those that agree
+on a block of places are compared, and lines that agree belong to one template.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import SPACE, connected_components
 from tidewater.session import materialize
 
+#: Lines up to which all examples of a leaf are held together; leaves with more compare lines that share a block.
+LEAF_LINES = 1000
+
 
 def line_tokens(line: Column) -> Column:
     """A line's tokens, with those that hold a digit replaced by a wildcard.
@@ -50,20 +54,62 @@ def agrees(marks: Column, example: Column, depth: int, agree: float) -> Column:
     return same - depth >= (F.size(marks) - depth) * agree
 
 
-def leaf_examples(lines: DataFrame, depth: int, agree: float) -> DataFrame:
+def may_differ(depth: int, agree: float) -> Column:
+    """Whether a line is long enough to differ from its template's example in some place."""
+    return (F.col("n") - depth) * (1 - agree) >= 1
+
+
+def leaf_examples(lines: DataFrame, busy: DataFrame, depth: int, agree: float) -> DataFrame:
     """The examples of each leaf that several documents have: ``leaf`` and ``examples``.
 
-    Lines so short that no place may differ have none; their exact template decides.
+    Lines so short that no place may differ have none, nor have the leaves in ``busy``; the
+    lines' own template decides.
     """
-    may_differ = (F.col("n") - depth) * (1 - agree) >= 1
     doc = F.xxhash64("doc_id", "text_hash")
-    leaves = lines.groupBy("leaf").agg(F.collect_set(F.when(may_differ, F.col("marks"))).alias("all"),
-                                       F.min(doc).alias("low"), F.max(doc).alias("high")).where("low <> high")
+    few = may_differ(depth, agree) & F.col("busy").isNull()
+    leaves = (lines.join(busy.withColumn("busy", F.lit(True)), "leaf", "left").groupBy("leaf")
+              .agg(F.collect_set(F.when(few, F.col("marks"))).alias("all"), F.min(doc).alias("low"), F.max(doc).alias("high"))
+              .where("low <> high"))
     examples = F.aggregate(F.sort_array("all"), F.slice("all", 1, 0), lambda found, marks: F.when(
         F.exists(found, lambda e: agrees(marks, e, depth, agree)), found).otherwise(F.array_append(found, marks)))
     return leaves.select("leaf", examples.alias("examples"))
 
 
+def joined_templates(spark: SparkSession, lines: DataFrame, depth: int, agree: float) -> DataFrame:
+    """Exact templates that are one template, found without comparing all lines of a leaf.
+
+    Lines that differ in at most m places agree on one of m + 1 blocks of places, so only
+    lines that share a block are compared: first with one example per block, and those that
+    do not fit it with each other.  Returns ``template`` and ``joined``, the same for all
+    templates that belong together; templates that fit no other are absent.
+    """
+    places = F.col("n") - depth
+    blocks = F.floor(places - places * agree + 1e-9).cast("int") + 1
+
+    def block(i: Column) -> Column:
+        start, end = F.floor(i * places / blocks).cast("int"), F.floor((i + 1) * places / blocks).cast("int")
+        return F.xxhash64("leaf", i, F.slice("marks", start + depth + 1, end - start))
+
+    line = F.struct("marks", "template")
+    forms = lines.where(may_differ(depth, agree)).select("leaf", "n", "template", "marks").distinct()
+    keyed = materialize(spark, forms.select(line.alias("line"), F.explode(
+        F.transform(F.sequence(F.lit(0), blocks - 1), block)).alias("block")), "blocks")
+    examples = keyed.groupBy("block").agg(F.min("line").alias("example"), F.count("*").alias("lines")).where("lines > 1")
+    met = materialize(spark, keyed.join(examples, "block").select("block", "line", "example", agrees(
+        F.col("line.marks"), F.col("example.marks"), depth, agree).alias("fits")), "met")
+    rest = met.where("not fits").groupBy("block").agg(F.sort_array(F.collect_set("line")).alias("all")).where(F.size("all") > 1)
+
+    def fitting(found: Column, x: Column) -> Column:
+        return F.filter(found, lambda e: agrees(x["marks"], e["marks"], depth, agree))
+
+    rest = rest.withColumn("examples", F.aggregate("all", F.slice("all", 1, 0), lambda found, x: F.when(
+        F.size(fitting(found, x)) > 0, found).otherwise(F.array_append(found, x))))
+    pairs = rest.select(F.explode(F.transform("all", lambda x: F.struct(
+        x["template"].alias("a"), fitting(F.col("examples"), x)[0]["template"].alias("b")))).alias("pair")).select("pair.*")
+    links = met.where("fits").select(F.col("line.template").alias("a"), F.col("example.template").alias("b")).union(pairs)
+    return connected_components(spark, links).select(F.col("node").alias("template"), F.col("component").alias("joined"))
+
+
 def copy_groups(spark: SparkSession, lines: DataFrame, share: float) -> DataFrame:
     """Texts that share more than ``share`` of their words with one other text, in groups.
 
@@ -136,11 +182,14 @@ def recurring_lines(spark: SparkSession, docs: DataFrame, depth: int = 3, agree:
     and keep or lose a template together.  Returns ``doc_id``, ``text_hash`` and ``line_no``.
     """
     lines = materialize(spark, parse_lines(docs, depth), "lines")
-    leaves = materialize(spark, leaf_examples(lines, depth, agree), "leaves")
-    near = lines.join(leaves, "leaf")
+    busy = materialize(spark, lines.where(may_differ(depth, agree)).groupBy("leaf").agg(F.count("*").alias("lines"))
+                       .where(F.col("lines") > LEAF_LINES).select("leaf"), "busy")
+    leaves = materialize(spark, leaf_examples(lines, busy, depth, agree), "leaves")
+    joined = materialize(spark, joined_templates(spark, lines.join(busy, "leaf"), depth, agree), "joined")
+    near = lines.join(leaves, "leaf").join(joined, "template", "left")
     fits = F.when(F.size("examples") == 1, 1).otherwise(F.array_position(
         F.transform("examples", lambda e: agrees(F.col("marks"), e, depth, agree)), True))
-    near = near.withColumn("template", F.when(F.size("examples") == 0, F.col("template")).otherwise(F.xxhash64("leaf", fits)))
+    near = near.withColumn("template", F.when(F.size("examples") == 0, F.coalesce("joined", "template")).otherwise(F.xxhash64("leaf", fits)))
     near = near.select("doc_id", "text_hash", "line_no", "place", "n", "template")
     if copy_share < 1:
         # lines of a leaf that only one document has count for the size of its text
