@@ -148,8 +148,8 @@ def test_codes_search_is_exact(spark):
     codes = rng.integers(-2 ** 63, 2 ** 63, 400)
     codes[100:160] = codes[7]  # copies
     codes[160:220] = codes[7] ^ (1 << rng.integers(0, 63, 60))
-    rows = [(i, int(c)) for i, c in enumerate(codes)] + [(5, int(codes[5])), (None, 3), (999, None)]
-    got = hamming_search.nearest_codes(spark, spark.createDataFrame(rows, "id long, code long"), F.col("id") % 20 == 0, 10)
+    rows = [(i, [int(c)]) for i, c in enumerate(codes)] + [(5, [int(codes[5])]), (None, [3]), (999, None)]
+    got = hamming_search.nearest_codes(spark, spark.createDataFrame(rows, "id long, code array<long>"), F.col("id") % 20 == 0, 10)
     found: dict = {}
     for r in got.orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append((r["distance"], r["id"]))
@@ -158,6 +158,20 @@ def test_codes_search_is_exact(spark):
         assert found[q] == sorted((int(d), i) for i, d in enumerate(near) if i != q)[:10]
 
 
+def test_vectors_of_any_length_have_codes(spark):
+    rng = np.random.default_rng(17)
+    base = rng.normal(size=(8, 100))
+    vectors = [base[i % 8] * rng.choice([1, -1], 100, p=[0.9, 0.1]) for i in range(160)]
+    vectors[30], vectors[40] = vectors[30][:50], vectors[40][:64]  # what they lack counts as not positive
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(200, []), (220, None), (240, [1.0, None]), (260, [float("inf")])]
+    codes = spark.createDataFrame(rows, "id long, vector array<double>").select("id", hamming_search.sign_code(F.col("vector")).alias("code"))
+    got = hamming_search.nearest_codes(spark, codes, F.col("id") % 20 == 0, 5)
+    signs = np.array([np.pad(v > 0, (0, 100 - len(v))) for v in vectors])
+    wanted = {(q, rank + 1, i, d) for q in range(0, 160, 20) for rank, (d, i) in enumerate(sorted(
+        (int((signs[i] != signs[q]).sum()), i) for i in range(160) if i != q)[:5])}
+    assert {tuple(r) for r in got.collect()} == wanted
+
+
 def test_forest_finds_the_nearest(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 16))
@@ -328,3 +342,21 @@ def test_short_notices_and_license_versions(spark):
     rows.append((len(rows), "This work is licensed under the GNU General Public License, version 2."))
     got = license_scan.find_licenses(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["license"]) for r in got) == list(enumerate([*notices, "GPL-2.0"]))
+
+
+def test_identifiers_titles_and_borrowed_sentences(spark):
+    rng = random.Random(18)
+    notices = {
+        "MPL-1.1": 'subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in '
+                   "compliance with the License. You may obtain a copy of the License at",
+        "MIT": "MIT License\n\nCopyright (c) 2020",
+        "BSD-3-Clause": "BSD 3-Clause License",
+        "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+        "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    found = [*notices.items(), *((name, f"// SPDX-License-Identifier: {name}") for name in license_scan.NOTICES
+                                 if name not in ("BSD", "All-Rights-Reserved"))]
+    rows = [(i, f"{words(rng, 40)}\n{text}\n{words(rng, 40)}") for i, (_, text) in enumerate(found)]
+    got = license_scan.find_licenses(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(i, name) for i, (name, _) in enumerate(found)]

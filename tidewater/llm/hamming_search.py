@@ -9,7 +9,6 @@ done when its k-th best verified distance is covered.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,23 +16,32 @@ from pyspark.sql import functions as F
 
 from tidewater.session import materialize
 
+#: Bits in one word of a code.
 BITS = 64
 
 
 def sign_code(vector: Column) -> Column:
-    """A vector's 64-bit code: bit i is set if component i is positive.
+    """A vector's code, an array of 64-bit words: bit i of all is set if component i is positive.
 
-    Null for vectors that are null, hold a null or non-finite component or do not have 64.
+    Null for vectors that are null, empty or hold a null or non-finite component.
     """
+    def word(w: Column) -> Column:
+        bits = F.transform(F.slice(vector, w * BITS + 1, BITS), lambda x, i: F.when(x > 0, power(i)).otherwise(0))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
     good = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    bits = F.transform(vector, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(0))
-    return F.when((F.size(vector) == BITS) & good, F.aggregate(
-        bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
+    last = F.floor((F.size(vector) - 1) / BITS).cast("int")
+    return F.when((F.size(vector) > 0) & good, F.transform(F.sequence(F.lit(0), last), word))
 
 
-def segments(code: Column, edges: list[int]) -> list[Column]:
-    """A code's segments; ``edges`` are the bits where they begin and end."""
-    return [F.shiftrightunsigned(code, lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)) for lo, hi in zip(edges, edges[1:])]
+def power(bit: Column) -> Column:
+    """A word with one bit set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+
+
+def segments(words: list[Column], edges: list[int]) -> list[Column]:
+    """The segments of a code's words; ``edges`` are the bits where they begin and end in each word."""
+    return [F.shiftrightunsigned(word, lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1))
+            for word in words for lo, hi in zip(edges, edges[1:])]
 
 
 def numbered(columns: list[Column]) -> Column:
@@ -41,17 +49,36 @@ def numbered(columns: list[Column]) -> Column:
     return F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), c.alias("value")) for i, c in enumerate(columns)]))
 
 
+def flipped(rows: DataFrame, radius: int) -> DataFrame:
+    """Rows once for every way to flip ``radius`` of the ``width`` bits of their ``value``.
+
+    Bits are chosen one after the other, each above the last.
+    """
+    rows = rows.where(F.col("width") >= radius).withColumn("least", F.lit(0))
+    for left in range(radius, 0, -1):
+        rows = (rows.withColumn("bit", F.explode(F.sequence("least", F.col("width") - left)))
+                .withColumn("value", F.col("value").bitwiseXOR(power(F.col("bit")))).withColumn("least", F.col("bit") + 1).drop("bit"))
+    return rows.drop("least", "width")
+
+
 def nearest_codes(spark: SparkSession, codes: DataFrame, queries: Column, k: int = 10,
                   first_radius: int = 2) -> DataFrame:
     """The ``k`` nearest other rows of every query by Hamming distance, ties to the smaller id.
 
-    ``codes`` has long columns ``id`` and ``code``; ``queries`` is a condition on ``id``.
+    ``codes`` has a long column ``id`` and ``code``, an array of 64-bit words; ``queries`` is a
+    condition on ``id``.  Words that a code lacks, compared with the longest, count as zero.
     Rows without id or code take no part and repeated rows count once.  Equal codes are
     searched once and keep their ``k + 1`` smallest ids, all that a result can name.
     The first round searches to ``first_radius``, each later one a bit further.  Returns
     ``query_id``, ``rank`` from 1, ``id`` and ``distance``; fewer rows if there are no more.
     """
-    codes = materialize(spark, codes.where("id is not null and code is not null").select("id", "code").distinct(), "codes")
+    codes = materialize(spark, codes.where("id is not null and code is not null").select("id", "code"), "codes")
+    words = codes.agg(F.max(F.size("code"))).first()[0] or 1
+    whole = F.slice(F.concat("code", F.array_repeat(F.lit(0).cast("long"), words)), 1, words)
+    codes = materialize(spark, codes.select("id", whole.alias("code")).distinct(), "codes")
+    own, theirs = ([F.col(c)[i] for i in range(words)] for c in ("query", "code"))
+    differ = [a.bitwiseXOR(b) for a, b in zip(own, theirs)]
+    distance = reduce(Column.__add__, map(F.bit_count, differ))
     smallest = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     index = materialize(spark, codes.withColumn("place", smallest).where(F.col("place") <= k + 1)
                         .groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")), "index")
@@ -59,27 +86,22 @@ def nearest_codes(spark: SparkSession, codes: DataFrame, queries: Column, k: int
     # segments as long as the logarithm of the number of codes hold about one code per value
     parts = max(2, round(BITS / log2(size["codes"] + 16)))
     edges = [round(i * BITS / parts) for i in range(parts + 1)]
-    widths = [hi - lo for lo, hi in zip(edges, edges[1:])]
+    widths = [hi - lo for lo, hi in zip(edges, edges[1:])] * words
     table = materialize(spark, index.select("code", F.col("ids")[0].alias("first"), F.size("ids").alias("ids"),
-                                            numbered(segments(F.col("code"), edges)).alias("s"))
+                                            numbered(segments(theirs, edges)).alias("s"))
                         .select("code", "first", "ids", "s.*"), "segments")
 
     asked = codes.where(queries)
-    waiting = materialize(spark, asked.select(F.col("code").alias("query"), F.lit(BITS).alias("bound")).distinct(), "queries")
+    waiting = materialize(spark, asked.select(F.col("code").alias("query"), F.lit(BITS * words).alias("bound")).distinct(), "queries")
     best, done = None, []
     for radius in range(first_radius, max(widths) + 1):
         rings = range(radius + 1) if best is None else [radius]
-        flips = spark.createDataFrame([(i, sum(1 << b for b in c)) for i, w in enumerate(widths) for r in rings
-                                       for c in combinations(range(w), r)], "segment int, flip long")
-        probes = (waiting.select("query", "bound", numbered(segments(F.col("query"), edges)).alias("s"))
-                  .select("query", "bound", "s.segment", F.col("s.value").alias("own"))
-                  .join(F.broadcast(flips), "segment")  # as many rows as a segment has values at this radius
-                  .select("query", "bound", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value"),
-                          F.bit_count("flip").alias("radius")))
+        asked_for = (waiting.select("query", "bound", numbered(segments(own, edges)).alias("s")).select("query", "bound", "s.*")
+                     .withColumn("width", F.array(*map(F.lit, widths))[F.col("segment")]))
+        probes = reduce(DataFrame.union, [flipped(asked_for, r) for r in rings])
         # a code may be met through several segments: its nearest one counts, the first of equals
-        apart = [F.bit_count(s) for s in segments(F.col("query").bitwiseXOR(F.col("code")), edges)]
-        nearest = F.array_position(F.array(*apart), F.least(*apart)) - 1 if parts > 1 else F.lit(0)
-        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        apart = [F.bit_count(s) for s in segments(differ, edges)]
+        nearest = F.array_position(F.array(*apart), F.least(*apart)) - 1
         met = (probes.join(table, ["segment", "value"])
                .where((distance <= F.col("bound")) & (nearest == F.col("segment")))
                .select("query", "code", "first", "ids", distance.alias("distance")))
@@ -87,10 +109,10 @@ def nearest_codes(spark: SparkSession, codes: DataFrame, queries: Column, k: int
         order = Window.partitionBy("query").orderBy("distance", "first")
         best = materialize(spark, met.withColumn("place", F.row_number().over(order))
                            .where(F.col("place") <= k + 1).drop("place"), "best")
-        covered = parts * (radius + 1) - 1
+        covered = len(widths) * (radius + 1) - 1
         state = best.groupBy("query").agg(
             F.sum(F.when(F.col("distance") <= covered, F.col("ids")).otherwise(0)).alias("sure"),
-            F.when(F.count("*") > k, F.max("distance")).otherwise(BITS).alias("bound"))
+            F.when(F.count("*") > k, F.max("distance")).otherwise(BITS * words).alias("bound"))
         state = materialize(spark, state.withColumn("over", F.col("sure") >= min(k + 1, size["ids"])), "state")
         done.append(best.join(state.where("over").select("query"), "query", "left_semi"))
         waiting = state.where("not over").select("query", "bound")

@@ -20,17 +20,27 @@ SHINGLE, BANDS = 5, 16
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
         "Apache License Version 2.0, January 2004",
     ],
     "MIT": [
         "Released under the MIT License",
         "Licensed under the MIT License",
+        "MIT License Copyright (c)",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction",
     ],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": [
+        "BSD 3-Clause License",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0", "Boost Software License - Version 1.0"],
+    "EPL-1.0": ["under the terms of the Eclipse Public License v1.0", "Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["under the terms of the Eclipse Public License 2.0", "Eclipse Public License - v 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
     "ISC": [
         "Released under the ISC License",
         "Licensed under the ISC License",
@@ -78,6 +88,9 @@ NOTICES |= {f"CC-{short}-4.0": [
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ]}
+# source files name their license by its identifier
+NOTICES = {name: texts if name in ("BSD", "All-Rights-Reserved") else [*texts, f"SPDX-License-Identifier: {name}"]
+           for name, texts in NOTICES.items()}
 
 
 def plain_words(text: Column) -> Column:
