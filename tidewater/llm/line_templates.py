@@ -13,22 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import SPACE, connected_components
+from tidewater.llm.common import connected_components
 from tidewater.session import materialize
 
 #: Lines up to which all examples of a leaf are held together; leaves with more compare lines that share a block.
 LEAF_LINES = 1000
 
 
-def line_tokens(line: Column) -> Column:
-    """A line's tokens, with those that hold a digit replaced by a wildcard.
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """Add ``tokens``: those of ``line``, with those that hold a digit replaced by a wildcard.
 
     A line of nothing but such tokens, like a row of figures, has no fixed part and is
     taken literally.
     """
-    plain = F.trim(F.regexp_replace(line, SPACE, " "))
-    masked = F.regexp_replace(plain, r"[^ ]*[0-9][^ ]*", "<*>")
-    return F.split(F.when(masked.rlike(r"^<\*>( <\*>)*$"), plain).otherwise(masked), " ")
+    # columns of their own are computed once; the patterns skip single spaces and the middle of tokens
+    plain = F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    masked = F.regexp_replace("plain", r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>")
+    literal = F.col("masked").rlike(r"^<\*>( <\*>)*$")
+    return lines.withColumn("plain", plain).withColumn("masked", masked).withColumn(
+        "tokens", F.split(F.when(literal, F.col("plain")).otherwise(F.col("masked")), " "))
 
 
 def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
@@ -41,7 +44,7 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(
         F.filter(numbered, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))).alias("place", "at")).select("*", "at.*")
     tokens = F.col("tokens")
-    return (lines.withColumn("tokens", line_tokens(F.col("line")))
+    return (with_tokens(lines)
             .select("doc_id", "text_hash", "line_no", "place", F.size(tokens).alias("n"),
                     F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)).alias("leaf"),
                     F.xxhash64(tokens).alias("template"),
