@@ -102,7 +102,8 @@ def nearest_codes(spark: SparkSession, codes: DataFrame, queries: Column, k: int
         # a code may be met through several segments: its nearest one counts, the first of equals
         apart = [F.bit_count(s) for s in segments(differ, edges)]
         nearest = F.array_position(F.array(*apart), F.least(*apart)) - 1
-        met = (probes.join(table, ["segment", "value"])
+        # the planner takes the probes for as few as the queries and would broadcast them
+        met = (probes.join(table.hint("merge"), ["segment", "value"])
                .where((distance <= F.col("bound")) & (nearest == F.col("segment")))
                .select("query", "code", "first", "ids", distance.alias("distance")))
         met = met if best is None else met.union(best.join(waiting.select("query"), "query", "left_semi"))
