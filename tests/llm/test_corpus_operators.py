@@ -7,6 +7,7 @@ and repeated texts, missing ids and a column whose name an operator also uses.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -158,6 +159,17 @@ def test_codes_search_is_exact(spark):
         assert found[q] == sorted((int(d), i) for i, d in enumerate(near) if i != q)[:10]
 
 
+@pytest.mark.parametrize("codes, distance", [(50_000, 18), (600_000, 15), (6_000_000, 13)])
+def test_code_search_compares_few_codes(codes, distance):
+    """The nearest of evenly spread codes are found by looking up and comparing a small share of the index."""
+    edges = hamming_search.segment_edges(codes, 10)
+    widths = np.diff(edges)
+    assert sum(widths) == 64
+    looked_up = [(w, math.comb(w, r)) for i, w in enumerate(widths.tolist()) for r in range(w + 1) if len(widths) * r + i <= distance]
+    assert sum(n for _, n in looked_up) < 3_000
+    assert sum(n * codes / 2 ** w for w, n in looked_up) < codes / 3
+
+
 def test_forest_finds_the_nearest(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 16))

@@ -3,14 +3,16 @@
 Codes are cut into segments and indexed by each.  A search looks up a query's segments,
 then all values one bit away, two bits away and so on.  Once every segment was searched
 to radius r, any code within ``segments * (r + 1) - 1`` bits has been met, so a query is
-done when its k-th best verified distance is covered.
+done when its k-th best verified distance is covered.  Segment i at radius r finds codes
+``segments * r + i`` bits away or more that no earlier segment or radius finds, so those
+beyond a query's k-th best distance are not looked up.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations
-from math import log2
+from math import comb
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ from tidewater.session import materialize
 
 BITS = 64
 
+#: Cost of looking up one value of a segment, in comparisons of codes.
+LOOKUP = 10
+
 
 def sign_code(vector: Column) -> Column:
     """A vector's 64-bit code: bit i is set if component i is positive.
@@ -31,6 +36,26 @@ def sign_code(vector: Column) -> Column:
         bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
 
 
+def segment_edges(codes: int, k: int) -> list[int]:
+    """The bits where segments begin and end, for the cheapest search of evenly spread codes.
+
+    Short segments have few values near a query's but many codes for each value.  None is
+    longer than a quarter of a code, which bounds the values at any radius.
+    """
+    near, distance = codes / 2 ** BITS, 0
+    while near < k + 1 and distance < BITS:
+        distance += 1
+        near += codes * comb(BITS, distance) / 2 ** BITS
+
+    def cost(parts: int) -> float:
+        width = BITS / parts
+        values = sum(comb(round(width), r) for i in range(parts) for r in range((distance - i) // parts + 1))
+        return values * (LOOKUP + codes / 2 ** width)
+
+    parts = min(range(4, 17), key=cost)
+    return [round(i * BITS / parts) for i in range(parts + 1)]
+
+
 def segments(code: Column, edges: list[int]) -> list[Column]:
     """A code's segments; ``edges`` are the bits where they begin and end."""
     return [F.shiftrightunsigned(code, lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)) for lo, hi in zip(edges, edges[1:])]
@@ -48,7 +73,7 @@ def nearest_codes(spark: SparkSession, codes: DataFrame, queries: Column, k: int
     ``codes`` has long columns ``id`` and ``code``; ``queries`` is a condition on ``id``.
     Rows without id or code take no part and repeated rows count once.  Equal codes are
     searched once and keep their ``k + 1`` smallest ids, all that a result can name.
-    The first round searches to ``first_radius``, each later one a bit further.  Returns
+    The first round searches all radii below ``first_radius``, each later one a bit further.  Returns
     ``query_id``, ``rank`` from 1, ``id`` and ``distance``; fewer rows if there are no more.
     """
     codes = materialize(spark, codes.where("id is not null and code is not null").select("id", "code").distinct(), "codes")
@@ -56,10 +81,9 @@ def nearest_codes(spark: SparkSession, codes: DataFrame, queries: Column, k: int
     index = materialize(spark, codes.withColumn("place", smallest).where(F.col("place") <= k + 1)
                         .groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")), "index")
     size = index.agg(F.count("*").alias("codes"), F.coalesce(F.sum(F.size("ids")), F.lit(0)).alias("ids")).first()
-    # segments as long as the logarithm of the number of codes hold about one code per value
-    parts = max(2, round(BITS / log2(size["codes"] + 16)))
-    edges = [round(i * BITS / parts) for i in range(parts + 1)]
+    edges = segment_edges(size["codes"], k)
     widths = [hi - lo for lo, hi in zip(edges, edges[1:])]
+    parts = len(widths)
     table = materialize(spark, index.select("code", F.col("ids")[0].alias("first"), F.size("ids").alias("ids"),
                                             numbered(segments(F.col("code"), edges)).alias("s"))
                         .select("code", "first", "ids", "s.*"), "segments")
@@ -67,21 +91,23 @@ def nearest_codes(spark: SparkSession, codes: DataFrame, queries: Column, k: int
     asked = codes.where(queries)
     waiting = materialize(spark, asked.select(F.col("code").alias("query"), F.lit(BITS).alias("bound")).distinct(), "queries")
     best, done = None, []
-    for radius in range(first_radius, max(widths) + 1):
+    for radius in range(max(first_radius - 1, 0), max(widths) + 1):
         rings = range(radius + 1) if best is None else [radius]
         flips = spark.createDataFrame([(i, sum(1 << b for b in c)) for i, w in enumerate(widths) for r in rings
                                        for c in combinations(range(w), r)], "segment int, flip long")
-        probes = (waiting.select("query", "bound", numbered(segments(F.col("query"), edges)).alias("s"))
+        # a query has thousands of values to look up, so the few rows of queries are dealt out to all tasks
+        dealt = waiting.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "query")
+        probes = (dealt.select("query", "bound", numbered(segments(F.col("query"), edges)).alias("s"))
                   .select("query", "bound", "s.segment", F.col("s.value").alias("own"))
                   .join(F.broadcast(flips), "segment")  # as many rows as a segment has values at this radius
-                  .select("query", "bound", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value"),
-                          F.bit_count("flip").alias("radius")))
+                  .withColumn("step", F.bit_count("flip") * parts + F.col("segment")).where("step <= bound")
+                  .select("query", "bound", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value"), "step"))
         # a code may be met through several segments: its nearest one counts, the first of equals
-        apart = [F.bit_count(s) for s in segments(F.col("query").bitwiseXOR(F.col("code")), edges)]
-        nearest = F.array_position(F.array(*apart), F.least(*apart)) - 1 if parts > 1 else F.lit(0)
+        apart = segments(F.col("query").bitwiseXOR(F.col("code")), edges)
+        first_step = F.least(*[F.bit_count(s) * parts + i for i, s in enumerate(apart)])
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
         met = (probes.join(table, ["segment", "value"])
-               .where((distance <= F.col("bound")) & (nearest == F.col("segment")))
+               .where((distance <= F.col("bound")) & (first_step == F.col("step")))
                .select("query", "code", "first", "ids", distance.alias("distance")))
         met = met if best is None else met.union(best.join(waiting.select("query"), "query", "left_semi"))
         order = Window.partitionBy("query").orderBy("distance", "first")
