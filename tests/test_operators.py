@@ -7,7 +7,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tidewater.functions.dates import parse_ordered_date
 from tidewater.operators import manifest as mf
 from tidewater.operators import spline
 from tidewater.operators.asof import nearest_in_time
@@ -192,3 +194,13 @@ def test_header_zones_resolve_or_become_null(spark):
     got = {r.file_id: r.tz for r in mf.resolve_zone(df, "tz").collect()}
     assert got == {1: "America/St_Johns", 2: "America/Halifax", 3: "America/Halifax", 4: None,
                    5: "-03:00", 6: "UTC", 7: None}
+
+
+def test_receiver_dates_are_read_with_few_patterns(spark):
+    """Every row of an export is parsed, so a date must not be split anew for each of its fields."""
+    texts = [("29/02/2024 1:02",), ("30/02/2024",), (" 5/1/2023T23:59:59\n",), ("05/13/2023",), ("5/1/2023 24:00",), (None,)]
+    read = spark.createDataFrame(texts, "v string").select(parse_ordered_date(F.col("v"), "dmy", 12).cast("string").alias("t"))
+    assert [r.t for r in read.collect()] == ["2024-02-29 01:02:00", None, "2023-01-05 23:59:59", None, None, None]
+    plan = spark.range(3).select(parse_ordered_date(F.col("id").cast("string"), "dmy", 12).alias("t"))
+    text = plan._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert 0 < sum(text.count(f) for f in ("rlike", "split(", "regexp_")) <= 3

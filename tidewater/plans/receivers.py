@@ -125,7 +125,9 @@ def collapse_deploy_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of each station in time order, numbered from 1, ties in file order."""
     parsed = ReceiverChain(spark, tables_dir).parsed.where(F.col("reading_time").isNotNull())
-    rows = parsed.select("export_path", "station_name", "line_no", "reading_time")
+    # Numbering reads the rows several times: written, their dates are parsed once.
+    rows = materialize(spark, parsed.select("export_path", "station_name", "line_no", "reading_time"),
+                       "reading-times")
     seq = number_within(rows, ["export_path", "station_name"], ["reading_time", "line_no"],
                         "reading_time")
     return seq.select("export_path", "station_name", "seq", "line_no", "reading_time")
