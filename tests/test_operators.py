@@ -203,4 +203,4 @@ def test_receiver_dates_are_read_with_few_patterns(spark):
     assert [r.t for r in read.collect()] == ["2024-02-29 01:02:00", None, "2023-01-05 23:59:59", None, None, None]
     plan = spark.range(3).select(parse_ordered_date(F.col("id").cast("string"), "dmy", 12).alias("t"))
     text = plan._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert 0 < sum(text.count(f) for f in ("rlike", "split(", "regexp_")) <= 3
+    assert 0 < sum(text.count(f) for f in ("rlike", "split(", "regexp_")) <= 2
