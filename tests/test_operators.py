@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.functions.dates import parse_ordered_date
+from tidewater.functions.dates import DATE_ORDERS, parse_by_order, parse_ordered_date
 from tidewater.operators import manifest as mf
+from tidewater.operators import receivers as rcv
 from tidewater.operators import spline
 from tidewater.operators.asof import nearest_in_time
 from tidewater.operators.sequence import number_in_order, number_within, previous_within
@@ -204,3 +205,25 @@ def test_receiver_dates_are_read_with_few_patterns(spark):
     plan = spark.range(3).select(parse_ordered_date(F.col("id").cast("string"), "dmy", 12).alias("t"))
     text = plan._jdf.queryExecution().optimizedPlan().toString().lower()
     assert 0 < sum(text.count(f) for f in ("rlike", "split(", "regexp_")) <= 2
+
+
+def test_a_date_is_matched_once_whatever_its_order(spark):
+    """Code that holds a parser for every field order is too long for the JVM to compile."""
+    rows = [("3/4/2023 5:06", "dmy"), ("3/4/2023", "mdy"), ("2023-3-4T05:06:07", "ymd"), ("2023-3-4", "dmy"), ("2023-3", "ymd"), ("3/4/2023", None)]
+    df = spark.createDataFrame(rows, "v string, o string").repartition(1)
+    read = df.select(parse_by_order(F.col("v"), F.col("o"), 12).alias("t"))
+    assert [r.t for r in read.select(F.col("t").cast("string")).collect()] == [
+        "2023-04-03 05:06:00", "2023-03-04 12:00:00", "2023-03-04 05:06:07", None, None, None]
+    text = read._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert sum(text.count(f) for f in ("rlike", "split(", "regexp_")) == 1
+
+
+def test_date_orders_are_counted_by_day(spark):
+    """Times of day do not change the votes on date orders, and the orders are tried on days, not rows."""
+    # Made-up date texts, some of them no dates.
+    texts = ["3/4/2023 5:06", "3/4/2023T05:07", "3/4/2023 25:00", "3/4/2023 5:06 5:07", "13/4/2023", "2023-04-13 1:02:03", "NA", None]
+    rx = spark.createDataFrame([("a", t, "4/13/2023", None) for t in texts], "export_path string, date string, deploy_date string, recover_date string")
+    counts = rcv.date_order_counts(rx)
+    got = {r.column_name: tuple(r[o] for o in DATE_ORDERS) for r in counts.collect()}
+    assert got == {"date": (3, 2, 1), "deploy_date": (0, 8, 0), "recover_date": (0, 0, 0)}
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2

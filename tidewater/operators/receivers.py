@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import (
-    DATE_ORDERS, format_rate, parse_by_order, parse_ordered_date, seconds_between,
+    DATE_ORDERS, format_rate, parse_by_order, parse_ordered_date, seconds_between, without_time,
 )
 from tidewater.operators.joins import join_null_safe
 from tidewater.session import materialize
@@ -50,17 +50,19 @@ DEPLOYMENT_KEY = ("export_path", "station_name", "effective_deploy_time")
 def date_order_counts(rx: DataFrame) -> DataFrame:
     """Per export file and date column, how many values each field order reads.
 
-    Counts of several batches of rows may be added up.
+    Counts of several batches of rows may be added up.  Rows are counted by day first, and
+    each day is read once in every order: a file has far fewer days than rows.
     """
     stacked = rx.select(
         "export_path",
         F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+            F.struct(F.lit(c).alias("column_name"), without_time(F.col(c)).alias("day"))
             for c in DATE_COLUMNS
         ])).alias("kv"),
-    ).select("export_path", "kv.column_name", "kv.value")
-    return stacked.groupBy("export_path", "column_name").agg(*[
-        F.count_if(parse_ordered_date(F.col("value"), o).isNotNull()).alias(o)
+    ).select("export_path", "kv.column_name", "kv.day")
+    days = stacked.groupBy("export_path", "column_name", "day").agg(F.count(F.lit(1)).alias("n"))
+    return days.groupBy("export_path", "column_name").agg(*[
+        F.sum(F.when(parse_ordered_date(F.col("day"), o).isNotNull(), F.col("n")).otherwise(F.lit(0))).alias(o)
         for o in DATE_ORDERS
     ])
 
