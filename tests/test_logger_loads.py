@@ -9,6 +9,8 @@ import pytest
 from table_checks import FILES, SHEET, file_row, sheet_row, tables_dir
 
 from tidewater.plans import pipelines
+from tidewater.plans.loggers import LoggerChain
+from tidewater.session import compilable_code
 
 BLOCK = ("<SCHEADER>\n<USERID>TST</USERID>\n<PORT>Own Harbour</PORT>\n<LAT>45.0</LAT>\n<LON>-60.0</LON>\n"
          "<STARTDATE>01/06/2023T00:00:00</STARTDATE>\n<ENDDATE>02/06/2023T00:00:00</ENDDATE>\n<DEPTH>10</DEPTH>\n"
@@ -47,3 +49,25 @@ def test_every_deployment_gets_a_window_and_a_context(spark, folder):
         ("header", "UserDef_Informed", 10, 11), ("worksheet", "UserDef_Informed", 10, 11)]
     context = pipelines.review_context(spark, folder).groupBy("declared_in", "suggested").count().collect()
     assert sorted(map(tuple, context)) == [("header", False, 1), ("header", True, 3), ("worksheet", False, 1), ("worksheet", True, 3)]
+
+
+def test_files_of_one_partition_are_parsed_by_several_tasks(spark, folder):
+    files = spark.createDataFrame([file_row(i, f"in/{i}.csv", 1, NATIVE.format(i) + BODY) for i in range(20)], FILES).coalesce(1)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # so few bytes would be put together again
+    try:
+        chain = LoggerChain(spark, folder, logger_files=files)
+        assert len(chain.classified.inputFiles()) > 1
+        assert chain.readings.count() == 20 * 4
+    finally:
+        spark.conf.set(coalesce, before)
+
+
+def test_the_limit_on_generated_methods_is_put_back(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    with pytest.raises(ZeroDivisionError), compilable_code(spark):
+        assert spark.conf.get(limit) == "8000"
+        1 / 0
+    assert spark.conf.get(limit) == before
