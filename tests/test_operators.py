@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.functions.dates import DATE_ORDERS, parse_by_order, parse_ordered_date
+from tidewater.functions.dates import DATE_ORDERS, parse_by_order, parse_ordered_date, without_time
 from tidewater.operators import manifest as mf
 from tidewater.operators import receivers as rcv
 from tidewater.operators import spline
@@ -227,3 +227,12 @@ def test_date_orders_are_counted_by_day(spark):
     got = {r.column_name: tuple(r[o] for o in DATE_ORDERS) for r in counts.collect()}
     assert got == {"date": (3, 2, 1), "deploy_date": (0, 8, 0), "recover_date": (0, 0, 0)}
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
+
+
+def test_dates_are_matched_with_the_blanks_around_them(spark):
+    texts = spark.createDataFrame([(" 02/03/2023 04:05\t",), ("02/03/2023\r\n",), ("02/03/2023 x",)], "v string")
+    parsed = texts.select(parse_ordered_date(F.col("v"), "dmy").cast("string").alias("t"),
+                          parse_ordered_date(without_time(F.col("v")), "dmy").cast("string").alias("d"))
+    assert "trim" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in parsed.collect()] == [
+        ("2023-03-02 04:05:00", "2023-03-02 00:00:00"), ("2023-03-02 00:00:00", "2023-03-02 00:00:00"), (None, None)]
