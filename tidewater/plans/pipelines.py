@@ -93,7 +93,7 @@ class LoggerLoad:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self.c.readings.withColumn("file_id", series_id("serial")).drop("path", "pressure", "marker")
+        return self.c.readings.withColumn("file_id", series_id("serial"))
 
     @cached_property
     def declared_counts(self) -> DataFrame:
@@ -366,7 +366,7 @@ def standardize_loggers(spark: SparkSession, tables_dir: str) -> DataFrame:
     at = F.col("t_date")
     within = F.filter("places", lambda p: (p["start"] <= at) & (at <= F.coalesce(p["end"], at)))
     own = F.when(F.size("places") == 1, F.get("places", F.lit(0))).otherwise(F.get(within, F.lit(0)))
-    r = c.readings.drop("path", "pressure", "marker")
+    r = c.readings
     r = r.join(declared_places(c), "file_id", "left").withColumn("own", own).select(
         *r.columns, F.col("own.lat").alias("d_lat"), F.col("own.lon").alias("d_lon"), F.col("own.depth").alias("d_depth"))
     return rd.resolve_position_depth(r.join(header_places(c), "file_id", "left")).select(
