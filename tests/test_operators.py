@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,3 +237,15 @@ def test_dates_are_matched_with_the_blanks_around_them(spark):
     assert "trim" not in parsed._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in parsed.collect()] == [
         ("2023-03-02 04:05:00", "2023-03-02 00:00:00"), ("2023-03-02 00:00:00", "2023-03-02 00:00:00"), (None, None)]
+
+
+def test_spline_is_solved_from_one_row_per_knot_interval():
+    """Without noise the fit of a constant is that constant, whatever the order of the intervals."""
+    knots = np.array([0.0, 0.2, 0.3, 0.7, 1.0])
+    rng = np.random.default_rng(0)
+    rows = []
+    for i in (2, 0, 3, 1):
+        b = rng.dirichlet(np.ones(4), size=5)  # basis values add up to 1
+        sums = {f"a{p}{q}": (b[:, p] * b[:, q]).sum() for p in range(4) for q in range(p, 4)}
+        rows.append({"__key": "s", "ival": i, "left": knots[i], "right": knots[i + 1], **sums, **{f"y{p}": 3 * b[:, p].sum() for p in range(4)}})
+    assert np.allclose(spline._solve_group(pd.DataFrame(rows))["coef"][0], 3)

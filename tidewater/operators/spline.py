@@ -12,8 +12,8 @@ is a knot; above, the knot count grows slowly (50, 100, 140, 200 knots at
 
 Nothing here gathers a series into one task:
 
-* ``B'WB`` and ``B'Wy`` are sums over readings, so each reading emits its
-  band contributions and an aggregation adds them up;
+* ``B'WB`` and ``B'Wy`` are sums over readings: an aggregation adds them up
+  per knot interval, in which all readings touch the same entries;
 * the knots are the distinct times at fixed ranks, found with the
   skew-safe numbering of ``sequence.number_within``;
 * only the per-series solve, on a matrix of at most a few hundred rows,
@@ -91,48 +91,19 @@ def _padded(knots: np.ndarray) -> np.ndarray:
     return np.concatenate([[knots[0]] * DEGREE, knots, [knots[-1]] * DEGREE])
 
 
-def _second_derivatives(U: np.ndarray, span: int, u: float) -> np.ndarray:
-    """Second derivatives of the four non-zero cubic basis functions at ``u``."""
-    p = DEGREE
-    ndu = np.zeros((p + 1, p + 1))
-    left = np.zeros(p + 1)
-    right = np.zeros(p + 1)
-    ndu[0, 0] = 1.0
-    for j in range(1, p + 1):
-        left[j] = u - U[span + 1 - j]
-        right[j] = U[span + j] - u
-        saved = 0.0
-        for r in range(j):
-            ndu[j, r] = right[r + 1] + left[j - r]
-            temp = ndu[r, j - 1] / ndu[j, r]
-            ndu[r, j] = saved + right[r + 1] * temp
-            saved = left[j - r] * temp
-        ndu[j, j] = saved
-    ders = np.zeros((3, p + 1))
-    ders[0] = ndu[:, p]
-    a = np.zeros((2, p + 1))
-    for r in range(p + 1):
-        s1, s2 = 0, 1
-        a[0, 0] = 1.0
-        for k in range(1, 3):
-            d = 0.0
-            rk, pk = r - k, p - k
-            if r >= k:
-                a[s2, 0] = a[s1, 0] / ndu[pk + 1, rk]
-                d = a[s2, 0] * ndu[rk, pk]
-            j1 = 1 if rk >= -1 else -rk
-            j2 = k - 1 if r - 1 <= pk else p - r
-            for j in range(j1, j2 + 1):
-                a[s2, j] = (a[s1, j] - a[s1, j - 1]) / ndu[pk + 1, rk + j]
-                d += a[s2, j] * ndu[rk + j, pk]
-            if r <= pk:
-                a[s2, k] = -a[s1, k - 1] / ndu[pk + 1, r]
-                d += a[s2, k] * ndu[r, pk]
-            ders[k, r] = d
-            s1, s2 = s2, s1
-    ders[1] *= p
-    ders[2] *= p * (p - 1)
-    return ders[2]
+def _second_derivatives(U: np.ndarray, span: np.ndarray, u: np.ndarray) -> np.ndarray:
+    """Second derivatives of the four non-zero cubic basis functions, one row for each ``u``.
+
+    They are linear in ``u`` on the span between two knots: the second differences of the
+    basis of degree 1, each divided by the widths of the supports that it passes through.
+    """
+    t = {j: U[span + j] for j in range(1 - DEGREE, DEGREE + 1)}
+    h = t[1] - t[0]
+    n0, n1 = (t[1] - u) / h, (u - t[0]) / h
+    # First derivatives of degree 2 are differences of a0 and a1, second ones of degree 3 differences of those.
+    a0, a1 = n0 / (t[1] - t[-1]), n1 / (t[2] - t[0])
+    b0, b1, b2 = -a0 / (t[1] - t[-2]), (a0 - a1) / (t[2] - t[-1]), a1 / (t[3] - t[0])
+    return DEGREE * (DEGREE - 1) * np.stack([-b0, b0 - b1, b1 - b2, b2], axis=1)
 
 
 def penalty_matrix(knots: np.ndarray) -> np.ndarray:
@@ -140,16 +111,13 @@ def penalty_matrix(knots: np.ndarray) -> np.ndarray:
     U = _padded(knots)
     m = len(knots) + DEGREE - 1
     omega = np.zeros((m, m))
-    for k in range(len(knots) - 1):
-        a, b = knots[k], knots[k + 1]
-        h = b - a
-        span = k + DEGREE
-        da = _second_derivatives(U, span, a)
-        db = _second_derivatives(U, span, b)
-        # B'' is linear on the interval: exact integral of the products.
-        block = h / 6.0 * (2 * np.outer(da, da) + np.outer(da, db) + np.outer(db, da)
-                           + 2 * np.outer(db, db))
-        omega[k:k + 4, k:k + 4] += block
+    k = np.arange(len(knots) - 1)
+    h = np.diff(knots) / 6.0
+    da, db = (_second_derivatives(U, k + DEGREE, knots[k + end]) for end in (0, 1))
+    # B'' is linear on the interval: exact integral of the products.
+    for i in range(DEGREE + 1):
+        for j in range(DEGREE + 1):
+            omega[k + i, k + j] += h * (2 * da[:, i] * da[:, j] + da[:, i] * db[:, j] + db[:, i] * da[:, j] + 2 * db[:, i] * db[:, j])
     return omega
 
 
@@ -168,22 +136,23 @@ _COEF_SCHEMA = StructType([StructField("__key", StringType()),
                            StructField("coef", ArrayType(DoubleType()))])
 
 
+#: Entries that the readings between two knots add to: products of two basis values, upper triangle.
+_PAIRS = [(a, b) for a in range(DEGREE + 1) for b in range(a, DEGREE + 1)]
+
+
 def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    key = pdf["__key"].iloc[0]
-    knots = np.sort(pdf.loc[pdf["kind"] == "k", "v"].to_numpy(dtype=float))
+    """Coefficients of one series from the sums of each of its knot intervals."""
+    at = pdf["ival"].to_numpy(dtype=int)
+    knots = np.append(np.sort(pdf["left"].to_numpy(dtype=float)), pdf["right"].max())
     m = len(knots) + DEGREE - 1
     xtwx = np.zeros((m, m))
     xtwy = np.zeros(m)
-    e = pdf[pdf["kind"] == "a"]
-    ii = e["i"].to_numpy(dtype=int)
-    jj = e["j"].to_numpy(dtype=int)
-    vv = e["v"].to_numpy(dtype=float)
-    xtwx[ii, jj] = vv
-    xtwx[jj, ii] = vv
-    y = pdf[pdf["kind"] == "y"]
-    xtwy[y["i"].to_numpy(dtype=int)] = y["v"].to_numpy(dtype=float)
-    coef = solve_coefficients(knots, xtwx, xtwy)
-    return pd.DataFrame({"__key": [key], "coef": [coef.tolist()]})
+    for a, b in _PAIRS:
+        xtwx[at + a, at + b] += pdf[f"a{a}{b}"].to_numpy(dtype=float)
+    for a in range(DEGREE + 1):
+        xtwy[at + a] += pdf[f"y{a}"].to_numpy(dtype=float)
+    coef = solve_coefficients(knots, xtwx + np.triu(xtwx, 1).T, xtwy)
+    return pd.DataFrame({"__key": [pdf["__key"].iloc[0]], "coef": [coef.tolist()]})
 
 
 def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date",
@@ -193,13 +162,13 @@ def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date
     if spar != SPAR:
         raise ValueError("only the fixed smoothing parameter is supported")
     base = scored.withColumn("__x", F.unix_micros(F.col(time_col)).cast("double"))
-    stats = base.groupBy(key).agg(
-        F.min("__x").alias("__x0"), F.max("__x").alias("__x1"),
-        F.countDistinct("__x").alias("__n"))
+    # The distinct times are counted, numbered and looked up: written once.
+    distinct_t = materialize(scored.sparkSession, base.select(key, time_col, "__x").distinct(), "spline-distinct-times")
+    stats = distinct_t.groupBy(key).agg(
+        F.min("__x").alias("__x0"), F.max("__x").alias("__x1"), F.count("__x").alias("__n"))
     stats = materialize(scored.sparkSession,
                         stats.withColumn("__nk", knot_count_col(F.col("__n"))), "spline-stats")
     # Rank of every distinct time within its series (1-based).
-    distinct_t = base.select(key, time_col, "__x").distinct()
     ranked = number_within(distinct_t, [key], [time_col], time_col, "__rank")
     ranked = ranked.join(stats, key)
     n, nk, rank = F.col("__n"), F.col("__nk"), F.col("__rank")
@@ -232,20 +201,11 @@ def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date
     rows = materialize(scored.sparkSession, rows.withColumn("__b", F.array(*basis)).drop("__U", "__knots"),
                        "spline-rows")
     y = F.col(value_col).cast("double")
-    entries = rows.select(
-        key, F.explode(F.array(*(
-            [F.struct(F.lit("a").alias("kind"), (F.col("__ival") + a).alias("i"),
-                      (F.col("__ival") + b).alias("j"),
-                      (F.get(F.col("__b"), a) * F.get(F.col("__b"), b)).alias("v"))
-             for a in range(4) for b in range(a, 4)]
-            + [F.struct(F.lit("y").alias("kind"), (F.col("__ival") + a).alias("i"),
-                        F.lit(0).alias("j"), (F.get(F.col("__b"), a) * y).alias("v"))
-               for a in range(4)]))).alias("e"))
-    sums = entries.groupBy(key, "e.kind", "e.i", "e.j").agg(F.sum("e.v").alias("v"))
-    knot_rows = knots.select(key, F.lit("k").alias("kind"), F.col("__k").cast("int").alias("i"),
-                             F.lit(0).alias("j"), F.col("__xs").alias("v"))
-    solve_in = sums.select(key, "kind", F.col("i").cast("int"), F.col("j").cast("int"), "v") \
-        .unionByName(knot_rows).withColumnRenamed(key, "__key")
+    # One row per knot interval.  A knot is a reading's time, so the first time in an interval is its left knot.
+    solve_in = rows.groupBy(F.col(key).alias("__key"), F.col("__ival").alias("ival")).agg(
+        F.min("__xs").alias("left"), F.max("__xs").alias("right"),
+        *[F.sum(F.get(F.col("__b"), a) * F.get(F.col("__b"), b)).alias(f"a{a}{b}") for a, b in _PAIRS],
+        *[F.sum(F.get(F.col("__b"), a) * y).alias(f"y{a}") for a in range(DEGREE + 1)])
     # Ship the solver by value: Python workers then need NumPy and pandas only,
     # not this package on their import path.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
