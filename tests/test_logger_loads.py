@@ -51,6 +51,12 @@ def test_every_deployment_gets_a_window_and_a_context(spark, folder):
     assert sorted(map(tuple, context)) == [("header", False, 1), ("header", True, 3), ("worksheet", False, 1), ("worksheet", True, 3)]
 
 
+def test_readings_are_not_shuffled_for_a_review(spark, folder):
+    """A hot file or deployment would otherwise be one task's work, and every reading would move."""
+    plan = pipelines.review_context(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "hashpartitioning" not in plan
+
+
 def test_files_of_one_partition_are_parsed_by_several_tasks(spark, folder):
     files = spark.createDataFrame([file_row(i, f"in/{i}.csv", 1, NATIVE.format(i) + BODY) for i in range(20)], FILES).coalesce(1)
     coalesce = "spark.sql.adaptive.coalescePartitions.enabled"

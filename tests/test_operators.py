@@ -15,7 +15,7 @@ from tidewater.operators import manifest as mf
 from tidewater.operators import receivers as rcv
 from tidewater.operators import spline
 from tidewater.operators.asof import nearest_in_time
-from tidewater.operators.sequence import number_in_order, number_within, previous_within
+from tidewater.operators.sequence import number_in_order, number_within, previous_within, rank_times_within
 from tidewater.operators.ledger import Load
 from tidewater.operators.store import Store
 from tidewater.session import run_dir
@@ -249,3 +249,28 @@ def test_spline_is_solved_from_one_row_per_knot_interval():
         sums = {f"a{p}{q}": (b[:, p] * b[:, q]).sum() for p in range(4) for q in range(p, 4)}
         rows.append({"__key": "s", "ival": i, "left": knots[i], "right": knots[i + 1], **sums, **{f"y{p}": 3 * b[:, p].sum() for p in range(4)}})
     assert np.allclose(spline._solve_group(pd.DataFrame(rows))["coef"][0], 3)
+
+
+def test_distinct_times_are_ranked_across_buckets(spark):
+    hours = [0, 0, 1, 2, 2, 2, 5, 7, 7, 9]
+    df = spark.createDataFrame([("a", T(h)) for h in hours] + [("a", None), ("b", T(3))], "g string, t timestamp")
+    for size in (3, 100):
+        out = rank_times_within(df, ["g"], "t", "rank", rows_per_bucket=size).collect()
+        assert sorted((r.t, r["rank"]) for r in out if r.g == "a" and r.t) == [
+            (T(h), 1 + sorted(set(hours)).index(h)) for h in hours]
+        assert [r["rank"] for r in out if r.t is None] == [None] and [r["rank"] for r in out if r.g == "b"] == [1]
+
+
+def test_a_reading_without_a_time_does_not_shift_the_spline(spark):
+    rows = [("s", T(i % 24, d=1 + i // 24), 2.0 + i) for i in range(60)] + [("s", None, 1.0)]
+    out = spline.smooth_scores(spark.createDataFrame(rows, "t_uid string, t_date timestamp, confidence double")).collect()
+    assert len(out) == 60 and max(abs(r.confidence - r.smoothed) for r in out) < 1e-6
+
+
+def test_spline_basis_between_knots():
+    """At every place the four basis functions are positive, add up to 1 and meet the next interval's."""
+    cubics = spline.basis_cubics(np.array([0.0, 0.2, 0.3, 0.7, 1.0]))
+    for s in (0.0, 0.3, 1.0):
+        values = cubics @ s ** np.arange(4)
+        assert np.allclose(values.sum(axis=1), 1) and (values > -1e-12).all()
+    assert np.allclose(cubics[:-1].sum(axis=2)[:, 1:], cubics[1:, :, 0][:, :3])

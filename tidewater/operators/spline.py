@@ -12,13 +12,14 @@ is a knot; above, the knot count grows slowly (50, 100, 140, 200 knots at
 
 Nothing here gathers a series into one task:
 
-* ``B'WB`` and ``B'Wy`` are sums over readings: an aggregation adds them up
-  per knot interval, in which all readings touch the same entries;
 * the knots are the distinct times at fixed ranks, found with the
-  skew-safe numbering of ``sequence.number_within``;
+  skew-safe ranks of ``sequence.rank_times_within``;
+* between two knots every basis function is a cubic of the place ``s`` in
+  the interval, from 0 to 1, so ``B'WB`` and ``B'Wy`` follow from the sums of
+  the powers of ``s``: an aggregation adds these up per knot interval;
 * only the per-series solve, on a matrix of at most a few hundred rows,
-  runs in Python (``applyInPandas`` on the aggregated entries);
-* fitted values are four-term sums evaluated as Spark expressions.
+  runs in Python (``applyInPandas`` on the aggregated sums);
+* the fit is one cubic per knot interval, evaluated as a Spark expression.
 
 Series with fewer than four distinct times keep their raw score.
 """
@@ -27,16 +28,16 @@ from __future__ import annotations
 
 import math
 import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tidewater.operators.joins import join_null_safe
-from tidewater.operators.sequence import number_within
+from tidewater.operators.sequence import rank_times_within
 from tidewater.session import materialize
 
 SPAR = 0.25
@@ -68,25 +69,6 @@ def knot_count_col(n):
         F.floor(200 + F.pow(nd - 3200, 0.2))).cast("long")
 
 
-def _basis_exprs(u, lefts, rights):
-    """Cox-de Boor for the four non-zero cubic basis values at ``u``.
-
-    ``lefts[j]`` is ``u - U[i+1-j]`` and ``rights[j]`` is ``U[i+j] - u`` for
-    j = 1..3, where ``U[i] <= u < U[i+1]``.
-    """
-    n = [F.lit(1.0)]
-    for j in range(1, DEGREE + 1):
-        saved = F.lit(0.0)
-        new = []
-        for r in range(j):
-            temp = n[r] / (rights[r + 1] + lefts[j - r])
-            new.append(saved + rights[r + 1] * temp)
-            saved = lefts[j - r] * temp
-        new.append(saved)
-        n = new
-    return n
-
-
 def _padded(knots: np.ndarray) -> np.ndarray:
     return np.concatenate([[knots[0]] * DEGREE, knots, [knots[-1]] * DEGREE])
 
@@ -106,6 +88,34 @@ def _second_derivatives(U: np.ndarray, span: np.ndarray, u: np.ndarray) -> np.nd
     return DEGREE * (DEGREE - 1) * np.stack([-b0, b0 - b1, b1 - b2, b2], axis=1)
 
 
+def basis_cubics(knots: np.ndarray) -> np.ndarray:
+    """The four non-zero basis functions of each knot interval as cubics of the place in it.
+
+    ``[i, a, d]`` is the factor of ``s ** d`` in function ``i + a`` on interval ``i``, by the
+    Cox-de Boor recursion; ``s`` runs from 0 at the left knot to 1 at the right one.
+    """
+    U = _padded(knots)
+    i = np.arange(len(knots) - 1) + DEGREE
+    h = np.diff(knots)
+
+    def times(p: np.ndarray, at_left: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        out = p * at_left[:, None]
+        out[:, 1:] += p[:, :-1] * slope[:, None]
+        return out
+    one = np.zeros((len(h), DEGREE + 1))
+    one[:, 0] = 1.0
+    n = [one]
+    for j in range(1, DEGREE + 1):
+        new = [np.zeros_like(one) for _ in range(j + 1)]
+        for r in range(j):
+            low, high = U[i + 1 - j + r], U[i + 1 + r]
+            part = n[r] / (high - low)[:, None]
+            new[r] += times(part, high - U[i], -h)
+            new[r + 1] += times(part, U[i] - low, h)
+        n = new
+    return np.stack(n, axis=1)
+
+
 def penalty_matrix(knots: np.ndarray) -> np.ndarray:
     """Omega[i, j] = integral of B_i'' B_j'' over the knot range."""
     U = _padded(knots)
@@ -132,8 +142,10 @@ def solve_coefficients(knots: np.ndarray, xtwx: np.ndarray, xtwy: np.ndarray,
     return np.linalg.solve(xtwx + lam * omega, xtwy)
 
 
-_COEF_SCHEMA = StructType([StructField("__key", StringType()),
-                           StructField("coef", ArrayType(DoubleType()))])
+#: The fit on one knot interval: its cubic, and where the interval lies.
+_PIECE = ("__left", "__width", "__c0", "__c1", "__c2", "__c3")
+_PIECE_SCHEMA = StructType([StructField("__key", StringType()), StructField("__ival", LongType()),
+                            *[StructField(name, DoubleType()) for name in _PIECE]])
 
 
 #: Entries that the readings between two knots add to: products of two basis values, upper triangle.
@@ -155,66 +167,63 @@ def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"__key": [pdf["__key"].iloc[0]], "coef": [coef.tolist()]})
 
 
+def _fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The fitted cubic of each knot interval of one series, from the interval's sums of powers."""
+    pdf = pdf.sort_values("ival", ignore_index=True)
+    knots = np.append(pdf["left"].to_numpy(dtype=float), pdf["right"].iloc[-1])
+    cubics = basis_cubics(knots)
+    s = pdf[[f"s{d}" for d in range(2 * DEGREE + 1)]].to_numpy(dtype=float)
+    sy = pdf[[f"sy{d}" for d in range(DEGREE + 1)]].to_numpy(dtype=float)
+    powers = np.arange(DEGREE + 1)
+    products = np.einsum("iad,ibe,ide->iab", cubics, cubics, s[:, powers[:, None] + powers])
+    sums = {f"a{a}{b}": products[:, a, b] for a, b in _PAIRS} | {
+        f"y{a}": (cubics[:, a] * sy).sum(axis=1) for a in range(DEGREE + 1)}
+    coef = np.array(_solve_group(pdf[["__key", "ival", "left", "right"]].assign(**sums))["coef"][0])
+    fit = np.einsum("iad,ia->id", cubics, coef[np.arange(len(cubics))[:, None] + powers])
+    return pd.DataFrame({"__key": pdf["__key"], "__ival": pdf["ival"], "__left": knots[:-1], "__width": np.diff(knots),
+                         **{f"__c{d}": fit[:, d] for d in powers}})
+
+
 def smooth_scores(scored: DataFrame, key: str = "t_uid", time_col: str = "t_date",
                   value_col: str = "confidence", out_col: str = "smoothed",
                   spar: float = SPAR) -> DataFrame:
     """Add ``out_col``: the smoothing-spline fit of ``value_col`` against time."""
     if spar != SPAR:
         raise ValueError("only the fixed smoothing parameter is supported")
-    base = scored.withColumn("__x", F.unix_micros(F.col(time_col)).cast("double"))
-    # The distinct times are counted, numbered and looked up: written once.
-    distinct_t = materialize(scored.sparkSession, base.select(key, time_col, "__x").distinct(), "spline-distinct-times")
-    stats = distinct_t.groupBy(key).agg(
-        F.min("__x").alias("__x0"), F.max("__x").alias("__x1"), F.count("__x").alias("__n"))
-    stats = materialize(scored.sparkSession,
-                        stats.withColumn("__nk", knot_count_col(F.col("__n"))), "spline-stats")
-    # Rank of every distinct time within its series (1-based).
-    ranked = number_within(distinct_t, [key], [time_col], time_col, "__rank")
-    ranked = ranked.join(stats, key)
+    spark = scored.sparkSession
+    rows = rank_times_within(scored, [key], time_col, "__rank").withColumn("__x", F.unix_micros(F.col(time_col)).cast("double"))
+    stats = rows.groupBy(key).agg(F.min("__x").alias("__x0"), F.max("__x").alias("__x1"), F.coalesce(F.max("__rank"), F.lit(0)).alias("__n"))
+    stats = materialize(spark, stats.withColumn("__nk", knot_count_col(F.col("__n"))), "spline-stats")
     n, nk, rank = F.col("__n"), F.col("__nk"), F.col("__rank")
     fit = (n >= 4)
-    ranked = ranked.where(fit).withColumn("__xs", (F.col("__x") - F.col("__x0")) / (F.col("__x1") - F.col("__x0")))
-    # Read for the knots, then for every reading's interval: written once.
-    ranked = materialize(scored.sparkSession, ranked.select(key, time_col, "__xs", "__rank", "__n", "__nk"), "spline-times")
+    # Interval of each time: last knot index at or below its rank.
+    interval = F.least(F.floor((rank * (nk - 1) + (n - 2)) / (n - 1)) - 1, nk - 2)
+    rows = rows.join(stats, key).withColumns({
+        "__xs": F.when(fit, (F.col("__x") - F.col("__x0")) / (F.col("__x1") - F.col("__x0"))),
+        "__ival": F.when(fit, interval).cast("long")})
     # Knot k sits at rank 1 + floor((n - 1) * k / (nk - 1)).
     k_cand = F.floor(((rank - 1) * (nk - 1) + (n - 2)) / (n - 1))
     is_knot = (1 + F.floor((n - 1) * k_cand / (nk - 1))) == rank
-    knots = ranked.where(is_knot).select(key, k_cand.cast("long").alias("__k"), "__xs")
     # At most a few hundred knots per series; written so joins broadcast it.
-    knot_arrays = materialize(scored.sparkSession, knots.groupBy(key).agg(
-        F.sort_array(F.collect_list("__xs")).alias("__knots")), "spline-knots")
-    # Interval of each distinct time: last knot index at or below its rank.
-    interval = F.least(F.floor((rank * (nk - 1) + (n - 2)) / (n - 1)) - 1, nk - 2)
-    ranked = ranked.withColumn("__ival", interval.cast("int"))
-    rows = base.join(ranked.select(key, time_col, "__xs", "__ival"), [key, time_col])
-    rows = join_null_safe(rows, knot_arrays, [key])
-    # Padded knot vector U has DEGREE copies of each end; span i = ival + DEGREE.
-    padded = F.concat(F.array_repeat(F.get(F.col("__knots"), 0), DEGREE), F.col("__knots"),
-                      F.array_repeat(F.element_at(F.col("__knots"), -1), DEGREE))
-    rows = rows.withColumn("__U", padded)
-    i = F.col("__ival") + DEGREE
-    u = F.col("__xs")
-    lefts = [None] + [u - F.get(F.col("__U"), i + 1 - j) for j in range(1, DEGREE + 1)]
-    rights = [None] + [F.get(F.col("__U"), i + j) - u for j in range(1, DEGREE + 1)]
-    basis = _basis_exprs(u, lefts, rights)
-    # Read twice (normal equations, then fitted values): written once.
-    rows = materialize(scored.sparkSession, rows.withColumn("__b", F.array(*basis)).drop("__U", "__knots"),
-                       "spline-rows")
-    y = F.col(value_col).cast("double")
-    # One row per knot interval.  A knot is a reading's time, so the first time in an interval is its left knot.
-    solve_in = rows.groupBy(F.col(key).alias("__key"), F.col("__ival").alias("ival")).agg(
-        F.min("__xs").alias("left"), F.max("__xs").alias("right"),
-        *[F.sum(F.get(F.col("__b"), a) * F.get(F.col("__b"), b)).alias(f"a{a}{b}") for a, b in _PAIRS],
-        *[F.sum(F.get(F.col("__b"), a) * y).alias(f"y{a}") for a in range(DEGREE + 1)])
+    knots = materialize(spark, rows.where(F.when(fit, is_knot)).groupBy(key).agg(
+        F.sort_array(F.collect_set("__xs")).alias("__knots")), "spline-knots")
+    left, right = F.get("__knots", F.col("__ival")), F.get("__knots", F.col("__ival") + 1)
+    placed = rows.where(F.col("__xs").isNotNull()).join(knots, key).select(
+        F.col(key).alias("__key"), F.col("__ival").alias("ival"), left.alias("left"), right.alias("right"),
+        ((F.col("__xs") - left) / (right - left)).alias("s"), F.col(value_col).cast("double").alias("y"))
+
+    def power(d: int) -> Column:
+        return reduce(lambda a, b: a * b, [F.col("s")] * d, F.lit(1.0))
+    sums = placed.groupBy("__key", "ival").agg(
+        F.min("left").alias("left"), F.max("right").alias("right"),
+        *[F.sum(power(d)).alias(f"s{d}") for d in range(2 * DEGREE + 1)],
+        *[F.sum(power(d) * F.col("y")).alias(f"sy{d}") for d in range(DEGREE + 1)])
     # Ship the solver by value: Python workers then need NumPy and pandas only,
     # not this package on their import path.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    coefs = materialize(scored.sparkSession, solve_in.groupBy("__key").applyInPandas(
-        _solve_group, _COEF_SCHEMA).withColumnRenamed("__key", key), "spline-coefficients")
-    fitted_rows = join_null_safe(rows, coefs, [key])
-    fitted = sum(F.get(F.col("__b"), a) * F.get(F.col("coef"), F.col("__ival") + a) for a in range(4))
-    fitted_rows = fitted_rows.withColumn(out_col, fitted).drop(
-        "__xs", "__ival", "__b", "coef", "__x")
-    raw = base.join(stats.where(~fit).select(key), key, "left_semi") \
-        .withColumn(out_col, F.col(value_col).cast("double")).drop("__x")
-    return fitted_rows.unionByName(raw)
+    pieces = materialize(spark, sums.groupBy("__key").applyInPandas(_fit_series, _PIECE_SCHEMA).withColumnRenamed("__key", key), "spline-pieces")
+    s = (F.col("__xs") - F.col("__left")) / F.col("__width")
+    cubic = F.col("__c0") + s * (F.col("__c1") + s * (F.col("__c2") + s * F.col("__c3")))
+    # A reading without a time has no place on a curve.
+    return rows.where(~fit | F.col("__xs").isNotNull()).join(pieces, [key, "__ival"], "left").select(
+        *scored.columns, F.when(fit, cubic).otherwise(F.col(value_col).cast("double")).alias(out_col))

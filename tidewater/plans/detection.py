@@ -70,7 +70,7 @@ class DetectionChain:
     @cached_property
     def extents(self) -> DataFrame:
         ext = weather.series_extents(self.readings, KEY)
-        return ext.join(self.positions, KEY, "left")
+        return materialize(self.spark, ext.join(self.positions, KEY, "left"), "series-extents")
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -78,7 +78,7 @@ class DetectionChain:
 
     @cached_property
     def nearest(self) -> DataFrame:
-        return weather.nearest_station(self.eligible, KEY)
+        return materialize(self.spark, weather.nearest_station(self.eligible, KEY), "nearest-stations")
 
     @cached_property
     def matched(self) -> DataFrame:

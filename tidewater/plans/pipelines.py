@@ -97,16 +97,19 @@ class LoggerLoad:
 
     @cached_property
     def declared_counts(self) -> DataFrame:
+        """Small, written so that its users do not go through all readings again."""
         windows = self.deployments.select("t_uid", "file_id", "start_time", "end_time")
         trimmed = mf.trim_to_windows(self.readings.select("file_id", "line_no", "t_date", "temp"),
                                      windows)
-        return mf.declared_window_counts(windows, trimmed)
+        return materialize(self.spark, mf.declared_window_counts(windows, trimmed), "declared-counts")
 
     @cached_property
     def detected(self) -> DataFrame:
         """Bottom detection over the whole series of deployments that need it."""
         d = self.deployments.join(self.declared_counts.select("t_uid", "usable"), "t_uid")
-        need = d.where(F.col("end_time").isNull() | ~F.col("usable"))
+        # Small, written so that the readings need not be shuffled to join it.
+        need = materialize(self.spark, d.where(F.col("end_time").isNull() | ~F.col("usable")).select(
+            "t_uid", "file_id", "path", "lat", "lon"), "undecided")
         series = self.readings.join(need.select("t_uid", "file_id", "path"), "file_id").select(
             F.col("path").alias("export_path"), "line_no", "t_uid", "t_date", "temp")
         chain = DetectionChain(self.spark, self.c.tables_dir, readings=series,
@@ -221,18 +224,19 @@ class LoggerLoad:
     def review_context(self) -> DataFrame:
         """Readings flagged suggested or not, cropped around the suggestion when
         it keeps under half of them."""
-        whole = self.readings.select("file_id", "line_no", "t_date", "temp").join(
-            self.deployments.select("t_uid", "file_id", "source_file"), "file_id").withColumn("file_id", F.col("source_file"))
-        s = self.suggestions
-        flagged = whole.join(s, "t_uid", "left").withColumn(
-            "suggested", F.coalesce(F.col("t_date").between(F.col("sug_start"), F.col("sug_end")),
-                                    F.lit(False)))
-        share = flagged.groupBy("t_uid").agg(F.avg(F.col("suggested").cast("double")).alias("share"))
+        windows = self.deployments.select("t_uid", "file_id", "source_file").join(
+            self.suggestions.select("t_uid", "sug_start", "sug_end"), "t_uid", "left")
+        suggested = F.coalesce(F.col("t_date").between(F.col("sug_start"), F.col("sug_end")), F.lit(False))
+        whole = self.readings.select("file_id", "line_no", "t_date", "temp")
+        # The crop is one span of time per deployment: small, written so that the readings need not be shuffled to join it.
+        share = whole.join(materialize(self.spark, windows, "suggested-windows"), "file_id").groupBy("t_uid").agg(
+            F.avg(suggested.cast("double")).alias("share"))
         margin = F.expr(f"INTERVAL {REVIEW_MARGIN_DAYS} DAYS")
-        out = flagged.join(share, "t_uid")
         crop = (F.col("share") < 0.5) & F.col("sug_start").isNotNull()
-        keep = ~crop | F.col("t_date").between(F.col("sug_start") - margin, F.col("sug_end") + margin)
-        return out.where(keep).select("t_uid", "file_id", "line_no", "t_date", "temp", "suggested")
+        spans = materialize(self.spark, windows.join(share, "t_uid").select(
+            "*", F.when(crop, F.col("sug_start") - margin).alias("from"), F.when(crop, F.col("sug_end") + margin).alias("to")), "review-spans")
+        shown = whole.join(spans, "file_id").where(F.col("from").isNull() | F.col("t_date").between(F.col("from"), F.col("to")))
+        return shown.select("t_uid", F.col("source_file").alias("file_id"), "line_no", "t_date", "temp", suggested.alias("suggested"))
 
 
 def folder_deployments(c: LoggerChain) -> DataFrame:
